@@ -1,0 +1,20 @@
+"""Join helpers: broadcast a dimension only behind a checked size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) that is shipped whole to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_bounded(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``dim`` for broadcast when it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap even
+    when the side turns out to be large; beyond the bound the join falls
+    back to a shuffle join, where adaptive execution handles skew.
+    """
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
