@@ -126,15 +126,16 @@ def filter_day_type(df: DataFrame, on_weekends: bool, column: str = "is_weekend"
     return df.where(F.col(column) == F.lit(on_weekends))
 
 
-def clean(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def clean(df: DataFrame, rules: CleaningRules = DEFAULT_RULES, keep: tuple[str, ...] = ()) -> DataFrame:
     """Fill defaults, drop implausible trips and add the six features.
 
     Input: canonical trips. Output: the 25 cleaned columns in their declared
-    order. Row-local only: no shuffle, and cleaning twice equals cleaning once.
+    order, then the ``keep`` columns. Row-local only: no shuffle, and
+    cleaning twice equals cleaning once.
     """
-    filled = fill_defaults(df.select(*CANONICAL_COLUMNS))
+    filled = fill_defaults(df.select(*CANONICAL_COLUMNS, *keep))
     kept = filled.where(distance_rule(rules)).where(passenger_rule(rules)).where(elapsed_rule(rules))
-    return add_features(kept).select(*CLEANED_COLUMNS)
+    return add_features(kept).select(*CLEANED_COLUMNS, *keep)
 
 
 def failed_rules(rules: CleaningRules = DEFAULT_RULES) -> Column:
