@@ -27,26 +27,43 @@ def distinct_with_null(column: Column | str) -> Column:
     return F.count_distinct(F.struct(c))
 
 
-def trips_by_hour(cleaned: DataFrame, on_weekends: bool = True) -> DataFrame:
-    """Weekend (or weekday) trips per pickup hour, scaled by the number of
-    distinct hours among all trips, whatever their day type."""
-    grouped = cleaned.groupBy("hour").agg(
-        F.count_if(F.col("is_weekend") == F.lit(on_weekends)).alias("total_trips")
+def hour_counts(cleaned: DataFrame) -> DataFrame:
+    """Weekend and weekday trips per pickup hour (a null flag counts in neither)."""
+    return cleaned.groupBy("hour").agg(
+        F.count_if(F.col("is_weekend") == F.lit(True)).alias("weekend_trips"),
+        F.count_if(F.col("is_weekend") == F.lit(False)).alias("weekday_trips"),
     )
-    with_divisor = grouped.withColumn("n_keys", F.count(F.lit(1)).over(_all_rows()))
-    return with_divisor.where(F.col("total_trips") > 0).select(
+
+
+def hour_report(counts: DataFrame, on_weekends: bool = True) -> DataFrame:
+    """The hour report from :func:`hour_counts` rows (one row per hour seen).
+
+    The divisor is the number of hour rows, i.e. the distinct hours among all
+    trips whatever their day type.
+    """
+    column = "weekend_trips" if on_weekends else "weekday_trips"
+    with_divisor = counts.withColumn("n_keys", F.count(F.lit(1)).over(_all_rows()))
+    return with_divisor.where(F.col(column) > 0).select(
         F.col("hour").cast("tinyint").alias("hour"),
-        F.col("total_trips").cast("bigint").alias("total_trips"),
-        rounded_ratio("total_trips", "n_keys").alias("avg_trips"),
+        F.col(column).cast("bigint").alias("total_trips"),
+        rounded_ratio(column, "n_keys").alias("avg_trips"),
     )
 
 
-def trips_by_borough_month(zoned: DataFrame) -> DataFrame:
-    """Zoned trips per pickup borough and month (years pooled), scaled by the
-    number of distinct pickup boroughs."""
-    grouped = zoned.groupBy("pickup_borough", "month").agg(F.count(F.lit(1)).alias("total_trips"))
+def trips_by_hour(cleaned: DataFrame, on_weekends: bool = True) -> DataFrame:
+    """Weekend (or weekday) trips per pickup hour, scaled by the number of
+    distinct hours among all trips, whatever their day type."""
+    return hour_report(hour_counts(cleaned), on_weekends)
+
+
+def borough_month_counts(zoned: DataFrame) -> DataFrame:
+    return zoned.groupBy("pickup_borough", "month").agg(F.count(F.lit(1)).alias("total_trips"))
+
+
+def borough_month_report(counts: DataFrame) -> DataFrame:
+    """The borough report from :func:`borough_month_counts` rows."""
     n_boroughs = F.size(F.collect_set(F.struct("pickup_borough")).over(_all_rows()))
-    return grouped.select(
+    return counts.select(
         "pickup_borough",
         F.col("month").cast("tinyint").alias("month"),
         F.col("total_trips").cast("bigint").alias("total_trips"),
@@ -54,6 +71,12 @@ def trips_by_borough_month(zoned: DataFrame) -> DataFrame:
     )
 
 
+def trips_by_borough_month(zoned: DataFrame) -> DataFrame:
+    """Zoned trips per pickup borough and month (years pooled), scaled by the
+    number of distinct pickup boroughs."""
+    return borough_month_report(borough_month_counts(zoned))
+
+
 def trips_by_year(cleaned: DataFrame) -> DataFrame:
     """Trips per pickup year, scaled by the number of distinct years."""
     grouped = cleaned.groupBy("year").agg(F.count(F.lit(1)).alias("total_trips"))

@@ -40,3 +40,22 @@ def sink_periods(df: DataFrame, output_path: str, inputs=(), partition: str = PE
         .parquet(output_path)
     )
     return output_path
+
+
+def is_committed(spark, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def sink_parquet_once(df: DataFrame, output_path: str) -> bool:
+    """Write ``df`` to ``output_path`` unless a committed write is already there.
+
+    Makes a replayed micro-batch a no-op, so downstream readers never see its
+    rows twice. Returns True when it wrote.
+    """
+    if is_committed(df.sparkSession, output_path):
+        return False
+    df.write.mode("overwrite").parquet(output_path)
+    return True
