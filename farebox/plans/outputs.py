@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators.quality import quarantine_split
-from farebox.plans.inputs import canonical_trips, cleaned_trips
+from farebox.plans.inputs import WITH_CLEANED, WITH_FILLED, canonical_trips, cleaned_trips
 from farebox.sources.readers import scan_cleaned_trips
 from farebox.sources.scratch import scratch_dir
 from farebox.sources.sinks import sink_parquet
@@ -50,3 +50,19 @@ def quarantine_rejected_trips(spark: SparkSession, tables_dir: str) -> DataFrame
     sink_parquet(rejected, f"{base}/quarantine", [tables_dir])
     return spark.read.parquet(f"{base}/quarantine")
 
+
+
+# DuckDB SQL of the same results over the raw tables.
+
+CLEANED_TRIPS_RESULT_SQL = WITH_CLEANED + "SELECT * EXCLUDE (source_file) FROM cleaned"
+
+_DIST = "coalesce(trip_distance BETWEEN 0.00001 AND 100, false)"
+_PASS = "coalesce(passenger_count > 0 AND passenger_count < 5, false)"
+_ELAP = "coalesce(date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) < 43200, false)"
+QUARANTINE_REJECTED_TRIPS_SQL = (
+    WITH_FILLED
+    + f"""SELECT * EXCLUDE (source_file),
+  list_filter([CASE WHEN NOT {_DIST} THEN 'distance' END, CASE WHEN NOT {_PASS} THEN 'passengers' END,
+               CASE WHEN NOT {_ELAP} THEN 'elapsed' END], lambda x: x IS NOT NULL) AS failed_rules
+FROM filled WHERE NOT ({_DIST} AND {_PASS} AND {_ELAP})"""
+)
