@@ -55,3 +55,27 @@ def test_matches_reference_sql(spark, duck, tables_dir, query, sql):
     expected = duck.execute(sql).fetchall()
     assert actual or not expected
     rows_equal(actual, expected)
+
+
+_ODD = {}
+
+
+def _odd_duck(folder):
+    if folder not in _ODD:
+        import duckdb
+
+        con = duckdb.connect()
+        for t in ("trip_records", "trip_records_legacy", "taxi_zones"):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+        _ODD[folder] = con
+    return _ODD[folder]
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, query, sql):
+    import os
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the scale folders")
+    rows_equal(spark_rows(query(spark, folder)), _odd_duck(folder).execute(sql).fetchall())
