@@ -88,8 +88,11 @@ def elapsed_rule(rules: CleaningRules = DEFAULT_RULES) -> Column:
     if rules.calendar_days:
         days = F.datediff(F.to_date(DROPOFF), F.to_date(PICKUP))
         return days <= rules.max_elapsed_days
-    days = F.round(seconds_between(DROPOFF, PICKUP) / F.lit(float(SECONDS_PER_DAY)))
-    return days <= rules.max_elapsed_days
+    seconds = seconds_between(DROPOFF, PICKUP)
+    if rules.max_elapsed_days >= 0:
+        # round(s / 86400) <= k  <=>  s < 86400 * k + 43200, in integers.
+        return seconds < F.lit(SECONDS_PER_DAY * rules.max_elapsed_days + SECONDS_PER_DAY // 2)
+    return F.round(seconds / F.lit(float(SECONDS_PER_DAY))) <= rules.max_elapsed_days
 
 
 def rule_columns(rules: CleaningRules = DEFAULT_RULES) -> dict[str, Column]:
