@@ -187,3 +187,38 @@ def multi_day_trips(canonical: DataFrame, min_days: int = 1) -> DataFrame:
     return canonical.where(diff > min_days).select(
         "tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance", diff.alias("datediff")
     )
+
+
+# Upper bounds (mph, exclusive) of the speed bands; faster trips fall in the last band.
+SPEED_BANDS = [(5.0, "under 5 mph"), (15.0, "5-15 mph"), (30.0, "15-30 mph"), (60.0, "30-60 mph"),
+               (100.0, "60-100 mph")]
+
+
+def trip_speed_bands(cleaned: DataFrame) -> DataFrame:
+    """Trips per average-speed band (distance over duration).
+
+    Trips with a zero or negative duration get their own band; the bands
+    expose trips that pass every cleaning rule yet are physically implausible.
+    """
+    minutes = F.col("trip_duration_in_minutes")
+    mph = F.col("trip_distance") / (minutes / F.lit(60.0))
+    band = F.when(minutes <= 0, F.lit("no duration"))
+    for bound, label in SPEED_BANDS:
+        band = band.when(mph < bound, F.lit(label))
+    band = band.otherwise(F.lit("100 mph or more"))
+    return cleaned.groupBy(band.alias("speed_band")).agg(
+        _count_all().alias("trips"), F.avg("trip_distance").alias("avg_trip_distance")
+    )
+
+
+def tip_share_by_pickup_borough(zoned: DataFrame, card_code: int = 1) -> DataFrame:
+    """Card trips per pickup borough with tips as a share of fares.
+
+    Only card trips record tips, so other payment types are left out.
+    """
+    card = zoned.where(F.col("payment_type") == F.lit(card_code))
+    return card.groupBy("pickup_borough").agg(
+        _count_all().alias("card_trips"),
+        F.sum("tip_amount").alias("tip_sum"),
+        F.sum("fare_amount").alias("fare_sum"),
+    ).withColumn("tip_share", F.try_divide(F.col("tip_sum"), F.col("fare_sum")))

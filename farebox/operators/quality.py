@@ -229,3 +229,14 @@ def cleaning_yield(df: DataFrame, key: Column | str, rules: CleaningRules = DEFA
         F.count_if(all_rules(rules)).cast("bigint").alias("kept_rows"),
     )
     return agg.withColumn("rejected_rows", F.col("input_rows") - F.col("kept_rows"))
+
+
+def rule_rejections(df: DataFrame, key: Column | str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Per ``key``: input rows, rows failing each rule (a null fails) and rows kept."""
+    k = F.col(key) if isinstance(key, str) else key
+    named = rule_columns(rules)
+    return df.groupBy(k).agg(
+        F.count(F.lit(1)).cast("bigint").alias("input_rows"),
+        *[F.count_if(~F.coalesce(c, F.lit(False))).cast("bigint").alias(f"failed_{n}") for n, c in named.items()],
+        F.count_if(all_rules(rules)).cast("bigint").alias("kept_rows"),
+    )

@@ -279,3 +279,19 @@ MULTI_DAY_TRIPS_SQL = (
 FROM canonical
 WHERE date_diff('day', CAST(tpep_pickup_datetime AS DATE), CAST(tpep_dropoff_datetime AS DATE)) > 1"""
 )
+
+
+def rule_rejections_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meter provider: input rows, rows failing each cleaning rule and rows kept."""
+    return quality.rule_rejections(canonical_trips(spark, tables_dir), "vendor_id")
+
+
+RULE_REJECTIONS_BY_VENDOR_SQL = (
+    WITH_FILLED
+    + f"""SELECT vendor_id, count(*) AS input_rows,
+       count(*) FILTER (WHERE NOT coalesce({_DISTANCE_SQL}, false)) AS failed_distance,
+       count(*) FILTER (WHERE NOT coalesce({_PASSENGERS_SQL}, false)) AS failed_passengers,
+       count(*) FILTER (WHERE NOT coalesce({_ELAPSED_SQL}, false)) AS failed_elapsed,
+       count(*) FILTER (WHERE {_DISTANCE_SQL} AND {_PASSENGERS_SQL} AND {_ELAPSED_SQL}) AS kept_rows
+FROM filled GROUP BY ALL"""
+)

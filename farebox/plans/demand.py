@@ -332,3 +332,40 @@ def sample_trips_by_borough(spark: SparkSession, tables_dir: str, fraction: floa
         "total_amount",
     )
     return approx_ops.stratified_sample(zoned, "pickup_borough", fraction, seed)
+
+
+# --- further reports of this library ------------------------------------------
+
+
+def trip_speed_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned trips per average-speed band."""
+    return ops.trip_speed_bands(cleaned_trips(spark, tables_dir))
+
+
+TRIP_SPEED_BANDS_SQL = (
+    WITH_CLEANED
+    + """, banded AS (
+  SELECT trip_distance, CASE
+    WHEN trip_duration_in_minutes <= 0 THEN 'no duration'
+    WHEN trip_distance / (trip_duration_in_minutes / 60.0) < 5 THEN 'under 5 mph'
+    WHEN trip_distance / (trip_duration_in_minutes / 60.0) < 15 THEN '5-15 mph'
+    WHEN trip_distance / (trip_duration_in_minutes / 60.0) < 30 THEN '15-30 mph'
+    WHEN trip_distance / (trip_duration_in_minutes / 60.0) < 60 THEN '30-60 mph'
+    WHEN trip_distance / (trip_duration_in_minutes / 60.0) < 100 THEN '60-100 mph'
+    ELSE '100 mph or more' END AS speed_band
+  FROM cleaned)
+SELECT speed_band, count(*) AS trips, avg(trip_distance) AS avg_trip_distance FROM banded GROUP BY ALL"""
+)
+
+
+def tip_share_by_pickup_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card trips, tips, fares and the tip share per pickup borough."""
+    return ops.tip_share_by_pickup_borough(zoned_trips(spark, tables_dir))
+
+
+TIP_SHARE_BY_PICKUP_BOROUGH_SQL = (
+    WITH_ZONED
+    + """SELECT pickup_borough, count(*) AS card_trips, sum(tip_amount) AS tip_sum, sum(fare_amount) AS fare_sum,
+       CASE WHEN sum(fare_amount) = 0 THEN NULL ELSE sum(tip_amount) / sum(fare_amount) END AS tip_share
+FROM zoned WHERE payment_type = 1 GROUP BY ALL"""
+)

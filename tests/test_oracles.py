@@ -46,6 +46,9 @@ CASES = [
     (audits.decode_trip_codes, audits.DECODE_TRIP_CODES_SQL),
     (audits.top_distance_outliers, audits.TOP_DISTANCE_OUTLIERS_SQL),
     (audits.multi_day_trips, audits.MULTI_DAY_TRIPS_SQL),
+    (demand.trip_speed_bands, demand.TRIP_SPEED_BANDS_SQL),
+    (demand.tip_share_by_pickup_borough, demand.TIP_SHARE_BY_PICKUP_BOROUGH_SQL),
+    (audits.rule_rejections_by_vendor, audits.RULE_REJECTIONS_BY_VENDOR_SQL),
 ]
 
 
