@@ -22,7 +22,7 @@ from farebox.operators.conform import to_canonical
 from farebox.operators.quality import CleaningRules, DEFAULT_RULES, clean, quarantine_split
 from farebox.operators.zones import join_zones
 from farebox.schemas import CANONICAL_COLUMNS, CANONICAL_SCHEMA, CLEANED_SCHEMA, PERIOD
-from farebox.sources.files import list_source_files, schema_fingerprints
+from farebox.sources.files import list_source_files
 from farebox.sources.paths import check_output_path
 from farebox.sources.readers import (
     scan_canonical_tree,
@@ -46,12 +46,14 @@ def plan_source_files(spark: SparkSession, input_root: str, periods: Iterable[st
     files = list_source_files(spark, input_root)
     if periods is not None:
         files = files.where(F.col("period").isin(list(periods)))
+    # One small row per file; kept so that the footers are read only once.
+    files = files.persist()
     clash = files.groupBy("period").agg(F.count(F.lit(1)).alias("n"), F.collect_list("file_path").alias("f"))
     bad = clash.where(F.col("n") > 1).limit(5).collect()
     if bad:
         detail = "; ".join(f"{r['period']}: {sorted(r['f'])}" for r in bad)
         raise PeriodCollision(f"several files give the same period: {detail}")
-    return schema_fingerprints(files)
+    return files
 
 
 def read_reconciled(spark: SparkSession, files: DataFrame) -> DataFrame:
@@ -62,7 +64,7 @@ def read_reconciled(spark: SparkSession, files: DataFrame) -> DataFrame:
     own projection and the relations are stacked. Only the file list (paths,
     not rows) reaches the driver.
     """
-    groups = files.groupBy("schema_id").agg(F.collect_list("local_path").alias("paths")).collect()
+    groups = files.groupBy("schema_id").agg(F.collect_list("file_uri").alias("paths")).collect()
     parts = []
     for g in sorted(groups, key=lambda r: r["schema_id"]):
         raw = spark.read.parquet(*sorted(g["paths"]))
@@ -87,9 +89,11 @@ def reconcile_schemas(
     """
     check_output_path(output_root, [input_root])
     files = plan_source_files(spark, input_root, periods)
+    written = sorted(r["period"] for r in files.select("period").distinct().collect())
     trips = read_reconciled(spark, files)
+    files.unpersist()
     sink_periods(trips, output_root, [input_root])
-    return sorted(r["period"] for r in files.select("period").distinct().collect())
+    return written
 
 
 def clean_trips_job(

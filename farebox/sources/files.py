@@ -1,9 +1,10 @@
-"""Listing monthly trip files and reading their physical schemas.
+"""Listing monthly trip files and reading their footers.
 
-Both run as Spark jobs: the listing is a scan of the files' metadata column
-(no data column is read, so drifting types never conflict), and the footers
-are read on the executors, one task per batch of files, so neither grows
-the driver's work with the number of rows.
+The listing uses Spark's ``binaryFile`` source without its content column,
+so it returns paths and sizes without opening a file. Footers (row count
+and physical schema) are then read on the executors, one task per batch of
+files. No data row is read, so the cost grows with the number of files,
+never with the number of trips, and drifting types never meet in one scan.
 """
 
 from __future__ import annotations
@@ -15,29 +16,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.paths import file_period_key
-from farebox.sources.paths import decoded_path, relative_to
+from farebox.sources.paths import plain_path, relative_to
 
+FILE_COLUMNS = ["file_uri", "local_path", "file_path", "period"]
 
-def list_source_files(spark: SparkSession, root: str, glob: str = "*.parquet") -> DataFrame:
-    """Distinct Parquet files below ``root`` that hold at least one row.
 
-    Columns: ``file_uri`` (as Spark reports it), ``local_path`` (decoded
-    path), ``file_path`` (relative to ``root``, ``/`` separators) and
-    ``period`` (the base name after its last ``_`` without ``.parquet``).
-    """
-    scan = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .parquet(root)
-        .select(F.col("_metadata.file_path").alias("file_uri"))
-        .distinct()
+def describe_listing(listing: DataFrame, root: str, uri_column: str = "path") -> DataFrame:
+    """File URIs -> (file_uri, local_path, file_path relative to ``root``, period)."""
+    local = plain_path(uri_column)
+    rel = relative_to(local, root)
+    return listing.select(
+        F.col(uri_column).alias("file_uri"),
+        local.alias("local_path"),
+        rel.alias("file_path"),
+        file_period_key(rel).alias("period"),
     )
-    return scan.select(
-        "file_uri",
-        decoded_path("file_uri").alias("local_path"),
-        relative_to("file_uri", root).alias("file_path"),
-        file_period_key(relative_to("file_uri", root)).alias("period"),
+
+
+def parquet_files(spark: SparkSession, root: str, glob: str = "*.parquet") -> DataFrame:
+    """Every file below ``root`` (any depth) matching ``glob``, without reading it."""
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob)
+        .load(root)
+        .select("path")
     )
+    return describe_listing(listing, root)
 
 
 def _spark_type_name(arrow_type) -> str:
@@ -45,26 +50,23 @@ def _spark_type_name(arrow_type) -> str:
     import pyarrow as pa
 
     t = arrow_type
-    if pa.types.is_int8(t):
-        return "tinyint"
-    if pa.types.is_int16(t):
-        return "smallint"
-    if pa.types.is_int32(t):
-        return "int"
-    if pa.types.is_int64(t):
-        return "bigint"
-    if pa.types.is_float32(t):
-        return "float"
-    if pa.types.is_float64(t):
-        return "double"
-    if pa.types.is_boolean(t):
-        return "boolean"
-    if pa.types.is_string(t) or pa.types.is_large_string(t):
-        return "string"
-    if pa.types.is_binary(t) or pa.types.is_large_binary(t):
-        return "binary"
-    if pa.types.is_date(t):
-        return "date"
+    checks = [
+        (pa.types.is_int8, "tinyint"),
+        (pa.types.is_int16, "smallint"),
+        (pa.types.is_int32, "int"),
+        (pa.types.is_int64, "bigint"),
+        (pa.types.is_float32, "float"),
+        (pa.types.is_float64, "double"),
+        (pa.types.is_boolean, "boolean"),
+        (pa.types.is_string, "string"),
+        (pa.types.is_large_string, "string"),
+        (pa.types.is_binary, "binary"),
+        (pa.types.is_large_binary, "binary"),
+        (pa.types.is_date, "date"),
+    ]
+    for check, name in checks:
+        if check(t):
+            return name
     if pa.types.is_timestamp(t):
         return "timestamp" if t.tz is not None else "timestamp_ntz"
     if pa.types.is_decimal(t):
@@ -72,45 +74,70 @@ def _spark_type_name(arrow_type) -> str:
     return str(t)
 
 
-def _open_schema(local_path: str, uri: str):
+def _read_metadata(local_path: str, uri: str):
     import pyarrow.parquet as pq
 
     if uri.startswith("file:") or "://" not in uri:
-        return pq.read_schema(local_path)
+        return pq.read_metadata(local_path)
     from pyarrow import fs
 
     filesystem, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://"))
     with filesystem.open_input_file(path) as f:
-        return pq.read_schema(f)
+        return pq.read_metadata(f)
+
+
+FOOTER_SCHEMA = (
+    "file_uri string, local_path string, file_path string, period string, num_rows bigint, "
+    "columns array<struct<position:int, column_name:string, column_type:string>>"
+)
 
 
 def _footer_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out = []
-        for uri, local, rel in zip(batch["file_uri"], batch["local_path"], batch["file_path"]):
-            schema = _open_schema(local, uri)
-            for i, field in enumerate(schema):
-                out.append((uri, rel, i + 1, field.name, _spark_type_name(field.type)))
-        yield pd.DataFrame(out, columns=["file_uri", "file_path", "position", "column_name", "column_type"])
+        rows, columns = [], []
+        for uri, local in zip(batch["file_uri"], batch["local_path"]):
+            meta = _read_metadata(local, uri)
+            schema = meta.schema.to_arrow_schema()
+            rows.append(meta.num_rows)
+            columns.append(
+                [
+                    {"position": i + 1, "column_name": f.name, "column_type": _spark_type_name(f.type)}
+                    for i, f in enumerate(schema)
+                ]
+            )
+        out = batch[FILE_COLUMNS].copy()
+        out["num_rows"] = rows
+        out["columns"] = columns
+        yield out
+
+
+def file_footers(files: DataFrame) -> DataFrame:
+    """One row per file with its row count and physical columns, read from
+    the footers by the executors."""
+    return files.select(*FILE_COLUMNS).mapInPandas(_footer_rows, FOOTER_SCHEMA)
+
 
+def list_source_files(spark: SparkSession, root: str, glob: str = "*.parquet") -> DataFrame:
+    """Distinct Parquet files below ``root`` that hold at least one row.
 
-FOOTER_SCHEMA = "file_uri string, file_path string, position int, column_name string, column_type string"
+    Columns: ``file_uri``, ``local_path``, ``file_path`` (relative to
+    ``root``, ``/`` separators, never percent-encoded), ``period`` (base
+    name after its last ``_`` without ``.parquet``) and ``schema_id`` (a
+    fingerprint of the file's physical column names and types).
+    """
+    footers = file_footers(parquet_files(spark, root, glob)).where(F.col("num_rows") > 0)
+    return footers.select(*FILE_COLUMNS, F.sha2(F.to_json("columns"), 256).alias("schema_id"))
 
 
 def file_schemas(files: DataFrame) -> DataFrame:
-    """One row per (file, column) as stored in each file's footer.
-
-    ``files`` is the output of :func:`list_source_files`. Footers are read
-    by the executors, batched per partition.
-    """
-    return files.select("file_uri", "local_path", "file_path").mapInPandas(_footer_rows, FOOTER_SCHEMA)
+    """One row per (file, column) as stored in each file's footer."""
+    footers = file_footers(files)
+    return footers.select(*FILE_COLUMNS, F.inline("columns"))
 
 
 def schema_fingerprints(files: DataFrame) -> DataFrame:
-    """Each file with a fingerprint of its physical schema (names and types in order)."""
-    cols = file_schemas(files)
-    per_file = cols.groupBy("file_uri").agg(
-        F.sort_array(F.collect_list(F.struct("position", "column_name", "column_type"))).alias("cols")
-    )
-    fingerprint = F.sha2(F.to_json(F.col("cols")), 256)
-    return files.join(per_file.select("file_uri", fingerprint.alias("schema_id")), "file_uri")
+    """``files`` with a ``schema_id`` fingerprint of each file's physical schema."""
+    if "schema_id" in files.columns:
+        return files
+    footers = file_footers(files)
+    return footers.select(*FILE_COLUMNS, F.sha2(F.to_json("columns"), 256).alias("schema_id"))

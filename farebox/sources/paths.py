@@ -52,8 +52,14 @@ def decoded_path(file_path: Column | str) -> Column:
     return F.url_decode(F.regexp_replace(no_scheme, r"\+", "%2B"))
 
 
-def relative_to(file_path: Column | str, root: str) -> Column:
-    """Decoded path of ``file_path`` relative to ``root``, with ``/`` separators."""
+def plain_path(file_path: Column | str) -> Column:
+    """A listed file location (as the binaryFile source gives it, not
+    percent-encoded) without its scheme and authority."""
+    c = F.col(file_path) if isinstance(file_path, str) else file_path
+    return F.regexp_replace(c, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+
+
+def relative_to(path: Column, root: str) -> Column:
+    """``path`` (a plain path column) relative to ``root``, with ``/`` separators."""
     prefix = path_part(root).rstrip("/") + "/"
-    decoded = decoded_path(file_path)
-    return F.when(decoded.startswith(prefix), F.substring(decoded, len(prefix) + 1, 1 << 30)).otherwise(decoded)
+    return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)

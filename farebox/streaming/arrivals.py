@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farebox.functions.paths import file_period_key
 from farebox.plans.jobs import PeriodCollision, read_reconciled
 from farebox.schemas import CANONICAL_SCHEMA
-from farebox.sources.files import schema_fingerprints
-from farebox.sources.paths import decoded_path, relative_to
+from farebox.sources.files import describe_listing, schema_fingerprints
 from farebox.sources.sinks import sink_parquet_once, sink_periods
 
 
@@ -19,7 +17,7 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 
 
 def file_arrivals(spark: SparkSession, root: str, files_per_trigger: int = 1) -> DataFrame:
-    """A stream of the Parquet files appearing below ``root`` (paths only).
+    """A stream of the Parquet files appearing below ``root`` (column ``path``).
 
     The file contents are not read by this source; the checkpoint records
     which files were seen, so each file is delivered once.
@@ -31,29 +29,20 @@ def file_arrivals(spark: SparkSession, root: str, files_per_trigger: int = 1) ->
         .option("pathGlobFilter", "*.parquet")
         .option("maxFilesPerTrigger", files_per_trigger)
         .load(root)
-        .select(F.col("path").alias("file_uri"))
-    )
-
-
-def describe_files(paths: DataFrame, root: str) -> DataFrame:
-    """Add the decoded, root-relative path and period to a frame of file URIs."""
-    rel = relative_to("file_uri", root)
-    return paths.select(
-        "file_uri",
-        decoded_path("file_uri").alias("local_path"),
-        rel.alias("file_path"),
-        file_period_key(rel).alias("period"),
+        .select("path")
     )
 
 
 def reconcile_arrivals(batch: DataFrame, root: str) -> DataFrame:
     """Canonical rows (plus period) of the files in one micro-batch of arrivals."""
     spark = batch.sparkSession
-    files = describe_files(batch, root)
+    files = schema_fingerprints(describe_listing(batch, root)).persist()
     clash = files.groupBy("period").count().where(F.col("count") > 1).limit(1).collect()
     if clash:
         raise PeriodCollision(f"several arriving files give period {clash[0]['period']}")
-    return read_reconciled(spark, schema_fingerprints(files))
+    trips = read_reconciled(spark, files)
+    files.unpersist()
+    return trips
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
