@@ -184,3 +184,31 @@ def test_sink_refuses_empty_path(spark, bad):
 
     with pytest.raises(ValueError):
         sink_parquet(trips(spark, []), bad)
+
+
+def test_sort_report_orders_by_all_keys(spark):
+    rows = [("B", 2), ("A", 3), (None, 1), ("A", 1), ("B", 1)]
+    df = spark.createDataFrame(rows, "pickup_borough string, month tinyint").repartition(3)
+    got = [tuple(r) for r in reports.sort_report(df, ["pickup_borough", "month"]).collect()]
+    assert got == [(None, 1), ("A", 1), ("A", 3), ("B", 1), ("B", 2)]
+
+
+def test_written_reports_are_sorted(spark, tables_dir, work_dir):
+    from farebox.plans import jobs
+    from farebox.plans.outputs import write_cleaned_trips
+
+    cleaned = write_cleaned_trips(spark, tables_dir, f"{work_dir}/cleaned")
+    zones = f"{work_dir}/zones.csv"
+    pdf = spark.read.parquet(f"{tables_dir}/taxi_zones.parquet").toPandas()
+    pdf["LocationID"] = pdf["LocationID"].astype("Int64")
+    pdf.to_csv(zones, index=False)
+    written = jobs.run_reports_job(spark, cleaned, zones, f"{work_dir}/reports")
+    keys = {"average_by_hour_weekends": ["hour"], "average_by_hour_weekdays": ["hour"],
+            "average_trips_by_borough": ["pickup_borough", "month"], "average_trips_by_year": ["year"]}
+    assert spark.read.parquet(written["average_trips_by_borough"]).count() > 0
+    for name, path in written.items():
+        parts = sorted(f for f in __import__("os").listdir(path) if f.startswith("part-"))
+        seen = []
+        for part in parts:
+            seen += [tuple(r) for r in spark.read.parquet(f"{path}/{part}").select(*keys[name]).collect()]
+        assert seen == sorted(seen, key=lambda t: tuple((v is not None, v) for v in t)), name
