@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_if_bounded(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_bounded(
+    dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, bound_by: DataFrame | None = None
+) -> DataFrame:
     """Mark ``dim`` for broadcast when it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even
-    when the side turns out to be large; beyond the bound the join falls
-    back to a shuffle join, where adaptive execution handles skew.
+    ``bound_by`` is a cheaper frame with at least as many rows as ``dim``
+    (for example the table ``dim`` was filtered or deduplicated from); its
+    count is then the bound. The check reads at most ``max_rows + 1`` rows,
+    so it stays cheap even when the side turns out to be large; beyond the
+    bound the join falls back to a shuffle join, where adaptive execution
+    splits skewed partitions.
     """
-    n = dim.limit(max_rows + 1).count()
+    probe = dim if bound_by is None else bound_by
+    n = probe.limit(max_rows + 1).count()
     return F.broadcast(dim) if n <= max_rows else dim

@@ -33,7 +33,7 @@ def join_zones(
     table is broadcast when its size is bounded, so the trip side never
     shuffles and a hot pickup zone cannot skew the join.
     """
-    dim = broadcast_if_bounded(zone_dimension(zones))
+    dim = broadcast_if_bounded(zone_dimension(zones), bound_by=zones)
     out = trips
     added = []
     for role, key in roles:
@@ -53,7 +53,9 @@ def unmatched_zone_ids(trips: DataFrame, zones: DataFrame, roles=ROLES) -> DataF
     broadcast zone ids keeps the unmatched ones, and partial aggregation
     counts them before the shuffle.
     """
-    ids = broadcast_if_bounded(zone_dimension(zones).select(F.col("LocationID").alias("location_id")))
+    ids = broadcast_if_bounded(
+        zone_dimension(zones).select(F.col("LocationID").alias("location_id")), bound_by=zones
+    )
     pairs = ", ".join(f"'{role}', {key}" for role, key in roles)
     per_role = trips.selectExpr(f"stack({len(roles)}, {pairs}) as (role, location_id)")
     missing = per_role.join(ids, on="location_id", how="left_anti")
