@@ -51,6 +51,7 @@ def plan_source_files(spark: SparkSession, input_root: str, periods: Iterable[st
     clash = files.groupBy("period").agg(F.count(F.lit(1)).alias("n"), F.collect_list("file_path").alias("f"))
     bad = clash.where(F.col("n") > 1).limit(5).collect()
     if bad:
+        files.unpersist()
         detail = "; ".join(f"{r['period']}: {sorted(r['f'])}" for r in bad)
         raise PeriodCollision(f"several files give the same period: {detail}")
     return files

@@ -45,35 +45,6 @@ def parquet_files(spark: SparkSession, root: str, glob: str = "*.parquet") -> Da
     return describe_listing(listing, root)
 
 
-def _spark_type_name(arrow_type) -> str:
-    """Spark SQL name of the type a Parquet column with this Arrow type reads as."""
-    import pyarrow as pa
-
-    t = arrow_type
-    checks = [
-        (pa.types.is_int8, "tinyint"),
-        (pa.types.is_int16, "smallint"),
-        (pa.types.is_int32, "int"),
-        (pa.types.is_int64, "bigint"),
-        (pa.types.is_float32, "float"),
-        (pa.types.is_float64, "double"),
-        (pa.types.is_boolean, "boolean"),
-        (pa.types.is_string, "string"),
-        (pa.types.is_large_string, "string"),
-        (pa.types.is_binary, "binary"),
-        (pa.types.is_large_binary, "binary"),
-        (pa.types.is_date, "date"),
-    ]
-    for check, name in checks:
-        if check(t):
-            return name
-    if pa.types.is_timestamp(t):
-        return "timestamp" if t.tz is not None else "timestamp_ntz"
-    if pa.types.is_decimal(t):
-        return f"decimal({t.precision},{t.scale})"
-    return str(t)
-
-
 def _read_metadata(local_path: str, uri: str):
     import pyarrow.parquet as pq
 
@@ -87,34 +58,29 @@ def _read_metadata(local_path: str, uri: str):
 
 
 FOOTER_SCHEMA = (
-    "file_uri string, local_path string, file_path string, period string, num_rows bigint, "
-    "columns array<struct<position:int, column_name:string, column_type:string>>"
+    "file_uri string, local_path string, file_path string, period string, num_rows bigint, parquet_schema string"
 )
 
 
 def _footer_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows, columns = [], []
+        rows, schemas = [], []
         for uri, local in zip(batch["file_uri"], batch["local_path"]):
             meta = _read_metadata(local, uri)
-            schema = meta.schema.to_arrow_schema()
             rows.append(meta.num_rows)
-            columns.append(
-                [
-                    {"position": i + 1, "column_name": f.name, "column_type": _spark_type_name(f.type)}
-                    for i, f in enumerate(schema)
-                ]
-            )
+            schemas.append(str(meta.schema))
         out = batch[FILE_COLUMNS].copy()
         out["num_rows"] = rows
-        out["columns"] = columns
+        out["parquet_schema"] = schemas
         yield out
 
 
 def file_footers(files: DataFrame) -> DataFrame:
-    """One row per file with its row count and physical columns, read from
-    the footers by the executors."""
-    return files.select(*FILE_COLUMNS).mapInPandas(_footer_rows, FOOTER_SCHEMA)
+    """One row per file with its row count and a ``schema_id`` fingerprint
+    of its exact Parquet schema (names, physical and logical types), read
+    from the footers by the executors."""
+    footers = files.select(*FILE_COLUMNS).mapInPandas(_footer_rows, FOOTER_SCHEMA)
+    return footers.select(*FILE_COLUMNS, "num_rows", F.sha2("parquet_schema", 256).alias("schema_id"))
 
 
 def list_source_files(spark: SparkSession, root: str, glob: str = "*.parquet") -> DataFrame:
@@ -123,21 +89,37 @@ def list_source_files(spark: SparkSession, root: str, glob: str = "*.parquet") -
     Columns: ``file_uri``, ``local_path``, ``file_path`` (relative to
     ``root``, ``/`` separators, never percent-encoded), ``period`` (base
     name after its last ``_`` without ``.parquet``) and ``schema_id`` (a
-    fingerprint of the file's physical column names and types).
+    fingerprint of the file's physical schema).
     """
     footers = file_footers(parquet_files(spark, root, glob)).where(F.col("num_rows") > 0)
-    return footers.select(*FILE_COLUMNS, F.sha2(F.to_json("columns"), 256).alias("schema_id"))
+    return footers.select(*FILE_COLUMNS, "schema_id")
 
 
 def file_schemas(files: DataFrame) -> DataFrame:
-    """One row per (file, column) as stored in each file's footer."""
+    """One row per (file, column) as stored: position, name and the Spark
+    SQL type the column reads as.
+
+    Spark itself reads the schema of one file per distinct physical schema
+    (there are few), and that answer is joined back to every file.
+    """
+    spark = files.sparkSession
     footers = file_footers(files)
-    return footers.select(*FILE_COLUMNS, F.inline("columns"))
+    representatives = footers.groupBy("schema_id").agg(F.min("file_uri").alias("file_uri")).collect()
+    described = []
+    for r in representatives:
+        schema = spark.read.parquet(r["file_uri"]).schema
+        described += [(r["schema_id"], i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields)]
+    columns = spark.createDataFrame(
+        described, "schema_id string, position int, column_name string, column_type string"
+    )
+    out = footers.join(F.broadcast(columns), "schema_id").select(
+        *FILE_COLUMNS, "position", "column_name", "column_type"
+    )
+    return out
 
 
 def schema_fingerprints(files: DataFrame) -> DataFrame:
     """``files`` with a ``schema_id`` fingerprint of each file's physical schema."""
     if "schema_id" in files.columns:
         return files
-    footers = file_footers(files)
-    return footers.select(*FILE_COLUMNS, F.sha2(F.to_json("columns"), 256).alias("schema_id"))
+    return file_footers(files).select(*FILE_COLUMNS, "schema_id")
