@@ -112,3 +112,17 @@ def test_zone_csv_keeps_text(spark, work_dir):
     assert rows[2].Zone == "Café Row "
     assert rows[3].Zone == "NA" and rows[3].service_zone == "N/A"
     assert tuple(rows[4]) == (None, None, None, None)
+
+
+def test_command_line_runs_the_jobs(spark, work_dir):
+    from farebox.__main__ import main
+    from farebox.sources.readers import scan_cleaned_trips
+
+    root = f"{work_dir}/raw"
+    _tree(spark, root)
+    assert main(["reconcile", "--input", root, "--output", f"{work_dir}/canonical"]) == 0
+    assert main(["clean", "--input", f"{work_dir}/canonical", "--output", f"{work_dir}/cleaned"]) == 0
+    assert scan_cleaned_trips(spark, f"{work_dir}/cleaned").count() == 1
+    assert main(["stream-clean", "--input", root, "--output", f"{work_dir}/streamed",
+                 "--checkpoint", f"{work_dir}/ckpt"]) == 0
+    assert spark.read.parquet(f"{work_dir}/streamed").count() == 1
