@@ -212,3 +212,26 @@ def test_written_reports_are_sorted(spark, tables_dir, work_dir):
         for part in parts:
             seen += [tuple(r) for r in spark.read.parquet(f"{path}/{part}").select(*keys[name]).collect()]
         assert seen == sorted(seen, key=lambda t: tuple((v is not None, v) for v in t)), name
+
+
+def test_every_report_is_empty_on_empty_input(spark):
+    from farebox.schemas import CLEANED_SCHEMA
+
+    cleaned = spark.createDataFrame([], CLEANED_SCHEMA)
+    zoned = cleaned.withColumn("pickup_borough", F.lit(None).cast("string"))
+    assert reports.trips_by_hour(cleaned, True).count() == 0
+    assert reports.trips_by_hour(cleaned, False).count() == 0
+    assert reports.trips_by_borough_month(zoned).count() == 0
+    assert reports.trips_by_year(cleaned).count() == 0
+    assert reports.top_payment_by_day_type(cleaned).count() == 0
+    assert reports.top_payment_by_month(cleaned).count() == 0
+
+
+def test_weekend_and_weekday_hours_add_up_to_years(spark, tables_dir):
+    from farebox.plans.inputs import cleaned_trips
+
+    cleaned = cleaned_trips(spark, tables_dir)
+    weekend = reports.trips_by_hour(cleaned, True).agg(F.sum("total_trips")).first()[0]
+    weekday = reports.trips_by_hour(cleaned, False).agg(F.sum("total_trips")).first()[0]
+    years = reports.trips_by_year(cleaned).agg(F.sum("total_trips")).first()[0]
+    assert weekend + weekday == years == cleaned.count()
