@@ -9,9 +9,6 @@ never with the number of trips, and drifting types never meet in one scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,42 +42,46 @@ def parquet_files(spark: SparkSession, root: str, glob: str = "*.parquet") -> Da
     return describe_listing(listing, root)
 
 
-def _read_metadata(local_path: str, uri: str):
-    import pyarrow.parquet as pq
-
-    if uri.startswith("file:") or "://" not in uri:
-        return pq.read_metadata(local_path)
-    from pyarrow import fs
-
-    filesystem, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://"))
-    with filesystem.open_input_file(path) as f:
-        return pq.read_metadata(f)
-
-
 FOOTER_SCHEMA = (
     "file_uri string, local_path string, file_path string, period string, num_rows bigint, parquet_schema string"
 )
 
 
-def _footer_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows, schemas = [], []
-        for uri, local in zip(batch["file_uri"], batch["local_path"]):
-            meta = _read_metadata(local, uri)
-            rows.append(meta.num_rows)
-            schemas.append(str(meta.schema))
-        out = batch[FILE_COLUMNS].copy()
-        out["num_rows"] = rows
-        out["parquet_schema"] = schemas
-        yield out
-
-
 def file_footers(files: DataFrame) -> DataFrame:
     """One row per file with its row count and a ``schema_id`` fingerprint
     of its exact Parquet schema (names, physical and logical types), read
     from the footers by the executors."""
-    footers = files.select(*FILE_COLUMNS).mapInPandas(_footer_rows, FOOTER_SCHEMA)
-    return footers.select(*FILE_COLUMNS, "num_rows", F.sha2("parquet_schema", 256).alias("schema_id"))
+    columns = list(FILE_COLUMNS)
+
+    # Defined here, with its imports inside, so Spark ships the function
+    # itself to the Python workers and they need no copy of this package.
+    def read_footers(batches):
+        import pyarrow.parquet as pq
+        from pyarrow import fs
+
+        def metadata(local_path, uri):
+            if uri.startswith("file:") or "://" not in uri:
+                return pq.read_metadata(local_path)
+            filesystem, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://"))
+            with filesystem.open_input_file(path) as f:
+                return pq.read_metadata(f)
+
+        for batch in batches:
+            rows, schemas = [], []
+            for uri, local in zip(batch["file_uri"], batch["local_path"]):
+                meta = metadata(local, uri)
+                rows.append(meta.num_rows)
+                leaves = [meta.schema.column(i) for i in range(len(meta.schema))]
+                schemas.append(
+                    "\n".join(f"{c.path}|{c.physical_type}|{c.logical_type}|{c.converted_type}" for c in leaves)
+                )
+            out = batch[columns].copy()
+            out["num_rows"] = rows
+            out["parquet_schema"] = schemas
+            yield out
+
+    footers = files.select(*columns).mapInPandas(read_footers, FOOTER_SCHEMA)
+    return footers.select(*columns, "num_rows", F.sha2("parquet_schema", 256).alias("schema_id"))
 
 
 def list_source_files(spark: SparkSession, root: str, glob: str = "*.parquet") -> DataFrame:

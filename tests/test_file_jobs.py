@@ -54,6 +54,9 @@ def test_list_and_drift(spark, work_dir):
     _tree(spark, root)
     files = sorted(tuple(r) for r in list_source_files(spark, root).select("file_path", "period").collect())
     assert files == [("2019 data/trips_2019-12.parquet", "2019-12"), ("2021/trips_2021-01.parquet", "2021-01")]
+    ids = {r.file_path: r.schema_id for r in list_source_files(spark, root).collect()}
+    assert ids == {r.file_path: r.schema_id for r in list_source_files(spark, root).collect()}
+    assert len(set(ids.values())) == 2
     drift = {(r.file_path, r.column_name): r.column_type for r in file_schemas(list_source_files(spark, root)).collect()}
     assert drift[("2021/trips_2021-01.parquet", "passenger_count")] == "double"
     assert drift[("2019 data/trips_2019-12.parquet", "passenger_count")] == "bigint"
