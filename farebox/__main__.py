@@ -21,6 +21,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from farebox.plans import jobs
+from farebox.settings import tune_for_input
 from farebox.streaming import arrivals, continuous
 
 
@@ -43,12 +44,18 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress")
         s.add_argument("--files-per-trigger", type=int, default=1)
         s.add_argument("--continuous", action="store_true", help="keep running instead of stopping when idle")
+    for action in sub.choices.values():
+        action.add_argument(
+            "--tune", action="store_true", help="size shuffle partitions and splits from the input's bytes"
+        )
     return p
 
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"farebox-{args.job}").getOrCreate()
+    if args.tune:
+        tune_for_input(spark, args.input)
     if args.job == "reconcile":
         jobs.reconcile_schemas(spark, args.input, args.output)
     elif args.job == "clean":

@@ -235,3 +235,12 @@ def test_weekend_and_weekday_hours_add_up_to_years(spark, tables_dir):
     weekday = reports.trips_by_hour(cleaned, False).agg(F.sum("total_trips")).first()[0]
     years = reports.trips_by_year(cleaned).agg(F.sum("total_trips")).first()[0]
     assert weekend + weekday == years == cleaned.count()
+
+
+def test_partition_sizing_grows_with_input():
+    from farebox.settings import cluster_conf, shuffle_partitions_for
+
+    assert shuffle_partitions_for(10 * 1024**2) == 200
+    assert shuffle_partitions_for(100 * 1024**4) == 200_000
+    assert 200 < shuffle_partitions_for(10 * 1024**4) < 200_000
+    assert cluster_conf(1)["spark.sql.adaptive.enabled"] == "true"

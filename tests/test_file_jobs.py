@@ -123,7 +123,16 @@ def test_command_line_runs_the_jobs(spark, work_dir):
 
     root = f"{work_dir}/raw"
     _tree(spark, root)
+    from farebox.settings import cluster_conf
+
+    before = {k: spark.conf.get(k, None) for k in cluster_conf(1)}
     assert main(["reconcile", "--input", root, "--output", f"{work_dir}/canonical"]) == 0
+    assert main(["refresh", "--input", root, "--output", f"{work_dir}/canonical", "--periods", "2021-01", "--tune"]) == 0
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
     assert main(["clean", "--input", f"{work_dir}/canonical", "--output", f"{work_dir}/cleaned"]) == 0
     assert scan_cleaned_trips(spark, f"{work_dir}/cleaned").count() == 1
     assert main(["stream-clean", "--input", root, "--output", f"{work_dir}/streamed",
