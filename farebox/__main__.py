@@ -1,6 +1,6 @@
 """Run a farebox job from the command line.
 
-    spark-submit --py-files farebox.zip -m farebox reconcile --input RAW --output CANONICAL
+    spark-submit --py-files farebox.zip farebox/__main__.py reconcile --input RAW --output CANONICAL
     python -m farebox clean --input CANONICAL --output CLEANED
     python -m farebox reports --input CLEANED --zones taxi_zone_lookup.csv --output REPORTS
     python -m farebox all --input RAW --zones taxi_zone_lookup.csv --output WORK
