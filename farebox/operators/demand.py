@@ -222,3 +222,20 @@ def tip_share_by_pickup_borough(zoned: DataFrame, card_code: int = 1) -> DataFra
         F.sum("tip_amount").alias("tip_sum"),
         F.sum("fare_amount").alias("fare_sum"),
     ).withColumn("tip_share", F.try_divide(F.col("tip_sum"), F.col("fare_sum")))
+
+
+def implausible_speed_trips(zoned: DataFrame, min_mph: float = 100.0) -> DataFrame:
+    """Zoned trips whose average speed is at least ``min_mph`` (or that cover
+    distance in no time): they pass every cleaning rule yet cannot be real."""
+    minutes = F.col("trip_duration_in_minutes")
+    mph = F.col("trip_distance") / (minutes / F.lit(60.0))
+    fast = (minutes <= 0) | (mph >= F.lit(min_mph))
+    return zoned.where(fast).select(
+        "tpep_pickup_datetime",
+        "tpep_dropoff_datetime",
+        "pickup_borough",
+        "dropoff_borough",
+        "trip_distance",
+        "trip_duration_in_minutes",
+        F.when(minutes > 0, mph).alias("mph"),
+    )

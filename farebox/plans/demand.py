@@ -369,3 +369,23 @@ TIP_SHARE_BY_PICKUP_BOROUGH_SQL = (
        CASE WHEN sum(fare_amount) = 0 THEN NULL ELSE sum(tip_amount) / sum(fare_amount) END AS tip_share
 FROM zoned WHERE payment_type = 1 GROUP BY ALL"""
 )
+
+
+def implausible_speed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned, zoned trips at 100 mph or more, or with distance but no duration."""
+    return ops.implausible_speed_trips(zoned_trips(spark, tables_dir))
+
+
+IMPLAUSIBLE_SPEED_TRIPS_SQL = (
+    WITH_ZONED
+    + """SELECT tpep_pickup_datetime, tpep_dropoff_datetime, pickup_borough, dropoff_borough, trip_distance,
+       trip_duration_in_minutes,
+       CASE WHEN trip_duration_in_minutes > 0 THEN trip_distance / (trip_duration_in_minutes / 60.0) END AS mph
+FROM zoned
+WHERE trip_duration_in_minutes <= 0 OR trip_distance / (trip_duration_in_minutes / 60.0) >= 100"""
+)
+
+
+def borough_pair_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate duration quantiles per pickup and drop-off borough pair."""
+    return approx_ops.approx_duration_quantiles_by_pair(zoned_trips(spark, tables_dir))

@@ -46,6 +46,24 @@ def test_approx_duration_quantiles_rank_error(spark, duck, tables_dir):
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
 
 
+def test_borough_pair_quantiles_rank_error(spark, duck, tables_dir):
+    rows = demand.borough_pair_duration_quantiles(spark, tables_dir).collect()
+    durations = {}
+    for pb, db, d in duck.execute(
+        WITH_ZONED + "SELECT pickup_borough, dropoff_borough, trip_duration_in_minutes FROM zoned"
+    ).fetchall():
+        durations.setdefault((pb, db), []).append(d)
+    assert {(r.pickup_borough, r.dropoff_borough) for r in rows} == set(durations)
+    for r in rows:
+        values = np.sort(np.array(durations[(r.pickup_borough, r.dropoff_borough)]))
+        n = len(values)
+        assert r.trips == n and r.p50 <= r.p90 <= r.p99
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            lo = np.searchsorted(values, v, side="left") + 1
+            hi = np.searchsorted(values, v, side="right")
+            assert lo - 0.01 * n <= math.ceil(q * n) <= hi + 0.01 * n
+
+
 def test_approx_top_pickup_zones(spark, duck, tables_dir):
     rows = demand.approx_top_pickup_zones(spark, tables_dir).collect()
     exact = dict(duck.execute(WITH_CLEANED + "SELECT pickup_location_id, count(*) FROM cleaned GROUP BY ALL").fetchall())

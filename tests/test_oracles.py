@@ -49,6 +49,7 @@ CASES = [
     (demand.trip_speed_bands, demand.TRIP_SPEED_BANDS_SQL),
     (demand.tip_share_by_pickup_borough, demand.TIP_SHARE_BY_PICKUP_BOROUGH_SQL),
     (audits.rule_rejections_by_vendor, audits.RULE_REJECTIONS_BY_VENDOR_SQL),
+    (demand.implausible_speed_trips, demand.IMPLAUSIBLE_SPEED_TRIPS_SQL),
 ]
 
 
