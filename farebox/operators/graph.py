@@ -35,15 +35,20 @@ def pagerank(
     edges: DataFrame,
     nodes: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_iterations: int = 500,
+    relative_accuracy: float = 1e-7,
+    max_iterations: int = 1000,
     checkpoint_every: int = 10,
 ) -> DataFrame:
     """Weighted PageRank: (node, rank), ranks summing to 1.
 
     rank(v) = (1 - d) / N + d * (sum over u -> v of rank(u) * w(u, v) / out(u)
-    + mass of nodes without out-edges / N). Iterates until the L1 change of
-    the rank vector falls below ``tolerance``.
+    + mass of nodes without out-edges / N).
+
+    The iteration is a contraction with factor d in L1, so once the L1
+    change between two iterates is below delta every rank is within
+    delta * d / (1 - d) of the fixed point; every rank is at least
+    (1 - d) / N. Iteration stops when that bound guarantees
+    ``relative_accuracy`` for every node.
     """
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     node_table = (
@@ -58,13 +63,17 @@ def pagerank(
         edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p")).checkpoint()
     )
     small = n <= BROADCAST_ROW_LIMIT
+    tolerance = relative_accuracy * (1.0 - damping) ** 2 / (damping * n)
+
+    def bounded(df: DataFrame) -> DataFrame:
+        # Per-node frames have n rows, within the broadcast bound when small.
+        return F.broadcast(df) if small else df
 
     ranks = node_table.select("node", "dangling", F.lit(1.0 / n).alias("rank"))
     dangling_mass = float(ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0)
     previous = None
     for i in range(max_iterations):
-        current = ranks.select(F.col("node").alias("src"), "rank")
-        current = F.broadcast(current) if small else current
+        current = bounded(ranks.select(F.col("node").alias("src"), "rank"))
         contrib = (
             transitions.join(current, "src")
             .groupBy("dst")
@@ -72,14 +81,14 @@ def pagerank(
             .withColumnRenamed("dst", "node")
         )
         spread = (1.0 - damping) / n + damping * dangling_mass / n
-        new = node_table.join(contrib, "node", "left").select(
+        new = node_table.join(bounded(contrib), "node", "left").select(
             "node", "dangling", (F.lit(spread) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank")
         )
         if (i + 1) % checkpoint_every == 0:
             new = new.checkpoint()
         else:
             new = new.persist(StorageLevel.MEMORY_AND_DISK)
-        stats = new.join(ranks.select("node", F.col("rank").alias("old")), "node").agg(
+        stats = new.join(bounded(ranks.select("node", F.col("rank").alias("old"))), "node").agg(
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
             F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dangling_mass"),
         ).first()
