@@ -121,7 +121,18 @@ def _power_iteration(edges, nodes, d=0.85):
     return {v: rank[i] for v, i in index.items()}
 
 
-def test_zone_pagerank_matches_power_iteration(spark, duck, tables_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_zone_pagerank_matches_power_iteration(spark, folder):
+    import os
+
+    import duckdb
+
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    if not os.path.isdir(tables_dir):
+        pytest.skip(f"no {folder} tables")
+    duck = duckdb.connect()
+    for t in ("trip_records", "trip_records_legacy", "taxi_zones"):
+        duck.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     got = {r.location_id: r.rank for r in analytics.zone_pagerank(spark, tables_dir).collect()}
     edges = duck.execute(
         WITH_CLEANED
