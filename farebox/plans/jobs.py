@@ -48,11 +48,13 @@ def plan_source_files(spark: SparkSession, input_root: str, periods: Iterable[st
         files = files.where(F.col("period").isin(list(periods)))
     # One small row per file; kept so that the footers are read only once.
     files = files.persist()
-    clash = files.groupBy("period").agg(F.count(F.lit(1)).alias("n"), F.collect_list("file_path").alias("f"))
+    clash = files.groupBy("period").agg(
+        F.count(F.lit(1)).alias("n"), F.min("file_path").alias("first"), F.max("file_path").alias("last")
+    )
     bad = clash.where(F.col("n") > 1).limit(5).collect()
     if bad:
         files.unpersist()
-        detail = "; ".join(f"{r['period']}: {sorted(r['f'])}" for r in bad)
+        detail = "; ".join(f"{r['period']}: {r['n']} files, {r['first']} ... {r['last']}" for r in bad)
         raise PeriodCollision(f"several files give the same period: {detail}")
     return files
 
@@ -63,12 +65,14 @@ def read_reconciled(spark: SparkSession, files: DataFrame) -> DataFrame:
     Files are read in one relation per distinct physical schema, so no scan
     ever sees two types for one column; each relation is conformed by its
     own projection and the relations are stacked. Only the file list (paths,
-    not rows) reaches the driver.
+    not rows) reaches the driver, which needs it to plan the scans anyway.
     """
-    groups = files.groupBy("schema_id").agg(F.collect_list("file_uri").alias("paths")).collect()
+    groups: dict[str, list[str]] = {}
+    for r in files.select("schema_id", "file_uri").collect():
+        groups.setdefault(r["schema_id"], []).append(r["file_uri"])
     parts = []
-    for g in sorted(groups, key=lambda r: r["schema_id"]):
-        raw = spark.read.parquet(*sorted(g["paths"]))
+    for schema_id in sorted(groups):
+        raw = spark.read.parquet(*sorted(groups[schema_id]))
         tagged = raw.withColumn(PERIOD, file_period_key(F.col("_metadata.file_name")))
         parts.append(to_canonical(tagged, (PERIOD,)))
     if not parts:
