@@ -82,3 +82,34 @@ def test_stateful_streams_match_batch(spark, small_tables, work_dir):
     report = continuous.read_hour_report(spark, f"{work_dir}/hours", on_weekends=True)
     rows_equal([tuple(r) for r in report.collect()],
                [tuple(r) for r in reports.trips_by_hour(clean(canonical), True).collect()])
+
+
+def test_replayed_batch_after_a_crash_is_not_duplicated(spark, small_tables, work_dir):
+    from farebox.sources.sinks import sink_parquet_once
+
+    raw, staged, ckpt = f"{work_dir}/raw", f"{work_dir}/staged", f"{work_dir}/ckpt"
+    _deliver(spark, small_tables, raw, PERIODS)
+    crashed = []
+
+    def write_then_crash(batch, batch_id):
+        trips = arrivals.reconcile_arrivals(batch, raw).drop("period")
+        sink_parquet_once(trips, f"{staged}/batch={batch_id}")
+        if not crashed:
+            crashed.append(batch_id)
+            # A made-up failure after the write and before the batch is committed.
+            raise RuntimeError("simulated crash")
+
+    query = (
+        arrivals.file_arrivals(spark, raw, 1)
+        .writeStream.foreachBatch(write_then_crash)
+        .option("checkpointLocation", ckpt)
+        .trigger(availableNow=True)
+        .start()
+    )
+    with pytest.raises(Exception):
+        query.awaitTermination()
+    assert crashed == [0]
+    arrivals.stage_canonical_batches(spark, raw, staged, ckpt, 1).awaitTermination()
+    got = spark.read.schema(CANONICAL_SCHEMA).option("recursiveFileLookup", "true").parquet(staged)
+    expected = _expected_canonical(spark, small_tables).select(*CANONICAL_COLUMNS)
+    rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
