@@ -28,9 +28,11 @@ from farebox.streaming import arrivals, continuous
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="farebox", description=__doc__.split("\n\n")[0])
     sub = p.add_subparsers(dest="job", required=True)
+    # The three batch jobs also answer to the job names of earlier launch scripts.
+    aliases = {"reconcile": ["schema_fixer"], "clean": ["data_cleaner_processor"], "reports": ["data_analysis"]}
     for name, needs_zones in (("reconcile", False), ("clean", False), ("reports", True), ("all", True),
                               ("refresh", False), ("refresh-cleaned", False)):
-        s = sub.add_parser(name)
+        s = sub.add_parser(name, aliases=aliases.get(name, []))
         s.add_argument("--input", required=True)
         s.add_argument("--output", required=True)
         if needs_zones:
@@ -53,6 +55,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
+    args.job = {"schema_fixer": "reconcile", "data_cleaner_processor": "clean", "data_analysis": "reports"}.get(
+        args.job, args.job
+    )
     spark = SparkSession.builder.appName(f"farebox-{args.job}").getOrCreate()
     if args.tune:
         tune_for_input(spark, args.input)

@@ -133,7 +133,7 @@ def test_command_line_runs_the_jobs(spark, work_dir):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
-    assert main(["clean", "--input", f"{work_dir}/canonical", "--output", f"{work_dir}/cleaned"]) == 0
+    assert main(["data_cleaner_processor", "--input", f"{work_dir}/canonical", "--output", f"{work_dir}/cleaned"]) == 0
     assert scan_cleaned_trips(spark, f"{work_dir}/cleaned").count() == 1
     assert main(["stream-clean", "--input", root, "--output", f"{work_dir}/streamed",
                  "--checkpoint", f"{work_dir}/ckpt"]) == 0
