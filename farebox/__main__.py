@@ -46,7 +46,7 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress")
         s.add_argument("--files-per-trigger", type=int, default=1)
         s.add_argument("--continuous", action="store_true", help="keep running instead of stopping when idle")
-    for action in sub.choices.values():
+    for action in {id(parser): parser for parser in sub.choices.values()}.values():
         action.add_argument(
             "--tune", action="store_true", help="size shuffle partitions and splits from the input's bytes"
         )
