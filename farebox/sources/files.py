@@ -30,14 +30,20 @@ def describe_listing(listing: DataFrame, root: str, uri_column: str = "path") ->
     )
 
 
-def parquet_files(spark: SparkSession, root: str, glob: str = "*.parquet") -> DataFrame:
-    """Every file below ``root`` (any depth) matching ``glob``, without reading it."""
+def parquet_files(spark: SparkSession, root: str, glob: str = "*.parquet", tasks_per_core: int = 4) -> DataFrame:
+    """Every file below ``root`` (any depth) matching ``glob``, without reading it.
+
+    The listing's splits are sized by file bytes although no content is
+    read, so a tree of large files would get one task per file; the splits
+    are merged into a few tasks per core instead (no shuffle).
+    """
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
         .load(root)
         .select("path")
+        .coalesce(max(1, spark.sparkContext.defaultParallelism * tasks_per_core))
     )
     return describe_listing(listing, root)
 
