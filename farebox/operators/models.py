@@ -1,10 +1,13 @@
 """Regression models of fare and duration, trained on earlier years and
 scored on a later one.
 
-The model is Spark ML's linear regression over numeric features plus
-one-hot encoded categories (zones, hour, rate code, month). With a few
-hundred features it is solved from the normal equations, which Spark
-accumulates in one distributed pass; no sample of the data is taken.
+The model is Spark ML's linear regression solved from the normal
+equations, which Spark accumulates in one distributed pass. The cost of
+that pass grows with the square of the feature count, so only short code
+lists (rate code, hour, month) are one-hot encoded; the two zone ids, a few
+hundred values each, are encoded by the smoothed mean label of their zone
+in the training rows (one grouped pass, joined back through a broadcast
+bounded by the id domain). No sample of the data is taken.
 """
 
 from __future__ import annotations
@@ -17,41 +20,73 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.operators.joins import broadcast_if_bounded
+
 
 @dataclass(frozen=True)
 class ModelSpec:
     label: str
     numeric: tuple[str, ...]
     categorical: tuple[str, ...]
+    mean_encoded: tuple[str, ...] = ()
     train_years: tuple[int, int] = (2017, 2021)
     test_year: int = 2022
+    smoothing: float = 20.0
 
 
 FARE_MODEL = ModelSpec(
     label="fare_amount",
     numeric=("trip_distance", "trip_duration_in_minutes", "passenger_count", "is_weekend"),
-    categorical=("rate_code_id", "hour", "pickup_location_id", "dropoff_location_id"),
+    categorical=("rate_code_id", "hour"),
+    mean_encoded=("pickup_location_id", "dropoff_location_id"),
 )
 
 DURATION_MODEL = ModelSpec(
     label="trip_duration_in_minutes",
     numeric=("trip_distance", "is_weekend"),
-    categorical=("pickup_location_id", "dropoff_location_id", "hour", "month", "rate_code_id"),
+    categorical=("hour", "month", "rate_code_id"),
+    mean_encoded=("pickup_location_id", "dropoff_location_id"),
 )
 
 
 def _prepare(df: DataFrame, spec: ModelSpec) -> DataFrame:
     """Features as doubles; a null category becomes its own index 0 and
-    negative codes are shifted past it."""
+    negative codes are shifted past it. Rows without a usable label are
+    left out."""
     cols = [F.col(spec.label).cast("double").alias("label")]
     cols += [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"n_{c}") for c in spec.numeric]
     cols += [
         F.when(F.col(c).isNull() | (F.col(c) < 0), F.lit(0.0)).otherwise(F.col(c).cast("double") + 1.0).alias(f"c_{c}")
         for c in spec.categorical
     ]
+    cols += [F.col(c).alias(f"k_{c}") for c in spec.mean_encoded]
     return df.select(F.col("year"), *cols).where(F.col("label").isNotNull() & ~F.isnan("label"))
 
 
+def mean_encodings(train: DataFrame, spec: ModelSpec, mean: float) -> dict[str, DataFrame]:
+    """Per encoded id column, a table of id -> smoothed mean training label,
+    (sum + m * mean) / (n + m). One grouped pass each; the tables hold one
+    row per id and are checkpointed so that fitting and scoring reuse them."""
+    m = spec.smoothing
+    tables = {}
+    for c in spec.mean_encoded:
+        key = f"k_{c}"
+        stats = train.groupBy(key).agg(F.sum("label").alias("_s"), F.count(F.lit(1)).alias("_n"))
+        table = stats.select(key, ((F.col("_s") + F.lit(m * mean)) / (F.col("_n") + F.lit(m))).alias(f"m_{c}"))
+        tables[c] = broadcast_if_bounded(table.checkpoint())
+    return tables
+
+
+def _mean_encode(data: DataFrame, tables: dict[str, DataFrame], mean: float) -> DataFrame:
+    """Replace each ``k_<id>`` by its table value; ids unseen in training get the mean."""
+    out = data
+    for c, table in tables.items():
+        out = out.join(table, f"k_{c}", "left").withColumn(
+            f"m_{c}", F.coalesce(F.col(f"m_{c}"), F.lit(mean))
+        ).drop(f"k_{c}")
+    return out
+
+
 def train_and_score(cleaned: DataFrame, spec: ModelSpec) -> DataFrame:
     """Fit on ``train_years``, score ``test_year``; one row of error metrics.
 
@@ -65,13 +100,6 @@ def train_and_score(cleaned: DataFrame, spec: ModelSpec) -> DataFrame:
 
     summary = train.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("mean")).first()
     train_rows, mean = int(summary["n"]), summary["mean"]
-
-    encoded = [f"e_{c}" for c in spec.categorical]
-    stages = [
-        OneHotEncoder(inputCols=[f"c_{c}" for c in spec.categorical], outputCols=encoded, handleInvalid="keep"),
-        VectorAssembler(inputCols=[f"n_{c}" for c in spec.numeric] + encoded, outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", regParam=1e-4, solver="normal"),
-    ]
     if train_rows == 0:
         return test.agg(
             F.lit(0).cast("bigint").alias("train_rows"),
@@ -80,8 +108,17 @@ def train_and_score(cleaned: DataFrame, spec: ModelSpec) -> DataFrame:
             F.lit(None).cast("double").alias("mae"),
             F.lit(None).cast("double").alias("baseline_rmse"),
         )
-    model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(test)
+
+    encoded = [f"e_{c}" for c in spec.categorical]
+    features = [f"n_{c}" for c in spec.numeric] + encoded + [f"m_{c}" for c in spec.mean_encoded]
+    stages = [
+        OneHotEncoder(inputCols=[f"c_{c}" for c in spec.categorical], outputCols=encoded, handleInvalid="keep"),
+        VectorAssembler(inputCols=features, outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol="label", regParam=1e-4, solver="normal"),
+    ]
+    tables = mean_encodings(train, spec, mean)
+    model = Pipeline(stages=stages).fit(_mean_encode(train, tables, mean))
+    scored = model.transform(_mean_encode(test, tables, mean))
     err = F.col("prediction") - F.col("label")
     return scored.agg(
         F.lit(train_rows).cast("bigint").alias("train_rows"),
