@@ -239,3 +239,31 @@ def implausible_speed_trips(zoned: DataFrame, min_mph: float = 100.0) -> DataFra
         "trip_duration_in_minutes",
         F.when(minutes > 0, mph).alias("mph"),
     )
+
+
+def hourly_average_per_day(cleaned: DataFrame) -> DataFrame:
+    """Trips per pickup hour and day type divided by the number of distinct
+    pickup dates of that day type: the mean trips of that hour on a day.
+
+    Both counts come from grouped rows: trips per (day type, hour) and
+    distinct dates per day type (dates are a small domain), joined on the
+    day type.
+    """
+    typed = with_day_type(cleaned).select("day_type", "hour", F.to_date("tpep_pickup_datetime").alias("d"))
+    trips = typed.groupBy("day_type", "hour").agg(_count_all().alias("total_trips"))
+    days = typed.groupBy("day_type", "d").agg(F.lit(1).alias("_one")).groupBy("day_type").agg(
+        _count_all().alias("days")
+    )
+    return trips.join(days, "day_type").select(
+        "hour", "day_type", "total_trips", "days", (F.col("total_trips") / F.col("days")).alias("avg_trips_per_day")
+    )
+
+
+def borough_monthly_average(zoned: DataFrame) -> DataFrame:
+    """Zoned trips per pickup borough and month divided by the number of
+    years in which that borough has trips in that month."""
+    per_year = zoned.groupBy("pickup_borough", "month", "year").agg(_count_all().alias("n"))
+    return per_year.groupBy("pickup_borough", "month").agg(
+        F.sum("n").cast("bigint").alias("total_trips"),
+        _count_all().alias("years"),
+    ).withColumn("avg_trips_per_year", F.col("total_trips") / F.col("years"))

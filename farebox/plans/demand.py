@@ -389,3 +389,31 @@ WHERE trip_duration_in_minutes <= 0 OR trip_distance / (trip_duration_in_minutes
 def borough_pair_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate duration quantiles per pickup and drop-off borough pair."""
     return approx_ops.approx_duration_quantiles_by_pair(zoned_trips(spark, tables_dir))
+
+
+def hourly_average_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean trips per pickup hour on a weekend day and on a weekday."""
+    return ops.hourly_average_per_day(cleaned_trips(spark, tables_dir))
+
+
+HOURLY_AVERAGE_PER_DAY_SQL = (
+    WITH_CLEANED
+    + f""", typed AS (SELECT {DAY_TYPE_SQL} AS day_type, hour, CAST(tpep_pickup_datetime AS DATE) AS d FROM cleaned),
+days AS (SELECT day_type, count(DISTINCT d) AS days FROM typed GROUP BY ALL),
+trips AS (SELECT day_type, hour, count(*) AS total_trips FROM typed GROUP BY ALL)
+SELECT t.hour, t.day_type, t.total_trips, d.days, t.total_trips / d.days AS avg_trips_per_day
+FROM trips t JOIN days d ON d.day_type = t.day_type"""
+)
+
+
+def borough_monthly_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean zoned trips per pickup borough and calendar month over the years with trips."""
+    return ops.borough_monthly_average(zoned_trips(spark, tables_dir))
+
+
+BOROUGH_MONTHLY_AVERAGE_SQL = (
+    WITH_ZONED
+    + """SELECT pickup_borough, month, count(*) AS total_trips, count(DISTINCT year) AS years,
+       count(*) / count(DISTINCT year) AS avg_trips_per_year
+FROM zoned GROUP BY ALL"""
+)

@@ -50,6 +50,8 @@ CASES = [
     (demand.tip_share_by_pickup_borough, demand.TIP_SHARE_BY_PICKUP_BOROUGH_SQL),
     (audits.rule_rejections_by_vendor, audits.RULE_REJECTIONS_BY_VENDOR_SQL),
     (demand.implausible_speed_trips, demand.IMPLAUSIBLE_SPEED_TRIPS_SQL),
+    (demand.hourly_average_per_day, demand.HOURLY_AVERAGE_PER_DAY_SQL),
+    (demand.borough_monthly_average, demand.BOROUGH_MONTHLY_AVERAGE_SQL),
 ]
 
 
