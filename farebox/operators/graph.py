@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.operators.joins import BROADCAST_ROW_LIMIT
+from farebox.sources.scratch import ensure_checkpoint_dir
 
 
 def trip_edges(trips: DataFrame, src: str = "pickup_location_id", dst: str = "dropoff_location_id") -> DataFrame:
@@ -50,6 +51,7 @@ def pagerank(
     (1 - d) / N. Iteration stops when that bound guarantees
     ``relative_accuracy`` for every node.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     node_table = (
         nodes.join(out_weight.withColumnRenamed("src", "node"), "node", "left")

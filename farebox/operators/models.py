@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.operators.joins import broadcast_if_bounded
+from farebox.sources.scratch import ensure_checkpoint_dir
 
 
 @dataclass(frozen=True)
@@ -67,6 +68,7 @@ def mean_encodings(train: DataFrame, spec: ModelSpec, mean: float) -> dict[str,
     """Per encoded id column, a table of id -> smoothed mean training label,
     (sum + m * mean) / (n + m). One grouped pass each; the tables hold one
     row per id and are checkpointed so that fitting and scoring reuse them."""
+    ensure_checkpoint_dir(train.sparkSession)
     m = spec.smoothing
     tables = {}
     for c in spec.mean_encoded:
