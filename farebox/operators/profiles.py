@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.functions.codes import payment_label, rate_label, vendor_label
 from farebox.functions.paths import file_period_key, month_index, period_month_index
 from farebox.operators.quality import TRIP_DEFAULTS, fill_defaults
 from farebox.schemas import CANONICAL_COLUMNS, CODE_COLUMNS, NUMERIC_COLUMNS, SOURCE_FILE
@@ -135,8 +136,9 @@ def amount_consistency_check(
 def deduplicate_trips(canonical: DataFrame) -> DataFrame:
     """One row per distinct canonical row with the number of its copies.
 
-    Grouping treats null as equal to null and NaN as equal to NaN. Copies of a
-    row are few, so the shuffle on the full row is evenly spread.
+    Grouping treats null as equal to null and NaN as equal to NaN. Partial
+    aggregation collapses the copies inside each task before the shuffle, so
+    even a row repeated a billion times sends one row per task.
     """
     return canonical.groupBy(*CANONICAL_COLUMNS).agg(_count_all().alias("copies"))
 
@@ -146,8 +148,6 @@ def decode_trip_codes(canonical: DataFrame) -> DataFrame:
 
     The labels are attached after the aggregation, to the few grouped rows.
     """
-    from farebox.functions.codes import payment_label, rate_label, vendor_label
-
     keys = ["vendor_id", "rate_code_id", "payment_type"]
     counted = canonical.groupBy(*keys).agg(_count_all().alias("trips"))
     return counted.select(
