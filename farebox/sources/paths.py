@@ -41,17 +41,6 @@ def check_output_path(output: str | None, inputs=()) -> str:
     return output
 
 
-def decoded_path(file_path: Column | str) -> Column:
-    """A file URI from ``_metadata.file_path`` as a plain, decoded path.
-
-    The scheme and authority are removed and percent escapes decoded; a
-    literal ``+`` is kept (URL decoding would turn it into a blank).
-    """
-    c = F.col(file_path) if isinstance(file_path, str) else file_path
-    no_scheme = F.regexp_replace(c, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
-    return F.url_decode(F.regexp_replace(no_scheme, r"\+", "%2B"))
-
-
 def plain_path(file_path: Column | str) -> Column:
     """A listed file location (as the binaryFile source gives it, not
     percent-encoded) without its scheme and authority."""
