@@ -3,9 +3,11 @@
 The trips collapse into a weighted edge list first (one partial aggregation
 over all trips); the iterations then run on that edge list, whose size is
 bounded by the zone id domain, never by the number of trips. Each iteration
-is a join of the edges with the current ranks (broadcast when the node
-count is within the broadcast bound) and a sum per target node. Lineage is
-cut with reliable checkpoints in ``spark.checkpoint.dir``.
+is a join of the edges with the current ranks and a sum per target node;
+the per-node frames are small and materialized, so Spark's size-based join
+selection (with run-time sizes under adaptive execution) broadcasts them
+without a separate job. Lineage is cut with reliable checkpoints in
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -14,7 +16,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.operators.joins import BROADCAST_ROW_LIMIT
 from farebox.sources.scratch import ensure_checkpoint_dir
 
 
@@ -64,18 +65,13 @@ def pagerank(
     transitions = (
         edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p")).checkpoint()
     )
-    small = n <= BROADCAST_ROW_LIMIT
     tolerance = relative_accuracy * (1.0 - damping) ** 2 / (damping * n)
 
-    def bounded(df: DataFrame) -> DataFrame:
-        # Per-node frames have n rows, within the broadcast bound when small.
-        return F.broadcast(df) if small else df
-
     ranks = node_table.select("node", "dangling", F.lit(1.0 / n).alias("rank"))
     dangling_mass = float(ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0)
     previous = None
     for i in range(max_iterations):
-        current = bounded(ranks.select(F.col("node").alias("src"), "rank"))
+        current = ranks.select(F.col("node").alias("src"), "rank")
         contrib = (
             transitions.join(current, "src")
             .groupBy("dst")
@@ -83,14 +79,14 @@ def pagerank(
             .withColumnRenamed("dst", "node")
         )
         spread = (1.0 - damping) / n + damping * dangling_mass / n
-        new = node_table.join(bounded(contrib), "node", "left").select(
+        new = node_table.join(contrib, "node", "left").select(
             "node", "dangling", (F.lit(spread) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank")
         )
         if (i + 1) % checkpoint_every == 0:
             new = new.checkpoint()
         else:
             new = new.persist(StorageLevel.MEMORY_AND_DISK)
-        stats = new.join(bounded(ranks.select("node", F.col("rank").alias("old"))), "node").agg(
+        stats = new.join(ranks.select("node", F.col("rank").alias("old")), "node").agg(
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
             F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dangling_mass"),
         ).first()
