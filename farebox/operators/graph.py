@@ -33,6 +33,24 @@ def trip_nodes(trips: DataFrame, src: str = "pickup_location_id", dst: str = "dr
     return ids.where(F.col("node").isNotNull()).distinct()
 
 
+def flow_graph(
+    trips: DataFrame, src: str = "pickup_location_id", dst: str = "dropoff_location_id"
+) -> tuple[DataFrame, DataFrame]:
+    """(edges, nodes) of the trip flow graph from a single scan of ``trips``.
+
+    Trips are counted per (pickup, drop-off) pair, nulls included, and that
+    small table is checkpointed; edges are its pairs without a null id and
+    nodes every non-null id in it.
+    """
+    ensure_checkpoint_dir(trips.sparkSession)
+    pairs = trips.groupBy(F.col(src).alias("src"), F.col(dst).alias("dst")).agg(
+        F.count(F.lit(1)).cast("double").alias("weight")
+    ).checkpoint()
+    edges = pairs.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    ids = pairs.select(F.col("src").alias("node")).union(pairs.select(F.col("dst").alias("node")))
+    return edges, ids.where(F.col("node").isNotNull()).distinct()
+
+
 def pagerank(
     edges: DataFrame,
     nodes: DataFrame,

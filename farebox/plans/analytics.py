@@ -12,7 +12,7 @@ from farebox.plans.inputs import cleaned_trips
 def zone_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of zones over the pickup -> drop-off trip flow."""
     trips = cleaned_trips(spark, tables_dir).select("pickup_location_id", "dropoff_location_id")
-    ranks = graph.pagerank(graph.trip_edges(trips), graph.trip_nodes(trips))
+    ranks = graph.pagerank(*graph.flow_graph(trips))
     return ranks.select(F.col("node").cast("smallint").alias("location_id"), "rank")
 
 
