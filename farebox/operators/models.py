@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -97,12 +98,16 @@ def train_and_score(cleaned: DataFrame, spec: ModelSpec) -> DataFrame:
     """
     data = _prepare(cleaned, spec)
     lo, hi = spec.train_years
-    train = data.where(F.col("year").between(lo, hi))
+    # The fit reads the training rows several times (summary, encodings,
+    # encoder, solver); keep the compact feature rows instead of re-reading
+    # and re-cleaning the trips each time. Lost blocks are recomputed.
+    train = data.where(F.col("year").between(lo, hi)).persist(StorageLevel.MEMORY_AND_DISK)
     test = data.where(F.col("year") == spec.test_year)
 
     summary = train.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("mean")).first()
     train_rows, mean = int(summary["n"]), summary["mean"]
     if train_rows == 0:
+        train.unpersist()
         return test.agg(
             F.lit(0).cast("bigint").alias("train_rows"),
             F.count(F.lit(1)).cast("bigint").alias("test_rows"),
@@ -120,6 +125,7 @@ def train_and_score(cleaned: DataFrame, spec: ModelSpec) -> DataFrame:
     ]
     tables = mean_encodings(train, spec, mean)
     model = Pipeline(stages=stages).fit(_mean_encode(train, tables, mean))
+    train.unpersist()
     scored = model.transform(_mean_encode(test, tables, mean))
     err = F.col("prediction") - F.col("label")
     return scored.agg(
