@@ -34,11 +34,17 @@ def file_arrivals(spark: SparkSession, root: str, files_per_trigger: int = 1) ->
 
 
 def reconcile_arrivals(batch: DataFrame, root: str) -> DataFrame:
-    """Canonical rows (plus period) of the files in one micro-batch of arrivals."""
+    """Canonical rows (plus period) of the files in one micro-batch of arrivals.
+
+    Two files of one period in the same batch are an error. A file arriving
+    in a later batch for a period already ingested replaces that period
+    (a re-delivery), as in the batch refresh.
+    """
     spark = batch.sparkSession
     files = schema_fingerprints(describe_listing(batch, root)).persist()
     clash = files.groupBy("period").count().where(F.col("count") > 1).limit(1).collect()
     if clash:
+        files.unpersist()
         raise PeriodCollision(f"several arriving files give period {clash[0]['period']}")
     trips = read_reconciled(spark, files)
     files.unpersist()
