@@ -36,9 +36,10 @@ def file_arrivals(spark: SparkSession, root: str, files_per_trigger: int = 1) ->
 def reconcile_arrivals(batch: DataFrame, root: str) -> DataFrame:
     """Canonical rows (plus period) of the files in one micro-batch of arrivals.
 
-    Two files of one period in the same batch are an error. A file arriving
-    in a later batch for a period already ingested replaces that period
-    (a re-delivery), as in the batch refresh.
+    Two files of one period in the same batch are an error. Across batches,
+    :func:`ingest_monthly_files` lets a later file of an ingested period
+    replace that period (a re-delivery, as in the batch refresh), while
+    :func:`stage_canonical_batches` appends every arriving file.
     """
     spark = batch.sparkSession
     files = schema_fingerprints(describe_listing(batch, root)).persist()
