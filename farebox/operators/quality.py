@@ -240,3 +240,21 @@ def rule_rejections(df: DataFrame, key: Column | str, rules: CleaningRules = DEF
         *[F.count_if(~F.coalesce(c, F.lit(False))).cast("bigint").alias(f"failed_{n}") for n, c in named.items()],
         F.count_if(all_rules(rules)).cast("bigint").alias("kept_rows"),
     )
+
+
+def speed_rule(max_mph: float = 100.0) -> Column:
+    """A candidate fourth rule: positive duration and an average speed under ``max_mph``."""
+    minutes = F.col("trip_duration_in_minutes")
+    return (minutes > 0) & (F.col("trip_distance") / (minutes / F.lit(60.0)) < F.lit(max_mph))
+
+
+def speed_rule_audit(cleaned: DataFrame, max_mph: float = 100.0) -> DataFrame:
+    """Per pickup year, cleaned trips the speed rule would keep and reject."""
+    agg = cleaned.groupBy("year").agg(
+        F.count(F.lit(1)).cast("bigint").alias("trips"),
+        F.count_if(speed_rule(max_mph)).cast("bigint").alias("kept"),
+    )
+    rejected = F.col("trips") - F.col("kept")
+    return agg.select(
+        "year", "trips", "kept", rejected.alias("rejected"), (rejected / F.col("trips")).alias("rejected_share")
+    )

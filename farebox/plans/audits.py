@@ -15,8 +15,10 @@ from farebox.operators import quality
 from farebox.operators.zones import unmatched_zone_ids as unmatched_ids
 from farebox.plans.inputs import (
     WITH_CANONICAL,
+    WITH_CLEANED,
     WITH_FILLED,
     canonical_trips,
+    cleaned_trips,
     raw_trip_tables,
     zone_table,
 )
@@ -295,3 +297,18 @@ RULE_REJECTIONS_BY_VENDOR_SQL = (
        count(*) FILTER (WHERE {_DISTANCE_SQL} AND {_PASSENGERS_SQL} AND {_ELAPSED_SQL}) AS kept_rows
 FROM filled GROUP BY ALL"""
 )
+
+
+def speed_rule_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pickup year, cleaned trips a 100 mph speed rule would keep and reject."""
+    return quality.speed_rule_audit(cleaned_trips(spark, tables_dir))
+
+
+SPEED_RULE_AUDIT_SQL = (
+    WITH_CLEANED
+    + """, a AS (SELECT year, count(*) AS trips,
+                  count(*) FILTER (WHERE trip_duration_in_minutes > 0
+                                   AND trip_distance / (trip_duration_in_minutes / 60.0) < 100) AS kept
+           FROM cleaned GROUP BY year)
+SELECT year, trips, kept, trips - kept AS rejected, (trips - kept) / trips AS rejected_share FROM a"""
+)

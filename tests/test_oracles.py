@@ -52,6 +52,7 @@ CASES = [
     (demand.implausible_speed_trips, demand.IMPLAUSIBLE_SPEED_TRIPS_SQL),
     (demand.hourly_average_per_day, demand.HOURLY_AVERAGE_PER_DAY_SQL),
     (demand.borough_monthly_average, demand.BOROUGH_MONTHLY_AVERAGE_SQL),
+    (audits.speed_rule_audit, audits.SPEED_RULE_AUDIT_SQL),
 ]
 
 
