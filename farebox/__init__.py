@@ -12,6 +12,9 @@ Packages:
 * ``farebox.sources``   - readers, file listing and sinks.
 * ``farebox.plans``     - jobs and reports over a folder of trip tables.
 * ``farebox.streaming`` - Structured Streaming versions of the jobs.
+* ``farebox.settings``  - session settings sized for the input volume.
+
+Run a job with ``python -m farebox <job> ...`` (see ``farebox.__main__``).
 """
 
 __version__ = "0.1.0"
