@@ -77,16 +77,24 @@ def trips_by_borough_month(zoned: DataFrame) -> DataFrame:
     return borough_month_report(borough_month_counts(zoned))
 
 
-def trips_by_year(cleaned: DataFrame) -> DataFrame:
-    """Trips per pickup year, scaled by the number of distinct years."""
-    grouped = cleaned.groupBy("year").agg(F.count(F.lit(1)).alias("total_trips"))
-    return grouped.select(
+def year_counts(cleaned: DataFrame) -> DataFrame:
+    return cleaned.groupBy("year").agg(F.count(F.lit(1)).alias("total_trips"))
+
+
+def year_report(counts: DataFrame) -> DataFrame:
+    """The year report from :func:`year_counts` rows (one row per year seen)."""
+    return counts.select(
         F.col("year").cast("int").alias("year"),
         F.col("total_trips").cast("bigint").alias("total_trips"),
         rounded_ratio(F.col("total_trips"), F.count(F.lit(1)).over(_all_rows())).alias("avg_trips"),
     )
 
 
+def trips_by_year(cleaned: DataFrame) -> DataFrame:
+    """Trips per pickup year, scaled by the number of distinct years."""
+    return year_report(year_counts(cleaned))
+
+
 def sort_report(df: DataFrame, keys: list[str]) -> DataFrame:
     """Order a report by its keys (the last step before writing it)."""
     return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
