@@ -87,7 +87,7 @@ def pagerank(
 
     ranks = node_table.select("node", "dangling", F.lit(1.0 / n).alias("rank"))
     dangling_mass = float(ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0)
-    previous = None
+    held: list[DataFrame] = []
     for i in range(max_iterations):
         current = ranks.select(F.col("node").alias("src"), "rank")
         contrib = (
@@ -108,9 +108,15 @@ def pagerank(
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
             F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dangling_mass"),
         ).first()
-        if previous is not None:
-            previous.unpersist()
-        previous = new if (i + 1) % checkpoint_every else None
+        # Unpersisting a frame makes Spark rebuild every cache built on it,
+        # so the block's frames are released together once a checkpoint has
+        # cut the lineage.
+        if (i + 1) % checkpoint_every == 0:
+            for frame in held:
+                frame.unpersist()
+            held = []
+        else:
+            held.append(new)
         ranks = new
         dangling_mass = float(stats["dangling_mass"] or 0.0)
         if float(stats["delta"]) < tolerance:
