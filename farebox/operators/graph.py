@@ -121,4 +121,8 @@ def pagerank(
         dangling_mass = float(stats["dangling_mass"] or 0.0)
         if float(stats["delta"]) < tolerance:
             break
+    if held:
+        ranks = ranks.checkpoint()
+        for frame in held:
+            frame.unpersist()
     return ranks.select("node", "rank")
