@@ -54,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run one job and return the exit status."""
     args = _parser().parse_args(argv)
     args.job = {"schema_fixer": "reconcile", "data_cleaner_processor": "clean", "data_analysis": "reports"}.get(
         args.job, args.job

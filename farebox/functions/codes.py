@@ -59,12 +59,15 @@ def decode(code: Column | str, labels: dict, unlisted: str | None = UNLISTED_LAB
 
 
 def payment_label(code: Column | str = "payment_type") -> Column:
+    """Payment type code -> label (Credit Card, Cash, ...)."""
     return decode(code, PAYMENT_LABELS)
 
 
 def rate_label(code: Column | str = "rate_code_id") -> Column:
+    """Rate code -> label (Standard rate, JFK, ...)."""
     return decode(code, RATE_LABELS)
 
 
 def vendor_label(code: Column | str = "vendor_id") -> Column:
+    """Vendor code -> meter provider name."""
     return decode(code, VENDOR_LABELS)

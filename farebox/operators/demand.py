@@ -23,34 +23,42 @@ def _count(df: DataFrame, *keys) -> DataFrame:
 
 
 def with_day_type(df: DataFrame) -> DataFrame:
+    """Add ``day_type``: Weekend for a weekend pickup, else Weekday."""
     return df.withColumn("day_type", day_type_label("is_weekend"))
 
 
 def trips_by_year_month(cleaned: DataFrame) -> DataFrame:
+    """Trips per pickup year and month."""
     return _count(cleaned, "year", "month")
 
 
 def trips_by_borough_year(zoned: DataFrame) -> DataFrame:
+    """Zoned trips per pickup borough and pickup year."""
     return _count(zoned, "pickup_borough", "year")
 
 
 def weekend_weekday_by_year(cleaned: DataFrame) -> DataFrame:
+    """Trips per pickup year and day type."""
     return _count(with_day_type(cleaned), "year", "day_type")
 
 
 def hourly_demand_by_zone(cleaned: DataFrame) -> DataFrame:
+    """Trips per pickup zone id, day type and hour (a null id is a key of its own)."""
     return _count(with_day_type(cleaned), "pickup_location_id", "day_type", "hour")
 
 
 def borough_hour_profile(zoned: DataFrame) -> DataFrame:
+    """Zoned trips per pickup borough, day type and hour."""
     return _count(with_day_type(zoned), "pickup_borough", "day_type", "hour")
 
 
 def od_borough_matrix(zoned: DataFrame) -> DataFrame:
+    """Zoned trips per (pickup borough, drop-off borough) pair."""
     return _count(zoned, "pickup_borough", "dropoff_borough")
 
 
 def trips_by_payment_label(cleaned: DataFrame) -> DataFrame:
+    """Trips per payment label (unlisted codes pool under None)."""
     return _count(cleaned.select(payment_label("payment_type").alias("payment_label")), "payment_label")
 
 
@@ -90,6 +98,7 @@ def month_over_month_growth(cleaned: DataFrame) -> DataFrame:
 
 
 def revenue_by_month(cleaned: DataFrame) -> DataFrame:
+    """Trips and sums of fares, tips and totals per pickup year and month."""
     return cleaned.groupBy("year", "month").agg(
         _count_all().alias("trips"),
         F.sum("fare_amount").alias("fare_sum"),
@@ -153,6 +162,7 @@ def airport_pickups_by_month(zoned: DataFrame, service_zone: str = "Airports") -
 
 
 def avg_distance_duration_by_borough_month(zoned: DataFrame) -> DataFrame:
+    """Mean distance and duration per pickup borough and month (years pooled)."""
     return zoned.groupBy("pickup_borough", "month").agg(
         _count_all().alias("trips"),
         F.avg("trip_distance").alias("avg_trip_distance"),

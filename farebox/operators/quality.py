@@ -69,10 +69,12 @@ def fill_defaults(df: DataFrame, defaults: dict | None = None) -> DataFrame:
 
 
 def distance_rule(rules: CleaningRules = DEFAULT_RULES, column: str = "trip_distance") -> Column:
+    """0.00001 <= trip_distance <= 100 (bounds from ``rules``); null and NaN fail."""
     return F.col(column).between(rules.min_distance, rules.max_distance)
 
 
 def passenger_rule(rules: CleaningRules = DEFAULT_RULES, column: str = "passenger_count") -> Column:
+    """0 < passenger_count < 5, or an inclusive range (bounds from ``rules``)."""
     c = F.col(column)
     if rules.passengers_inclusive:
         return c.between(rules.min_passengers, rules.max_passengers)
@@ -105,6 +107,7 @@ def rule_columns(rules: CleaningRules = DEFAULT_RULES) -> dict[str, Column]:
 
 
 def all_rules(rules: CleaningRules = DEFAULT_RULES) -> Column:
+    """All cleaning rules together."""
     conds = list(rule_columns(rules).values())
     out = conds[0]
     for c in conds[1:]:
@@ -113,14 +116,17 @@ def all_rules(rules: CleaningRules = DEFAULT_RULES) -> Column:
 
 
 def filter_distance(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Rows meeting the distance rule."""
     return df.where(distance_rule(rules))
 
 
 def filter_passengers(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Rows meeting the passenger rule."""
     return df.where(passenger_rule(rules))
 
 
 def filter_elapsed_days(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Rows meeting the elapsed-days rule."""
     return df.where(elapsed_rule(rules))
 
 

@@ -57,6 +57,7 @@ def trips_by_hour(cleaned: DataFrame, on_weekends: bool = True) -> DataFrame:
 
 
 def borough_month_counts(zoned: DataFrame) -> DataFrame:
+    """Zoned trips per pickup borough and month (years pooled)."""
     return zoned.groupBy("pickup_borough", "month").agg(F.count(F.lit(1)).alias("total_trips"))
 
 
@@ -78,6 +79,7 @@ def trips_by_borough_month(zoned: DataFrame) -> DataFrame:
 
 
 def year_counts(cleaned: DataFrame) -> DataFrame:
+    """Trips per pickup year."""
     return cleaned.groupBy("year").agg(F.count(F.lit(1)).alias("total_trips"))
 
 

@@ -79,6 +79,7 @@ FROM cleaned GROUP BY year"""
 
 
 def top_payment_by_day_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most used payment label on weekends and on weekdays."""
     return reports.top_payment_by_day_type(cleaned_trips(spark, tables_dir))
 
 
@@ -94,6 +95,7 @@ SELECT day_type, label AS most_used_payment_type FROM (
 
 
 def top_payment_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most used payment code per pickup month, with the month's English name."""
     return reports.top_payment_by_month(cleaned_trips(spark, tables_dir))
 
 
@@ -110,6 +112,7 @@ SELECT monthname(make_date(2000, month, 1)) AS month, payment_type AS most_used_
 
 
 def trips_by_year_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per pickup year and month."""
     return ops.trips_by_year_month(cleaned_trips(spark, tables_dir))
 
 
@@ -117,6 +120,7 @@ TRIPS_BY_YEAR_MONTH_SQL = WITH_CLEANED + "SELECT year, month, count(*) AS trips
 
 
 def trips_by_borough_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zoned trips per pickup borough and pickup year."""
     return ops.trips_by_borough_year(zoned_trips(spark, tables_dir))
 
 
@@ -124,6 +128,7 @@ TRIPS_BY_BOROUGH_YEAR_SQL = WITH_ZONED + "SELECT pickup_borough, year, count(*)
 
 
 def weekend_weekday_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per pickup year and day type."""
     return ops.weekend_weekday_by_year(cleaned_trips(spark, tables_dir))
 
 
@@ -133,6 +138,7 @@ WEEKEND_WEEKDAY_BY_YEAR_SQL = (
 
 
 def hourly_demand_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per pickup zone, day type and hour."""
     return ops.hourly_demand_by_zone(cleaned_trips(spark, tables_dir))
 
 
@@ -143,6 +149,7 @@ HOURLY_DEMAND_BY_ZONE_SQL = (
 
 
 def borough_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zoned trips per pickup borough, day type and hour."""
     return ops.borough_hour_profile(zoned_trips(spark, tables_dir))
 
 
@@ -153,6 +160,7 @@ BOROUGH_HOUR_PROFILE_SQL = (
 
 
 def od_borough_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zoned trips per pickup and drop-off borough pair."""
     return ops.od_borough_matrix(zoned_trips(spark, tables_dir))
 
 
@@ -162,6 +170,7 @@ OD_BOROUGH_MATRIX_SQL = (
 
 
 def trips_by_payment_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned trips per payment label."""
     return ops.trips_by_payment_label(cleaned_trips(spark, tables_dir))
 
 
@@ -171,6 +180,7 @@ TRIPS_BY_PAYMENT_LABEL_SQL = (
 
 
 def daily_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per pickup calendar date."""
     return ops.daily_trip_counts(cleaned_trips(spark, tables_dir))
 
 
@@ -181,6 +191,7 @@ DAILY_TRIP_COUNTS_SQL = (
 
 
 def rolling_7day_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily trips with the trailing seven-day average."""
     return ops.rolling_7day_trips(cleaned_trips(spark, tables_dir))
 
 
@@ -196,6 +207,7 @@ FROM daily"""
 
 
 def month_over_month_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly trips with the previous month's trips and the percent change."""
     return ops.month_over_month_growth(cleaned_trips(spark, tables_dir))
 
 
@@ -209,6 +221,7 @@ FROM monthly a LEFT JOIN monthly b ON b.year * 12 + b.month = a.year * 12 + a.mo
 
 
 def revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sums of fares, tips and totals per pickup year and month."""
     return ops.revenue_by_month(cleaned_trips(spark, tables_dir))
 
 
@@ -221,6 +234,7 @@ FROM cleaned GROUP BY ALL"""
 
 
 def payment_mix_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of trips per payment label within each pickup year."""
     return ops.payment_mix_by_year(cleaned_trips(spark, tables_dir))
 
 
@@ -233,6 +247,7 @@ SELECT year, payment_label, trips, trips / sum(trips) OVER (PARTITION BY year) A
 
 
 def busiest_hour_per_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each pickup borough's busiest hour of day."""
     return ops.busiest_hour_per_borough(zoned_trips(spark, tables_dir))
 
 
@@ -246,6 +261,7 @@ SELECT pickup_borough, hour, trips FROM (
 
 
 def top_zones_per_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five busiest pickup zones of every pickup borough."""
     return ops.top_zones_per_borough(zoned_trips(spark, tables_dir))
 
 
@@ -261,6 +277,7 @@ SELECT pickup_borough, rn AS rank, pickup_location_id, pickup_zone, trips FROM (
 
 
 def top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 most travelled pickup and drop-off zone pairs."""
     return ops.top_routes(cleaned_trips(spark, tables_dir))
 
 
@@ -276,6 +293,7 @@ SELECT rn AS rank, pickup_location_id, dropoff_location_id, trips FROM (
 
 
 def airport_pickups_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airport pickups and airport fees per airport zone and month."""
     return ops.airport_pickups_by_month(zoned_trips(spark, tables_dir))
 
 
@@ -287,6 +305,7 @@ FROM zoned WHERE pickup_service_zone = 'Airports' GROUP BY ALL"""
 
 
 def avg_distance_duration_by_borough_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean distance and duration per pickup borough and month."""
     return ops.avg_distance_duration_by_borough_month(zoned_trips(spark, tables_dir))
 
 
@@ -310,14 +329,17 @@ TRIPS_WITH_ZONES_SQL = WITH_ZONED + "SELECT * EXCLUDE (source_file) FROM zoned"
 
 
 def approx_distinct_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and the estimated distinct zone pairs per month."""
     return approx_ops.approx_distinct_routes(cleaned_trips(spark, tables_dir))
 
 
 def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate duration quantiles per pickup borough."""
     return approx_ops.approx_duration_quantiles(zoned_trips(spark, tables_dir))
 
 
 def approx_top_pickup_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten busiest pickup zones."""
     return approx_ops.approx_top_pickup_zones(cleaned_trips(spark, tables_dir))
 
 

@@ -14,6 +14,7 @@ ZONE_TABLE = "taxi_zones"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of the Parquet table ``name`` in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -38,14 +39,17 @@ def canonical_trips(spark: SparkSession, tables_dir: str, with_source: bool = Fa
 
 
 def cleaned_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical trips of both tables, cleaned (25 columns)."""
     return clean(canonical_trips(spark, tables_dir))
 
 
 def zone_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The zone lookup table."""
     return spark.read.parquet(table_path(tables_dir, ZONE_TABLE))
 
 
 def zoned_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned trips with pickup and drop-off zone attributes (inner lookups)."""
     return join_zones(cleaned_trips(spark, tables_dir), zone_table(spark, tables_dir))
 
 

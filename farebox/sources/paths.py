@@ -13,6 +13,7 @@ _SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.-]*:")
 
 
 def has_scheme(path: str) -> bool:
+    """True when ``path`` starts with a URI scheme such as ``s3a:``."""
     return bool(_SCHEME.match(path)) and not re.match(r"^[A-Za-z]:[\\/]", path)
 
 

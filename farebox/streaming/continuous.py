@@ -101,4 +101,5 @@ def read_hour_report(spark: SparkSession, counts_path: str, on_weekends: bool =
 
 
 def read_borough_month_report(spark: SparkSession, counts_path: str) -> DataFrame:
+    """The borough report from the running counts written by :func:`stream_borough_month_counts`."""
     return reports.borough_month_report(spark.read.parquet(counts_path))
