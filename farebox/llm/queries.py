@@ -12,13 +12,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import bpe, exact_dedup, text_quality
+from farebox.llm import bpe, exact_dedup, html_text, language_id, mixing, text_quality
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learned from two thirds of them and tested on the rest."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = language_id.fit(docs.where(~held_out & F.col("doc_id").isNotNull()))
+    found = language_id.identify(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents the quality rules keep, with the measures they rest on."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "lang", "text")
@@ -26,6 +35,12 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select("doc_id", *text_quality.STATS, "base_failed", "kept", "failed_measures")
 
 
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix with weighted sources takes."""
+    mixed = mixing.mix_sources(_table(spark, tables_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
 def bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Token counts and digests of each document's ids and decoded text.
 
@@ -44,3 +59,9 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_file: str | N
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents with equal text, and the one of each group that stays."""
     return exact_dedup.find_exact_copies(_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return html_text.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
