@@ -53,7 +53,8 @@ def source_targets(sized: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REP
         .withColumn("total", F.sum("source_size").over(everything))
         .withColumn("capped", F.sum("most").over(by_room.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("level", (F.col("total") - F.coalesce("capped", F.lit(0.0))) / F.sum("weight").over(rest))
-        .withColumn("level", F.min(F.when(F.col("level") <= F.col("room"), F.col("level"))).over(everything))
+        # Capping sources with less room than the level raises it for the others; past that it only falls.
+        .withColumn("level", F.max("level").over(everything))
     )
     return shares.select("source", "source_size", "rows", F.least("most", F.col("level") * F.col("weight")).alias("target"))
 

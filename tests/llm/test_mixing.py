@@ -21,6 +21,16 @@ def plain_targets(sizes):
         fixed |= {s: 3.0 * sizes[s] for s in over}
 
 
+def test_targets_of_many_sources(spark):
+    rng = random.Random(8)
+    for n in (1, 2, 20, 40):
+        sizes = {f"s{i}": rng.choice([0, 3, 50, 900, 20_000]) + i for i in range(n)} | {None: 70}
+        sized = spark.createDataFrame([(s, v) for s, v in sizes.items()], "source string, size long")
+        found = {r.source: r.target for r in mixing.source_targets(sized).collect()}
+        wanted = plain_targets(sizes)
+        assert all(abs(found[s] - wanted[s]) < 1e-6 * (1 + wanted[s]) for s in wanted) and len(found) == len(wanted)
+
+
 def test_flight_keeps_both_totals():
     rng = np.random.default_rng(1)
     sizes = rng.integers(0, 500, 3000).astype(float)
