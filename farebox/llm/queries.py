@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import bpe, exact_dedup, html_text, language_id, mixing, text_quality
+from farebox.llm import bpe, exact_dedup, html_text, language_id, mixing, near_copies, text_quality
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -35,6 +35,11 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select("doc_id", *text_quality.STATS, "base_failed", "kept", "failed_measures")
 
 
+def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that are linked by near-equal word shingles."""
+    return near_copies.near_copy_groups(_table(spark, tables_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix with weighted sources takes."""
     mixed = mixing.mix_sources(_table(spark, tables_dir, "documents"))

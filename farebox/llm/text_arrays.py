@@ -34,8 +34,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     return v
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES):
-    """Cut a record batch so that each part holds about ``max_bytes`` of text.
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES, max_rows: int = 4096):
+    """Cut a record batch so that each part holds about ``max_bytes`` of text, and at most ``max_rows`` rows.
 
     A longer single text forms a part of its own; nothing is left out.
     """
@@ -43,7 +43,7 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES):
     low = 0
     while low < batch.num_rows:
         high = int(np.searchsorted(ends, starts[low] + max_bytes, side="right"))
-        high = max(high, low + 1)
+        high = min(max(high, low + 1), low + max_rows)
         yield batch.slice(low, high - low)
         low = high
 
