@@ -9,10 +9,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import bpe, exact_dedup, html_text, language_id, mixing, near_copies, text_quality
+from farebox.llm import (
+    bpe,
+    exact_dedup,
+    html_text,
+    language_id,
+    mixing,
+    near_copies,
+    personal_data,
+    repeated_text,
+    text_quality,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -46,6 +56,19 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
+def _written(spans: str) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds e-mail and IP addresses, card and phone numbers."""
+    found = personal_data.find_personal_data(_table(spark, tables_dir, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(count, personal_data.FORMATS), F.sha2(_written("base"), 256).alias("base_sha256"), _written("spans").alias("spans")
+    )
+
+
 def bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Token counts and digests of each document's ids and decoded text.
 
@@ -61,6 +84,18 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_file: str | N
     )
 
 
+def text_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats earlier ones, and a digest of the rest."""
+    found = repeated_text.remove_repeated_text(_table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents with equal text, and the one of each group that stays."""
     return exact_dedup.find_exact_copies(_table(spark, tables_dir, "documents"))
