@@ -28,8 +28,9 @@ FORMATS = {
 }
 #: A cheap test for texts that can hold each kind.
 HINTS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
-IDENTIFIER = r"(?<![A-Za-z0-9._@+-])[A-Za-z._@+-]*+[0-9][A-Za-z0-9._@+-]*+"
-MIN_DIGITS = 4
+#: Other identifiers have at least four digits.
+IDENTIFIER = r"(?<![A-Za-z0-9._@+-])(?:[A-Za-z._@+-]*+[0-9]){4}[A-Za-z0-9._@+-]*+"
+PIECE = 200
 CONTEXT_CHARS = 60
 ROUNDS = 3
 MIN_SEEDS = 5
@@ -54,7 +55,24 @@ def matches(text: Column, pattern: str) -> Column:
         )
 
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    return F.aggregate(found, F.struct(F.lit(0).alias("at"), none.alias("spans")), place)["spans"]
+
+    def moved(span: Column, by: Column) -> Column:
+        return F.struct((span["start"] + by).alias("start"), (span["end"] + by).alias("end"), span["value"].alias("value"))
+
+    def append(state: Column, part: Column) -> Column:
+        spans = F.transform(part["spans"], lambda span: moved(span, state["at"]))
+        return F.struct((state["at"] + part["at"]).alias("at"), F.concat(state["spans"], F.array(spans)).alias("spans"))
+
+    # Growing an array copies it, so long lists of matches are placed in pieces.
+    pieces = F.transform(
+        F.array(found),
+        lambda every: F.transform(
+            F.sequence(F.lit(1), F.size(every), F.lit(PIECE)),
+            lambda first: F.aggregate(F.slice(every, first, PIECE), F.struct(F.lit(0).alias("at"), none.alias("spans")), place),
+        ),
+    )[0]
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,end:int,value:string>>>").alias("spans"))
+    return F.flatten(F.aggregate(pieces, nothing, append)["spans"])
 
 
 def digits(value: Column) -> Column:
@@ -99,8 +117,7 @@ def scan(docs: DataFrame) -> DataFrame:
     rows = rows.withColumn("others", matches(F.when(text.rlike("[0-9]"), text).otherwise(""), IDENTIFIER))
     new = F.filter(
         "others",
-        lambda m: (F.length(digits(m["value"])) >= MIN_DIGITS)
-        & ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])),
+        lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])),
     )
     def placed(m: Column, kind: Column) -> Column:
         return F.struct(
