@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.components import connected_components
@@ -174,9 +174,10 @@ def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def similar_links(docs: DataFrame, signed: DataFrame) -> DataFrame:
     """Links (a, b) between distinct sets that connect every group of similar ones."""
-    keyed = signed.where("node IS NOT NULL").select("node", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("node").alias("rows"))
-    members = keyed.join(shared.where("low < high").select("key", "rows"), "key").distinct().checkpoint()
+    # Equal sets count once, so only different ones meet at a key, and each key moves once.
+    once = signed.where("node IS NOT NULL").groupBy("node").agg(F.first("keys").alias("keys"), F.min("id").alias("id"))
+    keyed = once.select("node", F.explode("keys").alias("key")).withColumn("rows", F.count("node").over(Window.partitionBy("key")))
+    members = keyed.where("rows > 1").distinct().checkpoint()
 
     weight = members.groupBy("node").agg(F.sum("rows").alias("weight"))
     centres = members.join(weight, "node").groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("centre"))
@@ -184,7 +185,7 @@ def similar_links(docs: DataFrame, signed: DataFrame) -> DataFrame:
     star = star.where("a <> b").distinct()
 
     # One text for each set that has a partner.
-    wanted = signed.join(weight.select("node"), "node", "left_semi").groupBy("node").agg(F.min("id").alias("id")).checkpoint()
+    wanted = once.select("node", "id").join(weight.select("node"), "node", "left_semi").checkpoint()
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
     sets = full_sets(docs.join(wanted, "id").select("node", "text")).dropDuplicates(["node"]).checkpoint()
@@ -194,21 +195,25 @@ def similar_links(docs: DataFrame, signed: DataFrame) -> DataFrame:
         F.col("b").alias("centre"),
         "similar",
         (F.size("of_a") / 9).cast("int").alias("most"),
-        # New shingles come before lost ones: few sets share them.
-        F.concat(
-            F.array_sort(F.array_except("of_a", "of_b")), F.array_sort(F.array_except("of_b", "of_a"))
-        ).alias("differences"),
+        F.array_sort(F.array_except("of_a", "of_b")).alias("new"),
+        F.array_sort(F.array_except("of_b", "of_a")).alias("lost"),
     )
+    # New shingles come before lost ones: few sets share them.
+    marked = lambda side, is_new: F.transform(side, lambda s: F.struct(s.alias("shingle"), F.lit(is_new).alias("is_new")))
+    listed = F.concat(marked("new", True), marked("lost", False))
     to_centre = to_centre.select(
-        "a", "centre", "similar", "most", F.size("differences").alias("size"),
-        F.slice("differences", F.lit(1), F.col("most") + 1).alias("differences"),
+        "a", "centre", "similar", "most", F.size("new").alias("new"), F.size("lost").alias("lost"),
+        F.slice(listed, F.lit(1), F.col("most") + 1).alias("differences"),
     ).checkpoint()
-    marks = to_centre.select("a", "centre", "similar", "most", "size", F.explode("differences").alias("shingle"))
-    far = marks.where("NOT similar").select("centre", "shingle", "a", "most", "size")
-    others = marks.select("centre", "shingle", F.col("a").alias("b"), F.col("similar").alias("near"), F.col("size").alias("other_size"))
+    marks = to_centre.select("a", "centre", "similar", "most", "new", "lost", F.explode("differences").alias("at"))
+    far = marks.where("NOT similar").drop("similar")
+    others = marks.select("centre", "at", F.col("a").alias("b"), F.col("similar").alias("near"), F.col("new").alias("new_b"), F.col("lost").alias("lost_b"))
+    # Sets that meet at a lost shingle and at no new one differ in all of their new ones.
+    apart = F.when(F.col("at.is_new"), F.abs(F.col("new") - F.col("new_b"))).otherwise(F.col("new") + F.col("new_b"))
     rest = (
-        far.join(others, ["centre", "shingle"])
-        .where("a <> b AND (near OR a < b) AND abs(size - other_size) <= most")
+        far.join(others, ["centre", "at"])
+        .where("a <> b AND (near OR a < b)")
+        .where(apart + F.abs(F.col("lost") - F.col("lost_b")) <= F.col("most"))
         .select("a", "b")
         .distinct()
     )
