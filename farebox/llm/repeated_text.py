@@ -25,7 +25,6 @@ ANCHOR = 24
 PLACE_BITS = 36
 #: Shared anchors are marked in a fixed table of 2^27 bits. A mark set by chance costs work, not correctness.
 BLOCK_BITS, BIT_BITS = 12, 15
-SHARD_STRETCHES = 20_000
 BROADCAST_SPANS = 1_000_000
 
 
@@ -156,8 +155,8 @@ def earliest_documents(found: DataFrame) -> DataFrame:
         if len(several):
             data = np.frombuffer(content.buffers()[2], dtype=np.uint8)
             begin, end = offsets[several], offsets[several + 1]
-            cuts = range(0, len(several), SHARD_STRETCHES)
-            places, group = repeated_windows([(data, begin[i : i + SHARD_STRETCHES], end[i : i + SHARD_STRETCHES]) for i in cuts], WINDOW)
+            half = len(several) // 2
+            places, group = repeated_windows([(data, begin[:half], end[:half]), (data, begin[half:], end[half:])], WINDOW)
             sizes = end - begin + 1
             heads = np.cumsum(sizes) - sizes
             of = np.searchsorted(heads, places, side="right") - 1
