@@ -68,7 +68,8 @@ def pagerank(
     change between two iterates is below delta every rank is within
     delta * d / (1 - d) of the fixed point; every rank is at least
     (1 - d) / N. Iteration stops when that bound guarantees
-    ``relative_accuracy`` for every node.
+    ``relative_accuracy`` for every node; if ``max_iterations`` are not
+    enough for it, an error is raised.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
@@ -121,6 +122,8 @@ def pagerank(
         dangling_mass = float(stats["dangling_mass"] or 0.0)
         if float(stats["delta"]) < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks did not reach the accuracy asked for within {max_iterations} iterations")
     if held:
         ranks = ranks.checkpoint()
         for frame in held:

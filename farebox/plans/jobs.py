@@ -210,7 +210,12 @@ def refresh_cleaned_periods(
     canonical = scan_partitioned(spark, canonical_root, CANONICAL_SCHEMA)
     if periods is not None:
         canonical = canonical.where(F.col(PERIOD).isin(list(periods)))
-    return sink_periods(clean(canonical, rules, keep=(PERIOD,)), cleaned_root, [canonical_root])
+    cleaned = clean(canonical, rules, keep=(PERIOD,))
+    sink_periods(cleaned, cleaned_root, [canonical_root])
+    # Dynamic overwrite leaves a period alone that has no rows now, so its old rows are overwritten by none.
+    for row in canonical.select(PERIOD).distinct().join(cleaned.select(PERIOD).distinct(), PERIOD, "left_anti").collect():
+        cleaned.drop(PERIOD).limit(0).write.mode("overwrite").parquet(f"{cleaned_root.rstrip('/')}/{PERIOD}={row[0]}")
+    return cleaned_root
 
 
 class RowCountMismatch(AssertionError):

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 MB = 1024 * 1024
 TARGET_PARTITION_BYTES = 256 * MB
 MIN_PARTITIONS = 200
-MAX_PARTITIONS = 200_000
 
 
 def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
@@ -24,7 +23,7 @@ def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITIO
     partitions of about ``target_bytes`` (Parquet expands in memory, so the
     compressed input size is a conservative lower bound)."""
     wanted = -(-int(input_bytes) // target_bytes)
-    return max(MIN_PARTITIONS, min(MAX_PARTITIONS, wanted))
+    return max(MIN_PARTITIONS, wanted)
 
 
 def cluster_conf(input_bytes: int) -> dict[str, str]:

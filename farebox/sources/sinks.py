@@ -27,8 +27,7 @@ def sink_periods(df: DataFrame, output_path: str, inputs=(), partition: str = PE
     """Write ``df`` into ``<output_path>/<partition>=<key>`` folders.
 
     Only the folders of keys present in ``df`` are replaced (dynamic
-    partition overwrite); other periods stay untouched. Rows are clustered by
-    There is no shuffle before the write: the inputs are monthly files, so each
+    partition overwrite); other periods stay untouched. There is no shuffle before the write: the inputs are monthly files, so each
     scan task already writes into one or two period folders, and a hot period
     is written by as many tasks as it has input splits.
     """
@@ -42,6 +41,12 @@ def sink_periods(df: DataFrame, output_path: str, inputs=(), partition: str = PE
     return output_path
 
 
+def make_folder(spark, path: str) -> None:
+    """Create a folder, and those above it, unless it exists."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def is_committed(spark, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     jvm = spark.sparkContext._jvm

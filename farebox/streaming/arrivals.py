@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farebox.plans.jobs import PeriodCollision, read_reconciled
 from farebox.schemas import CANONICAL_SCHEMA
 from farebox.sources.files import describe_listing, schema_fingerprints
-from farebox.sources.sinks import sink_parquet_once, sink_periods
+from farebox.sources.sinks import make_folder, sink_parquet_once, sink_periods
 
 
 # The fixed schema of Spark's binaryFile source.
@@ -33,17 +33,30 @@ def file_arrivals(spark: SparkSession, root: str, files_per_trigger: int = 1) ->
     )
 
 
-def reconcile_arrivals(batch: DataFrame, root: str) -> DataFrame:
+def _arrived_before(periods: DataFrame, arrived: str, batch_id: int) -> list:
+    """One of ``periods`` that another batch has recorded, if there is any; otherwise record them."""
+    spark = periods.sparkSession
+    make_folder(spark, arrived)
+    known = spark.read.schema("period string, batch bigint").parquet(arrived).where(F.col("batch") != batch_id)
+    clash = periods.join(known, "period").limit(1).collect()
+    if not clash:
+        sink_parquet_once(periods, f"{arrived}/batch={batch_id}")
+    return clash
+
+
+def reconcile_arrivals(batch: DataFrame, root: str, arrived: str | None = None, batch_id: int = 0) -> DataFrame:
     """Canonical rows (plus period) of the files in one micro-batch of arrivals.
 
-    Two files of one period in the same batch are an error. Across batches,
-    :func:`ingest_monthly_files` lets a later file of an ingested period
-    replace that period (a re-delivery, as in the batch refresh), while
-    :func:`stage_canonical_batches` appends every arriving file.
+    Two files of one period are an error before any row is written, whether
+    they arrive in one batch or in different ones: ``arrived`` names the
+    folder that records each batch's periods. A replayed batch finds its own
+    record and passes. Re-delivered periods go through the refresh jobs.
     """
     spark = batch.sparkSession
     files = schema_fingerprints(describe_listing(batch, root)).persist()
     clash = files.groupBy("period").count().where(F.col("count") > 1).limit(1).collect()
+    if not clash and arrived:
+        clash = _arrived_before(files.select("period"), arrived, batch_id)
     if clash:
         files.unpersist()
         raise PeriodCollision(f"several arriving files give period {clash[0]['period']}")
@@ -73,7 +86,7 @@ def ingest_monthly_files(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        trips = reconcile_arrivals(batch, raw_root)
+        trips = reconcile_arrivals(batch, raw_root, f"{checkpoint.rstrip('/')}/arrived", batch_id)
         sink_periods(trips, canonical_root, [raw_root])
 
     return _start(file_arrivals(spark, raw_root, files_per_trigger), handle, checkpoint, available_now,
@@ -96,7 +109,7 @@ def stage_canonical_batches(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        trips = reconcile_arrivals(batch, raw_root).drop("period")
+        trips = reconcile_arrivals(batch, raw_root, f"{checkpoint.rstrip('/')}/arrived", batch_id).drop("period")
         sink_parquet_once(trips, f"{staged_root.rstrip('/')}/batch={batch_id}")
 
     return _start(file_arrivals(spark, raw_root, files_per_trigger), handle, checkpoint, available_now,
@@ -104,7 +117,11 @@ def stage_canonical_batches(
 
 
 def canonical_stream(spark: SparkSession, staged_root: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Canonical trips as a stream over the staged batch folders."""
+    """Canonical trips as a stream over the staged batch folders.
+
+    The folder is created if the first batch hasn't arrived yet.
+    """
+    make_folder(spark, staged_root)
     reader = spark.readStream.schema(CANONICAL_SCHEMA).option("recursiveFileLookup", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)

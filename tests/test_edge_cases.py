@@ -241,6 +241,5 @@ def test_partition_sizing_grows_with_input():
     from farebox.settings import cluster_conf, shuffle_partitions_for
 
     assert shuffle_partitions_for(10 * 1024**2) == 200
-    assert shuffle_partitions_for(100 * 1024**4) == 200_000
-    assert 200 < shuffle_partitions_for(10 * 1024**4) < 200_000
+    assert shuffle_partitions_for(100 * 1024**4) == 10 * shuffle_partitions_for(10 * 1024**4) == 409_600
     assert cluster_conf(1)["spark.sql.adaptive.enabled"] == "true"

@@ -9,6 +9,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from farebox.plans import jobs
 from farebox.schemas import CANONICAL_SCHEMA
@@ -107,11 +108,11 @@ def test_sink_overwrites(spark, work_dir):
 def test_zone_csv_keeps_text(spark, work_dir):
     path = f"{work_dir}/zones.csv"
     with open(path, "w", encoding="utf-8") as f:
-        f.write('LocationID,Borough,Zone,service_zone\n1,EWR,Newark Airport,EWR\n'
-                '2,Queens,"Jamaica Bay, East",Boro Zone\n3,Bronx,Café Row ,N/A\n264,Unknown,NA,N/A\n,,,\n')
+        f.write('LocationID,Borough,Zone,service_zone\n1,Airfield,North Runway,Airfield\n'
+                '2,Eastmere,"Salt Marsh, East",Outer Zone\n3,Northreach,Café Row ,N/A\n264,Unknown,NA,N/A\n,,,\n')
     rows = scan_zone_csv(spark, path).collect()
     assert len(rows) == 5
-    assert rows[1].Zone == "Jamaica Bay, East"
+    assert rows[1].Zone == "Salt Marsh, East"
     assert rows[2].Zone == "Café Row "
     assert rows[3].Zone == "NA" and rows[3].service_zone == "N/A"
     assert tuple(rows[4]) == (None, None, None, None)
@@ -133,8 +134,26 @@ def test_command_line_runs_the_jobs(spark, work_dir):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
-    assert main(["data_cleaner_processor", "--input", f"{work_dir}/canonical", "--output", f"{work_dir}/cleaned"]) == 0
+    assert main(["clean", "--input", f"{work_dir}/canonical", "--output", f"{work_dir}/cleaned"]) == 0
     assert scan_cleaned_trips(spark, f"{work_dir}/cleaned").count() == 1
     assert main(["stream-clean", "--input", root, "--output", f"{work_dir}/streamed",
                  "--checkpoint", f"{work_dir}/ckpt"]) == 0
     assert spark.read.parquet(f"{work_dir}/streamed").count() == 1
+
+
+def test_refresh_empties_a_period_that_lost_all_rows(spark, work_dir):
+    from farebox.plans.inputs import canonical_trips
+    from farebox.plans.jobs import refresh_cleaned_periods
+    from tests.conftest import data_dir
+
+    canonical, cleaned = f"{work_dir}/canonical", f"{work_dir}/cleaned"
+    trips = canonical_trips(spark, data_dir("sf0.001")).limit(200)
+    for period in ("2021-01", "2021-02"):
+        trips.write.parquet(f"{canonical}/period={period}")
+    refresh_cleaned_periods(spark, canonical, cleaned)
+    before = dict(map(tuple, spark.read.parquet(cleaned).groupBy("period").count().collect()))
+    # A made-up re-delivery in which the cleaning rules reject every trip.
+    trips.withColumn("trip_distance", F.lit(0.0)).write.mode("overwrite").parquet(f"{canonical}/period=2021-02")
+    refresh_cleaned_periods(spark, canonical, cleaned, ["2021-02"])
+    after = dict(map(tuple, spark.read.parquet(cleaned).groupBy("period").count().collect()))
+    assert before.keys() == {"2021-01", "2021-02"} and after == {"2021-01": before["2021-01"]}

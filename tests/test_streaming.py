@@ -113,3 +113,16 @@ def test_replayed_batch_after_a_crash_is_not_duplicated(spark, small_tables, wor
     got = spark.read.schema(CANONICAL_SCHEMA).option("recursiveFileLookup", "true").parquet(staged)
     expected = _expected_canonical(spark, small_tables).select(*CANONICAL_COLUMNS)
     rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
+
+
+@pytest.mark.parametrize("files_per_trigger", [1, 2])
+def test_second_file_of_a_period_is_refused(spark, small_tables, work_dir, files_per_trigger):
+    raw, out = f"{work_dir}/raw", f"{work_dir}/canonical"
+    _deliver(spark, small_tables, raw, PERIODS[:1])
+    ingest = lambda: arrivals.ingest_monthly_files(spark, raw, out, f"{work_dir}/ckpt", files_per_trigger).awaitTermination()
+    ingest()
+    first = spark.read.parquet(out).count()
+    _deliver(spark, small_tables, f"{raw}/again", PERIODS[:1])
+    with pytest.raises(Exception, match="several arriving files"):
+        ingest()
+    assert first > 0 and spark.read.parquet(out).count() == first
