@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICES = 1024
+#: Splitters hold so many characters of a text; within a range, whole texts are compared.
+OPENING = 64
 
 
 def normalised(text: str | Column) -> Column:
@@ -37,8 +39,9 @@ def equal_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column: s
     # Minimum of a struct makes Spark aggregate sorted neighbours; the range
     # partitioning already has them together, so no further shuffle follows.
     slices = (
-        keyed.repartitionByRange("content", "slice")
-        .groupBy("content", "slice")
+        keyed.withColumn("opening", F.left("content", F.lit(OPENING)))
+        .repartitionByRange("opening", "slice")
+        .groupBy("opening", "slice", "content")
         .agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("rows"))
         .select(F.sha2("content", 256).alias("text_sha256"), "first", "rows")
     )
