@@ -20,7 +20,6 @@ from farebox.llm import (
     mixing,
     near_copies,
     personal_data,
-    quotations,
     repeated_text,
     text_quality,
 )
@@ -106,8 +105,3 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each web page."""
     pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
     return html_text.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
-
-
-def linked_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Chat messages without quotes, with the turn each one answers."""
-    return quotations.link_quotations(_table(spark, tables_dir, "conversations"))
