@@ -44,7 +44,11 @@ def quotation_links(messages: DataFrame) -> DataFrame:
     """
     lines = messages.select(*MESSAGE, F.explode(lines_of("text")).alias("line")).where(F.col("line").rlike(r"[^>\s]"))
     passage = F.lower(F.trim(F.regexp_replace(F.regexp_replace("line", MARKS, ""), r"\s+", " ")))
-    lines = lines.select(*MESSAGE, quote_level(F.col("line")).alias("level"), F.xxhash64(passage).alias("passage"))
+    ensure_checkpoint_dir(messages.sparkSession)
+    # Both sides of the join read the lines; the checkpoint holds four numbers for each, no text.
+    lines = lines.select(
+        *MESSAGE, quote_level(F.col("line")).alias("level"), F.xxhash64(passage).alias("passage")
+    ).checkpoint()
     written = lines.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("origin"))
     quoted = lines.where("level > 0").groupBy(*MESSAGE, "passage").agg(F.min("level").alias("level"))
     found = quoted.join(written, ["conv_id", "passage"]).where("origin < turn")
