@@ -162,8 +162,9 @@ def judge_quality(
     added names are replaced; repeated rows stay and are judged alike.
     """
     good = labels.groupBy(F.col("doc_id").alias("_id")).agg(F.min("quality").alias("_good")).where("_good = 1")
-    known = docs.select(F.col(id_column).alias("_id"), F.col(stratum), F.col(text_column)).join(good, "_id", "left_semi")
-    cutoffs = calibrated_cutoffs(with_text_stats(known, text_column), stratum)
+    # Measuring every text a second time costs less than shuffling the texts to their labels.
+    measured = with_text_stats(docs.select(F.col(id_column).alias("_id"), F.col(stratum), F.col(text_column)), text_column)
+    cutoffs = calibrated_cutoffs(measured.drop(text_column).join(good, "_id", "left_semi"), stratum)
     cutoffs = cutoffs.select(F.col("stratum").alias("_stratum"), F.col("cutoff").alias("_cutoff"))
     judged = with_text_stats(docs.drop("base_failed", "failed_measures", "kept"), text_column).join(
         cutoffs, F.col(stratum).cast("string").eqNullSafe(F.col("_stratum")), "left"
