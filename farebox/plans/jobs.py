@@ -23,7 +23,7 @@ from farebox.operators.quality import CleaningRules, DEFAULT_RULES, clean, quara
 from farebox.operators.zones import join_zones
 from farebox.schemas import CANONICAL_COLUMNS, CANONICAL_SCHEMA, CLEANED_SCHEMA, PERIOD
 from farebox.sources.files import list_source_files
-from farebox.sources.paths import check_output_path
+from farebox.sources.paths import check_output_path, scanned_file_name
 from farebox.sources.readers import (
     scan_canonical_tree,
     scan_cleaned_trips,
@@ -73,7 +73,7 @@ def read_reconciled(spark: SparkSession, files: DataFrame) -> DataFrame:
     parts = []
     for schema_id in sorted(groups):
         raw = spark.read.parquet(*sorted(groups[schema_id]))
-        tagged = raw.withColumn(PERIOD, file_period_key(F.col("_metadata.file_name")))
+        tagged = raw.withColumn(PERIOD, file_period_key(scanned_file_name()))
         parts.append(to_canonical(tagged, (PERIOD,)))
     if not parts:
         empty = spark.createDataFrame([], CLEANED_SCHEMA).select(*CANONICAL_COLUMNS)
@@ -233,7 +233,7 @@ def reconcile_row_counts(spark: SparkSession, input_root: str, output_root: str)
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
         .parquet(input_root)
-        .select(F.col("_metadata.file_name").alias("f"))
+        .select(scanned_file_name().alias("f"))
     )
     inputs = raw.groupBy(file_period_key("f").alias(PERIOD)).agg(F.count(F.lit(1)).alias("input_rows"))
     outputs = scan_partitioned(spark, output_root, CANONICAL_SCHEMA).groupBy(PERIOD).agg(

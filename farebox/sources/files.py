@@ -119,7 +119,7 @@ def file_schemas(files: DataFrame) -> DataFrame:
     columns = spark.createDataFrame(
         described, "schema_id string, position int, column_name string, column_type string"
     )
-    out = footers.join(F.broadcast(columns), "schema_id").select(
+    out = footers.join(columns, "schema_id").select(
         *FILE_COLUMNS, "position", "column_name", "column_type"
     )
     return out

@@ -53,3 +53,9 @@ def relative_to(path: Column, root: str) -> Column:
     """``path`` (a plain path column) relative to ``root``, with ``/`` separators."""
     prefix = path_part(root).rstrip("/") + "/"
     return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
+
+
+def scanned_file_name() -> Column:
+    """The base name of the file a row was read from, without the percent-encoding that scans give it."""
+    # Decoding would turn a plus sign into a space; scans leave it as it is.
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))

@@ -1,7 +1,9 @@
 """Parquet sinks: a whole-folder overwrite and a per-period overwrite.
 
-Both go through Spark's committers, so a job that stops part way leaves the
-previous contents in place and a rerun replaces them.
+Readers see no half-written files, and a rerun replaces what an earlier run left.
+A whole-folder overwrite removes the previous contents before it writes, so a
+run that fails leaves no table; a per-period overwrite keeps the old periods
+until the new ones are complete.
 """
 
 from __future__ import annotations
@@ -27,9 +29,10 @@ def sink_periods(df: DataFrame, output_path: str, inputs=(), partition: str = PE
     """Write ``df`` into ``<output_path>/<partition>=<key>`` folders.
 
     Only the folders of keys present in ``df`` are replaced (dynamic
-    partition overwrite); other periods stay untouched. There is no shuffle before the write: the inputs are monthly files, so each
-    scan task already writes into one or two period folders, and a hot period
-    is written by as many tasks as it has input splits.
+    partition overwrite); other periods stay untouched. There is no shuffle
+    before the write: the inputs are monthly files, so each scan task already
+    writes into one or two period folders, and a hot period is written by as
+    many tasks as it has input splits.
     """
     check_output_path(output_path, inputs)
     (

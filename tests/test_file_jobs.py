@@ -8,12 +8,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from farebox.plans import jobs
 from farebox.schemas import CANONICAL_SCHEMA
 from farebox.sources.files import file_schemas, list_source_files
+from farebox.sources.paths import scanned_file_name
 from farebox.sources.readers import scan_canonical_tree, scan_partitioned, scan_zone_csv
 from farebox.sources.sinks import sink_parquet
 
@@ -157,3 +160,10 @@ def test_refresh_empties_a_period_that_lost_all_rows(spark, work_dir):
     refresh_cleaned_periods(spark, canonical, cleaned, ["2021-02"])
     after = dict(map(tuple, spark.read.parquet(cleaned).groupBy("period").count().collect()))
     assert before.keys() == {"2021-01", "2021-02"} and after == {"2021-01": before["2021-01"]}
+
+
+def test_file_names_are_decoded(spark, work_dir):
+    for name in ("trips_2021 01.parquet", "trips_a+b%20.parquet"):
+        pq.write_table(pa.table({"n": [1]}), f"{work_dir}/{name}")
+    found = spark.read.parquet(work_dir).select(scanned_file_name().alias("name")).collect()
+    assert sorted(r.name for r in found) == ["trips_2021 01.parquet", "trips_a+b%20.parquet"]
