@@ -72,27 +72,37 @@ def rolling_7day_trips(cleaned: DataFrame, days: int = 7) -> DataFrame:
 
     Each day's count is sent to the ``days`` dates it contributes to and
     summed there, which is a distributed aggregation rather than a window
-    over the whole calendar in one task.
+    over the whole calendar in one task, and reads the trips once.
     """
-    daily = daily_trip_counts(cleaned)
-    spread = daily.select(
-        F.explode(F.sequence(F.col("pickup_date"), F.date_add("pickup_date", days - 1))).alias("pickup_date"),
-        "trips",
+    later = F.sequence(F.col("pickup_date"), F.date_add("pickup_date", days - 1))
+    spread = daily_trip_counts(cleaned).select(F.posexplode(later).alias("days_later", "pickup_date"), "trips")
+    summed = spread.groupBy("pickup_date").agg(
+        F.sum(F.when(F.col("days_later") == 0, F.col("trips"))).alias("trips"), F.sum("trips").alias("window_trips")
     )
-    window_sum = spread.groupBy("pickup_date").agg(F.sum("trips").alias("window_trips"))
-    return daily.join(window_sum, "pickup_date", "inner").select(
+    return summed.where(F.col("trips").isNotNull()).select(
         "pickup_date", "trips", (F.col("window_trips") / F.lit(float(days))).alias("trailing_7day_avg")
     )
 
 
 def month_over_month_growth(cleaned: DataFrame) -> DataFrame:
     """Monthly counts with the previous calendar month's count and the
-    percent change (null when the previous month has no trips)."""
-    monthly = trips_by_year_month(cleaned).withColumn(
-        "_m", F.col("year") * 12 + F.col("month") - 1
-    )
-    previous = monthly.select((F.col("_m") + 1).alias("_m"), F.col("trips").alias("prev_trips"))
-    joined = monthly.join(previous, "_m", "left")
+    percent change (null when the previous month has no trips).
+
+    Each month's count is sent to its own month and to the next one, so the
+    trips are read once.
+    """
+    month_number = F.col("year") * 12 + F.col("month") - 1
+    spread = trips_by_year_month(cleaned).select(
+        "year", "month", "trips", month_number.alias("_m"), F.explode(F.array(F.lit(0), F.lit(1))).alias("_later")
+    ).where((F.col("_later") == 0) | F.col("_m").isNotNull())
+
+    def sent(name, later):
+        return F.max(F.when(F.col("_later") == later, F.col(name)))
+
+    joined = spread.groupBy((F.col("_m") + F.col("_later")).alias("_m")).agg(
+        sent("year", 0).alias("year"), sent("month", 0).alias("month"),
+        sent("trips", 0).alias("trips"), sent("trips", 1).alias("prev_trips"),
+    ).where(F.col("trips").isNotNull())
     pct = F.try_divide((F.col("trips") - F.col("prev_trips")) * F.lit(100.0), F.col("prev_trips"))
     return joined.select("year", "month", "trips", "prev_trips", pct.alias("pct_change"))
 
@@ -255,16 +265,16 @@ def hourly_average_per_day(cleaned: DataFrame) -> DataFrame:
     """Trips per pickup hour and day type divided by the number of distinct
     pickup dates of that day type: the mean trips of that hour on a day.
 
-    Both counts come from grouped rows: trips per (day type, hour) and
-    distinct dates per day type (dates are a small domain), joined on the
-    day type.
+    Both counts come from one read, grouped by day type, date and hour; each
+    date is counted at its first hour only.
     """
     typed = with_day_type(cleaned).select("day_type", "hour", F.to_date("tpep_pickup_datetime").alias("d"))
-    trips = typed.groupBy("day_type", "hour").agg(_count_all().alias("total_trips"))
-    days = typed.groupBy("day_type", "d").agg(F.lit(1).alias("_one")).groupBy("day_type").agg(
-        _count_all().alias("days")
+    hours_of_date = Window.partitionBy("day_type", "d").orderBy("hour")
+    grouped = _count(typed, "day_type", "d", "hour").withColumn("_nth", F.row_number().over(hours_of_date))
+    trips = grouped.groupBy("day_type", "hour").agg(
+        F.sum("trips").alias("total_trips"), F.count_if(F.col("_nth") == 1).alias("_first")
     )
-    return trips.join(days, "day_type").select(
+    return trips.withColumn("days", F.sum("_first").over(Window.partitionBy("day_type"))).select(
         "hour", "day_type", "total_trips", "days", (F.col("total_trips") / F.col("days")).alias("avg_trips_per_day")
     )
 

@@ -14,14 +14,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.operators.joins import broadcast_if_bounded
 from farebox.sources.scratch import ensure_checkpoint_dir
 
 
@@ -52,8 +50,8 @@ DURATION_MODEL = ModelSpec(
 
 
 def _prepare(df: DataFrame, spec: ModelSpec) -> DataFrame:
-    """Features as doubles; a null category becomes its own index 0 and
-    negative codes are shifted past it. Rows without a usable label are
+    """Features as doubles; a null category and negative codes share
+    index 0. Rows without a usable label are
     left out."""
     cols = [F.col(spec.label).cast("double").alias("label")]
     cols += [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"n_{c}") for c in spec.numeric]
@@ -76,7 +74,8 @@ def mean_encodings(train: DataFrame, spec: ModelSpec, mean: float) -> dict[str,
         key = f"k_{c}"
         stats = train.groupBy(key).agg(F.sum("label").alias("_s"), F.count(F.lit(1)).alias("_n"))
         table = stats.select(key, ((F.col("_s") + F.lit(m * mean)) / (F.col("_n") + F.lit(m))).alias(f"m_{c}"))
-        tables[c] = broadcast_if_bounded(table.checkpoint())
+        # Ids are 16-bit integers, so a table has at most 65,536 rows and a null one.
+        tables[c] = F.broadcast(table.checkpoint())
     return tables
 
 
@@ -98,16 +97,14 @@ def train_and_score(cleaned: DataFrame, spec: ModelSpec) -> DataFrame:
     """
     data = _prepare(cleaned, spec)
     lo, hi = spec.train_years
-    # The fit reads the training rows several times (summary, encodings,
-    # encoder, solver); keep the compact feature rows instead of re-reading
-    # and re-cleaning the trips each time. Lost blocks are recomputed.
-    train = data.where(F.col("year").between(lo, hi)).persist(StorageLevel.MEMORY_AND_DISK)
+    # The fit reads the few columns it needs again for each pass: uncompressed,
+    # the training rows take several times the space of the stored trips.
+    train = data.where(F.col("year").between(lo, hi))
     test = data.where(F.col("year") == spec.test_year)
 
     summary = train.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("mean")).first()
     train_rows, mean = int(summary["n"]), summary["mean"]
     if train_rows == 0:
-        train.unpersist()
         return test.agg(
             F.lit(0).cast("bigint").alias("train_rows"),
             F.count(F.lit(1)).cast("bigint").alias("test_rows"),
@@ -125,7 +122,6 @@ def train_and_score(cleaned: DataFrame, spec: ModelSpec) -> DataFrame:
     ]
     tables = mean_encodings(train, spec, mean)
     model = Pipeline(stages=stages).fit(_mean_encode(train, tables, mean))
-    train.unpersist()
     scored = model.transform(_mean_encode(test, tables, mean))
     err = F.col("prediction") - F.col("label")
     return scored.agg(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.calendar import day_type_label, month_name, rounded_ratio
 from farebox.functions.codes import payment_label
+from farebox.operators.zones import join_zones
 
 
 def _all_rows():
@@ -27,6 +28,59 @@ def distinct_with_null(column: Column | str) -> Column:
     return F.count_distinct(F.struct(c))
 
 
+def trip_counts(cleaned: DataFrame, zones: DataFrame, keys=()) -> DataFrame:
+    """Trips per combination of everything the four demand reports group by.
+
+    ``zoned`` tells trips whose two zones are both known; only these carry a
+    pickup borough. Further ``keys`` of the trips are kept. The rows are
+    bounded by hours x months x boroughs, so all reports can be derived from
+    one read of the trips.
+    """
+    looked_up = join_zones(cleaned, zones, "left", attributes=(("LocationID", "zone_id"), ("Borough", "borough")))
+    zoned = F.col("pickup_zone_id").isNotNull() & F.col("dropoff_zone_id").isNotNull()
+    return looked_up.groupBy(
+        *keys, "hour", "is_weekend", "year", "month",
+        zoned.alias("zoned"), F.when(zoned, F.col("pickup_borough")).alias("pickup_borough"),
+    ).agg(F.count(F.lit(1)).alias("trips"))
+
+
+def reports_from_counts(counts: DataFrame) -> dict[str, tuple[DataFrame, list[str]]]:
+    """The four demand reports from :func:`trip_counts` rows, each with its sort keys."""
+    def trips_where(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("trips"))), F.lit(0))
+
+    hours = counts.groupBy("hour").agg(
+        trips_where(F.col("is_weekend")).alias("weekend_trips"), trips_where(~F.col("is_weekend")).alias("weekday_trips")
+    )
+    total = F.sum("trips").alias("total_trips")
+    return {
+        "average_by_hour_weekends": (hour_report(hours, True), ["hour"]),
+        "average_by_hour_weekdays": (hour_report(hours, False), ["hour"]),
+        "average_trips_by_borough": (
+            borough_month_report(counts.where("zoned").groupBy("pickup_borough", "month").agg(total)),
+            ["pickup_borough", "month"],
+        ),
+        "average_trips_by_year": (year_report(counts.groupBy("year").agg(total)), ["year"]),
+    }
+
+
+def stacked_reports(parts: dict[str, DataFrame]) -> DataFrame:
+    """The four reports in one table, with a ``report`` column; columns a report lacks are null."""
+    out = None
+    for name, part in parts.items():
+        df = part.withColumn("report", F.lit(name))
+        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
+    return out.select(
+        "report",
+        F.col("hour").cast("tinyint"),
+        F.col("year").cast("int"),
+        F.col("pickup_borough").cast("string"),
+        F.col("month").cast("tinyint"),
+        F.col("total_trips").cast("bigint"),
+        F.col("avg_trips").cast("double"),
+    )
+
+
 def hour_counts(cleaned: DataFrame) -> DataFrame:
     """Weekend and weekday trips per pickup hour (a null flag counts in neither)."""
     return cleaned.groupBy("hour").agg(

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.operators.joins import broadcast_if_bounded
-
 ROLES = (("pickup", "pickup_location_id"), ("dropoff", "dropoff_location_id"))
 ZONE_ATTRIBUTES = (("Borough", "borough"), ("Zone", "zone"), ("service_zone", "service_zone"))
 
@@ -29,11 +27,12 @@ def join_zones(
     """Attach ``<role>_borough``, ``<role>_zone`` and ``<role>_service_zone``.
 
     Two independent lookups, one per role, each a join on the role's id. With
-    the default inner join a trip lacking either zone is dropped. The zone
-    table is broadcast when its size is bounded, so the trip side never
-    shuffles and a hot pickup zone cannot skew the join.
+    the default inner join a trip lacking either zone is dropped. Spark
+    broadcasts the zone table while its bytes are below the session's
+    threshold, so the trip side doesn't shuffle and a hot pickup zone cannot
+    skew the join.
     """
-    dim = broadcast_if_bounded(zone_dimension(zones), bound_by=zones)
+    dim = zone_dimension(zones)
     out = trips
     added = []
     for role, key in roles:
@@ -50,12 +49,10 @@ def unmatched_zone_ids(trips: DataFrame, zones: DataFrame, roles=ROLES) -> DataF
     """Trips per (role, location_id) whose id is null or has no zone.
 
     One scan: each trip yields one row per role, an anti join against the
-    broadcast zone ids keeps the unmatched ones, and partial aggregation
+    zone ids keeps the unmatched ones, and partial aggregation
     counts them before the shuffle.
     """
-    ids = broadcast_if_bounded(
-        zone_dimension(zones).select(F.col("LocationID").alias("location_id")), bound_by=zones
-    )
+    ids = zone_dimension(zones).select(F.col("LocationID").alias("location_id"))
     pairs = ", ".join(f"'{role}', {key}" for role, key in roles)
     per_role = trips.selectExpr(f"stack({len(roles)}, {pairs}) as (role, location_id)")
     missing = per_role.join(ids, on="location_id", how="left_anti")

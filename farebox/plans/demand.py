@@ -334,8 +334,8 @@ def approx_distinct_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate duration quantiles per pickup borough."""
-    return approx_ops.approx_duration_quantiles(zoned_trips(spark, tables_dir))
+    """Duration quantiles per pickup borough."""
+    return approx_ops.duration_quantiles(zoned_trips(spark, tables_dir))
 
 
 def approx_top_pickup_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -409,8 +409,10 @@ WHERE trip_duration_in_minutes <= 0 OR trip_distance / (trip_duration_in_minutes
 
 
 def borough_pair_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate duration quantiles per pickup and drop-off borough pair."""
-    return approx_ops.approx_duration_quantiles_by_pair(zoned_trips(spark, tables_dir))
+    """Duration quantiles per pickup and drop-off borough pair."""
+    return approx_ops.duration_quantiles(
+        zoned_trips(spark, tables_dir), ("pickup_borough", "dropoff_borough")
+    )
 
 
 def hourly_average_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:

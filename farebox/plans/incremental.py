@@ -1,11 +1,10 @@
 """Incremental maintenance of the four demand reports.
 
-Each period of the cleaned table contributes small partial counts: trips per
-hour split by day type, zoned trips per pickup borough and month, and trips
-per year. They are kept in a table partitioned by period. When some periods
-are re-delivered, only their partial counts are recomputed (reading only
-those periods, pruned by partition) and the reports are derived again from
-the counts table, whose size is bounded by periods x key domain. The result
+Each period of the cleaned table contributes a small table of trip counts per
+combination of the reports' keys, kept in a table partitioned by period. When
+some periods are re-delivered, only their counts are computed again (reading
+only those periods, pruned by partition) and the reports are derived from the
+counts table, whose size is bounded by periods x key domain. The result
 equals recomputing the reports over all cleaned trips: counts add up exactly
 and every divisor is taken from the union of keys over all periods.
 """
@@ -19,44 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.operators import reports
-from farebox.operators.zones import join_zones
-from farebox.plans.jobs import REPORT_NAMES
 from farebox.schemas import CLEANED_SCHEMA, PERIOD
+from farebox.sources.files import period_folders
 from farebox.sources.paths import check_output_path
 from farebox.sources.readers import scan_partitioned, scan_zone_csv
 from farebox.sources.sinks import sink_periods
 
-COUNTS_SCHEMA = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("hour", T.ByteType()),
-        T.StructField("year", T.IntegerType()),
-        T.StructField("pickup_borough", T.StringType()),
-        T.StructField("month", T.ByteType()),
-        T.StructField("weekend_trips", T.LongType()),
-        T.StructField("weekday_trips", T.LongType()),
-        T.StructField("trips", T.LongType()),
-    ]
+COUNTS_SCHEMA = (
+    "hour tinyint, is_weekend boolean, year int, month tinyint, zoned boolean, pickup_borough string, trips bigint"
 )
 
 
-def partial_counts(cleaned: DataFrame, zones: DataFrame) -> DataFrame:
-    """Per-period partial counts of cleaned trips that carry a ``period`` column."""
-    hours = cleaned.groupBy(PERIOD, "hour").agg(
-        F.count_if(F.col("is_weekend") == F.lit(True)).alias("weekend_trips"),
-        F.count_if(F.col("is_weekend") == F.lit(False)).alias("weekday_trips"),
-    ).withColumn("kind", F.lit("hours"))
-    boroughs = (
-        join_zones(cleaned, zones)
-        .groupBy(PERIOD, "pickup_borough", "month")
-        .agg(F.count(F.lit(1)).alias("trips"))
-        .withColumn("kind", F.lit("boroughs"))
-    )
-    years = cleaned.groupBy(PERIOD, "year").agg(F.count(F.lit(1)).alias("trips")).withColumn("kind", F.lit("years"))
-    stacked = hours.unionByName(boroughs, allowMissingColumns=True).unionByName(years, allowMissingColumns=True)
-    return stacked.select(*[F.col(f.name).cast(f.dataType) for f in COUNTS_SCHEMA.fields], PERIOD)
-
-
 def write_partial_counts(
     spark: SparkSession,
     cleaned_root: str,
@@ -69,37 +41,15 @@ def write_partial_counts(
     check_output_path(counts_root, [cleaned_root, zone_csv])
     cleaned = scan_partitioned(spark, cleaned_root, CLEANED_SCHEMA)
     if periods is not None:
-        cleaned = cleaned.where(F.col(PERIOD).isin(list(periods)))
-    counts = partial_counts(cleaned, scan_zone_csv(spark, zone_csv))
-    return sink_periods(counts, counts_root, [cleaned_root, zone_csv])
+        periods = list(periods)
+        cleaned = cleaned.where(F.col(PERIOD).isin(periods))
+    counts = reports.trip_counts(cleaned, scan_zone_csv(spark, zone_csv), [PERIOD])
+    typed = counts.select(*[F.col(f.name).cast(f.dataType) for f in T.StructType.fromDDL(COUNTS_SCHEMA)], PERIOD)
+    return sink_periods(typed, counts_root, [cleaned_root, zone_csv],
+                        processed=period_folders(spark, cleaned_root, periods))
 
 
 def reports_from_counts(spark: SparkSession, counts_root: str) -> DataFrame:
     """The four reports, stacked as the report job writes them, from the counts table."""
-    counts = scan_partitioned(spark, counts_root, COUNTS_SCHEMA)
-    hours = counts.where(F.col("kind") == "hours").groupBy("hour").agg(
-        F.sum("weekend_trips").alias("weekend_trips"), F.sum("weekday_trips").alias("weekday_trips")
-    )
-    boroughs = counts.where(F.col("kind") == "boroughs").groupBy("pickup_borough", "month").agg(
-        F.sum("trips").alias("total_trips")
-    )
-    years = counts.where(F.col("kind") == "years").groupBy("year").agg(F.sum("trips").alias("total_trips"))
-    parts = {
-        "average_by_hour_weekends": reports.hour_report(hours, True),
-        "average_by_hour_weekdays": reports.hour_report(hours, False),
-        "average_trips_by_borough": reports.borough_month_report(boroughs),
-        "average_trips_by_year": reports.year_report(years),
-    }
-    out = None
-    for name in REPORT_NAMES:
-        df = parts[name].withColumn("report", F.lit(name))
-        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
-    return out.select(
-        "report",
-        F.col("hour").cast("tinyint"),
-        F.col("year").cast("int"),
-        F.col("pickup_borough").cast("string"),
-        F.col("month").cast("tinyint"),
-        F.col("total_trips").cast("bigint"),
-        F.col("avg_trips").cast("double"),
-    )
+    counts = scan_partitioned(spark, counts_root, T.StructType.fromDDL(COUNTS_SCHEMA))
+    return reports.stacked_reports({name: df for name, (df, _) in reports.reports_from_counts(counts).items()})

@@ -20,9 +20,8 @@ from farebox.functions.paths import file_period_key
 from farebox.operators import reports
 from farebox.operators.conform import to_canonical
 from farebox.operators.quality import CleaningRules, DEFAULT_RULES, clean, quarantine_split
-from farebox.operators.zones import join_zones
 from farebox.schemas import CANONICAL_COLUMNS, CANONICAL_SCHEMA, CLEANED_SCHEMA, PERIOD
-from farebox.sources.files import list_source_files
+from farebox.sources.files import list_source_files, parquet_files, period_folders
 from farebox.sources.paths import check_output_path, scanned_file_name
 from farebox.sources.readers import (
     scan_canonical_tree,
@@ -30,6 +29,7 @@ from farebox.sources.readers import (
     scan_partitioned,
     scan_zone_csv,
 )
+from farebox.sources.scratch import ensure_checkpoint_dir
 from farebox.sources.sinks import sink_parquet, sink_periods
 
 
@@ -93,11 +93,15 @@ def reconcile_schemas(
     only those files are read. Returns the periods written.
     """
     check_output_path(output_root, [input_root])
+    periods = None if periods is None else list(periods)
     files = plan_source_files(spark, input_root, periods)
     written = sorted(r["period"] for r in files.select("period").distinct().collect())
     trips = read_reconciled(spark, files)
     files.unpersist()
-    sink_periods(trips, output_root, [input_root])
+    # Files without rows are not among the source files, yet they empty their period.
+    delivered = {r["period"] for r in parquet_files(spark, input_root).select("period").distinct().collect()}
+    processed = delivered if periods is None else delivered & set(periods)
+    sink_periods(trips, output_root, [input_root], processed=processed)
     return written
 
 
@@ -132,29 +136,18 @@ REPORT_NAMES = (
     "average_trips_by_borough",
     "average_trips_by_year",
 )
-REPORT_COLUMNS = ["report", "hour", "year", "pickup_borough", "month", "total_trips", "avg_trips"]
-
-
-def build_reports(cleaned: DataFrame, zones: DataFrame) -> dict[str, tuple[DataFrame, list[str]]]:
-    """The four demand reports as lazy DataFrames with their sort keys."""
-    return {
-        "average_by_hour_weekends": (reports.trips_by_hour(cleaned, True), ["hour"]),
-        "average_by_hour_weekdays": (reports.trips_by_hour(cleaned, False), ["hour"]),
-        "average_trips_by_borough": (
-            reports.trips_by_borough_month(join_zones(cleaned, zones)),
-            ["pickup_borough", "month"],
-        ),
-        "average_trips_by_year": (reports.trips_by_year(cleaned), ["year"]),
-    }
 
 
 def run_reports_job(spark: SparkSession, cleaned_path: str, zone_csv: str, output_path: str) -> dict[str, str]:
-    """Write each report, sorted by its keys, to ``output_path/<report>``."""
+    """Write each report, sorted by its keys, to ``output_path/<report>``.
+
+    The trips are read once, into a small table of counts that all reports share.
+    """
     check_output_path(output_path, [cleaned_path, zone_csv])
-    cleaned = scan_cleaned_trips(spark, cleaned_path)
-    zones = scan_zone_csv(spark, zone_csv)
+    ensure_checkpoint_dir(spark)
+    counts = reports.trip_counts(scan_cleaned_trips(spark, cleaned_path), scan_zone_csv(spark, zone_csv)).checkpoint()
     written = {}
-    for name, (df, keys) in build_reports(cleaned, zones).items():
+    for name, (df, keys) in reports.reports_from_counts(counts).items():
         target = f"{output_path.rstrip('/')}/{name}"
         sink_parquet(reports.sort_report(df, keys), target, [cleaned_path, zone_csv])
         written[name] = target
@@ -162,20 +155,9 @@ def run_reports_job(spark: SparkSession, cleaned_path: str, zone_csv: str, outpu
 
 
 def read_reports(spark: SparkSession, output_path: str) -> DataFrame:
-    """The four written reports stacked, with a ``report`` column; columns a
-    report lacks are null."""
-    out = None
-    for name in REPORT_NAMES:
-        df = spark.read.parquet(f"{output_path.rstrip('/')}/{name}").withColumn("report", F.lit(name))
-        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
-    return out.select(
-        "report",
-        F.col("hour").cast("tinyint"),
-        F.col("year").cast("int"),
-        F.col("pickup_borough").cast("string"),
-        F.col("month").cast("tinyint"),
-        F.col("total_trips").cast("bigint"),
-        F.col("avg_trips").cast("double"),
+    """The four written reports in one table."""
+    return reports.stacked_reports(
+        {name: spark.read.parquet(f"{output_path.rstrip('/')}/{name}") for name in REPORT_NAMES}
     )
 
 
@@ -209,13 +191,10 @@ def refresh_cleaned_periods(
     check_output_path(cleaned_root, [canonical_root])
     canonical = scan_partitioned(spark, canonical_root, CANONICAL_SCHEMA)
     if periods is not None:
-        canonical = canonical.where(F.col(PERIOD).isin(list(periods)))
+        periods = list(periods)
+        canonical = canonical.where(F.col(PERIOD).isin(periods))
     cleaned = clean(canonical, rules, keep=(PERIOD,))
-    sink_periods(cleaned, cleaned_root, [canonical_root])
-    # Dynamic overwrite leaves a period alone that has no rows now, so its old rows are overwritten by none.
-    for row in canonical.select(PERIOD).distinct().join(cleaned.select(PERIOD).distinct(), PERIOD, "left_anti").collect():
-        cleaned.drop(PERIOD).limit(0).write.mode("overwrite").parquet(f"{cleaned_root.rstrip('/')}/{PERIOD}={row[0]}")
-    return cleaned_root
+    return sink_periods(cleaned, cleaned_root, [canonical_root], processed=period_folders(spark, canonical_root, periods))
 
 
 class RowCountMismatch(AssertionError):

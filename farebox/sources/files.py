@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.paths import file_period_key
+from farebox.schemas import PERIOD
 from farebox.sources.paths import plain_path, relative_to
 
 FILE_COLUMNS = ["file_uri", "local_path", "file_path", "period"]
@@ -48,6 +49,18 @@ def parquet_files(spark: SparkSession, root: str, glob: str = "*.parquet", tasks
     return describe_listing(listing, root)
 
 
+def period_folders(spark: SparkSession, root: str, periods=None) -> list[str]:
+    """Keys of the ``period=<key>`` folders of ``root`` (those among ``periods``, unless None).
+
+    Folders whose files hold no row count too.
+    """
+    name = F.regexp_extract("file_path", f"^{PERIOD}=([^/]*)/", 1)
+    # Decoding would turn a plus sign into a space; folder names keep it as it is.
+    key = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    found = {r[0] for r in parquet_files(spark, root).select(key).distinct().collect()} - {""}
+    return sorted(found if periods is None else found & set(periods))
+
+
 FOOTER_SCHEMA = (
     "file_uri string, local_path string, file_path string, period string, num_rows bigint, parquet_schema string"
 )

@@ -1,69 +1,110 @@
 """Parquet sinks: a whole-folder overwrite and a per-period overwrite.
 
-Readers see no half-written files, and a rerun replaces what an earlier run left.
-A whole-folder overwrite removes the previous contents before it writes, so a
-run that fails leaves no table; a per-period overwrite keeps the old periods
-until the new ones are complete.
+A new table is complete before the old one is touched, so a run that fails
+leaves the old table, and a rerun replaces what an earlier run left.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+import uuid
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from farebox.schemas import PERIOD
 from farebox.sources.paths import check_output_path
 
 
+def _file_system(spark, path: str):
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+
+
+def _hidden_sibling(path: str) -> str:
+    """A new folder name beside ``path`` that Spark's readers skip."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    hidden = f"_new-{name}-{uuid.uuid4().hex[:12]}"
+    return f"{parent}/{hidden}" if parent or path.startswith("/") else hidden
+
+
+def _folder_name(key: str) -> str:
+    """A partition value as it stands in a folder name: special characters percent-encoded."""
+    return re.sub(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", key)
+
+
 def sink_parquet(df: DataFrame, output_path: str, inputs=()) -> str:
     """Overwrite ``output_path`` with ``df`` as Parquet.
 
     An empty path, or one overlapping any of ``inputs``, is refused before
-    anything is written.
+    anything is written. Where a table exists, the rows are first computed
+    into a folder beside it and then copied over it: a computation that fails
+    leaves the old table whole, and a copy that fails leaves the new rows in
+    that folder, which the error names.
     """
     check_output_path(output_path, inputs)
-    df.write.mode("overwrite").parquet(output_path)
+    spark = df.sparkSession
+    fs, target = _file_system(spark, output_path)
+    if not fs.exists(target):
+        df.write.mode("overwrite").parquet(output_path)
+        return output_path
+    staged = _hidden_sibling(output_path)
+    df.write.parquet(staged)
+    try:
+        spark.read.schema(df.schema).parquet(staged).write.mode("overwrite").parquet(output_path)
+    except Exception as error:
+        raise RuntimeError(f"could not replace {output_path}; its new rows are complete in {staged}") from error
+    fs.delete(_file_system(spark, staged)[1], True)
     return output_path
 
 
-def sink_periods(df: DataFrame, output_path: str, inputs=(), partition: str = PERIOD) -> str:
+def sink_periods(df: DataFrame, output_path: str, inputs=(), partition: str = PERIOD, processed=()) -> str:
     """Write ``df`` into ``<output_path>/<partition>=<key>`` folders.
 
-    Only the folders of keys present in ``df`` are replaced (dynamic
-    partition overwrite); other periods stay untouched. There is no shuffle
-    before the write: the inputs are monthly files, so each scan task already
-    writes into one or two period folders, and a hot period is written by as
-    many tasks as it has input splits.
+    Only the folders of keys present in ``df`` or named in ``processed`` are
+    replaced; other periods stay untouched. A processed period without rows
+    ends up empty. There is no shuffle before the write: the inputs are
+    monthly files, so each scan task already writes into one or two period
+    folders, and a hot period is written by as many tasks as it has input
+    splits.
     """
     check_output_path(output_path, inputs)
+    seen = Observation()
     (
-        df.write.mode("overwrite")
+        df.observe(seen, F.collect_set(partition).alias("keys"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(output_path)
     )
+    if processed:
+        # Dynamic overwrite leaves the folder of a period that has no rows now as it was.
+        for key in sorted(set(processed) - set(seen.get["keys"])):
+            folder = f"{output_path.rstrip('/')}/{partition}={_folder_name(key)}"
+            df.drop(partition).limit(0).write.mode("overwrite").parquet(folder)
     return output_path
 
 
 def make_folder(spark, path: str) -> None:
     """Create a folder, and those above it, unless it exists."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
-
-
-def is_committed(spark, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+    fs, folder = _file_system(spark, path)
+    fs.mkdirs(folder)
 
 
 def sink_parquet_once(df: DataFrame, output_path: str) -> bool:
-    """Write ``df`` to ``output_path`` unless a committed write is already there.
+    """Write ``df`` to ``output_path`` unless an earlier write is already there.
 
-    Makes a replayed micro-batch a no-op, so downstream readers never see its
-    rows twice. Returns True when it wrote.
+    The folder appears under its name only when it is complete, so a stream
+    that watches its parent never sees part of a batch, and a replayed
+    micro-batch writes nothing. Returns True when it wrote.
     """
-    if is_committed(df.sparkSession, output_path):
+    spark = df.sparkSession
+    fs, target = _file_system(spark, output_path)
+    if fs.exists(target):
         return False
-    df.write.mode("overwrite").parquet(output_path)
+    staged = _hidden_sibling(output_path)
+    df.write.parquet(staged)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(_file_system(spark, staged)[1], target):
+        raise RuntimeError(f"could not move {staged} to {output_path}")
     return True

@@ -167,3 +167,27 @@ def test_file_names_are_decoded(spark, work_dir):
         pq.write_table(pa.table({"n": [1]}), f"{work_dir}/{name}")
     found = spark.read.parquet(work_dir).select(scanned_file_name().alias("name")).collect()
     assert sorted(r.name for r in found) == ["trips_2021 01.parquet", "trips_a+b%20.parquet"]
+
+
+def test_failed_overwrite_leaves_the_old_table(spark, work_dir):
+    target = f"{work_dir}/table"
+    sink_parquet(spark.range(5), target)
+    # A made-up failure in the middle of the rows.
+    failing = spark.range(100).select(F.when(F.col("id") == 77, F.raise_error(F.lit("no"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception):
+        sink_parquet(failing, target)
+    assert spark.read.parquet(target).count() == 5
+    sink_parquet(spark.range(7), target)
+    assert spark.read.parquet(target).count() == 7
+
+
+def test_processed_period_without_rows_is_emptied(spark, work_dir):
+    from farebox.sources.sinks import sink_periods
+
+    target = f"{work_dir}/periods"
+    rows = spark.createDataFrame([(1, "2020-01"), (2, "2020 02"), (3, "2020-03")], "n int, period string")
+    sink_periods(rows, target)
+    sink_periods(rows.where("n = 1"), target, processed=["2020-01", "2020 02"])
+    assert sorted(r[0] for r in spark.read.schema("n int, period string").parquet(target).select("n").collect()) == [1, 3]
+    sink_periods(rows.limit(0), target, processed=["2020-03"])
+    assert [r[0] for r in spark.read.schema("n int, period string").parquet(target).select("n").collect()] == [1]

@@ -29,6 +29,9 @@ REPORTS = [
     demand.top_payment_by_month,
     demand.od_borough_matrix,
     demand.hourly_demand_by_zone,
+    demand.rolling_7day_trips,
+    demand.month_over_month_growth,
+    demand.hourly_average_per_day,
 ]
 
 
@@ -65,19 +68,11 @@ def test_profiles_take_one_pass(spark, tables_dir):
     assert sorted(scans) == ["trip_records", "trip_records_legacy"]
 
 
-def test_broadcast_falls_back_to_a_shuffle_join_beyond_its_bound(spark):
-    from pyspark.sql import functions as F
+def test_report_counts_read_the_trips_once(spark, tables_dir):
+    from farebox.operators import reports
+    from farebox.plans.inputs import cleaned_trips, zone_table
 
-    from farebox.operators.joins import broadcast_if_bounded
-
-    facts = spark.range(1000).withColumn("k", F.col("id") % 10)
-    dim = spark.range(10).withColumnRenamed("id", "k")
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        small = formatted(facts.join(broadcast_if_bounded(dim, max_rows=10), "k"))
-        large = formatted(facts.join(broadcast_if_bounded(dim, max_rows=5), "k"))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert "BroadcastHashJoin" in small
-    assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
+    plan = formatted(reports.trip_counts(cleaned_trips(spark, tables_dir), zone_table(spark, tables_dir)))
+    scans = re.findall(r"Location: InMemoryFileIndex \[[^\]]*/(trip_records\w*)\.parquet\]", plan)
+    assert sorted(scans) == ["trip_records", "trip_records_legacy"]
+    assert "SortMergeJoin" not in plan
