@@ -102,11 +102,16 @@ def band_keys(shingles: np.ndarray, bounds: np.ndarray, rows: np.ndarray, bands:
     return mix(np.concatenate(keys) + mix(place)), rows[texts]
 
 
-def join_keys(shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of all sets with the text of each, ordered by text, and each set's own identity."""
-    sizes = np.diff(bounds)
+def contents(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A hash of each text's shingles: the sum of theirs, so leaving one out is a subtraction."""
     sums = running(mix(shingles))
-    content = sums[bounds[1:]] - sums[bounds[:-1]]
+    return sums[bounds[1:]] - sums[bounds[:-1]]
+
+
+def join_keys(shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all sets with the text of each, ordered by text."""
+    sizes = np.diff(bounds)
+    content = contents(shingles, bounds)
     found = []
     short = np.flatnonzero((sizes >= 9) & (sizes <= SHORT))
     if len(short):
@@ -123,30 +128,34 @@ def join_keys(shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     keys = np.concatenate([k for k, _ in found]) if found else np.zeros(0, dtype=np.uint64)
     texts = np.concatenate([t for _, t in found]) if found else np.zeros(0, dtype=np.int64)
     order = np.argsort(texts, kind="stable")
-    return keys[order], texts[order], mix(content + sizes.astype(np.uint64))
+    return keys[order], texts[order]
 
 
-def signatures(docs: DataFrame) -> DataFrame:
-    """(id, text) -> id, n_shingles, node (identity of the set; null if empty) and its join keys."""
+def signatures(docs: DataFrame, with_keys: bool = False) -> DataFrame:
+    """(id, text) -> id, n_shingles, node (identity of the set; null if empty) and, if asked for, its join keys."""
 
     def sign(batches):
         hasher = SpanHasher()
         for batch in batches:
             for part in slices(batch, "text"):
                 shingles, bounds = shingle_sets(part.column("text"), hasher)
-                keys, texts, node = join_keys(shingles, bounds)
-                offsets = np.searchsorted(texts, np.arange(len(bounds))).astype(np.int32)
                 sizes = np.diff(bounds)
+                node = mix(contents(shingles, bounds) + sizes.astype(np.uint64))
                 columns = [
                     part.column("id"),
                     pa.array(sizes.astype(np.int64)),
                     pa.array(node.view(np.int64), mask=sizes == 0),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.view(np.int64))),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "node", "keys"])
+                if with_keys:
+                    keys, texts = join_keys(shingles, bounds)
+                    offsets = np.searchsorted(texts, np.arange(len(bounds))).astype(np.int32)
+                    columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.view(np.int64))))
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(sign, f"id {id_type}, n_shingles bigint, node bigint, keys array<bigint>")
+    names = ["id", "n_shingles", "node"] + ["keys"] * with_keys
+    types = [id_type, "bigint", "bigint", "array<bigint>"]
+    return docs.mapInArrow(sign, ", ".join(f"{name} {kind}" for name, kind in zip(names, types)))
 
 
 def full_sets(docs: DataFrame) -> DataFrame:
@@ -175,7 +184,8 @@ def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def similar_links(docs: DataFrame, signed: DataFrame) -> DataFrame:
     """Links (a, b) between distinct sets that connect every group of similar ones."""
     # Equal sets count once, so only different ones meet at a key, and each key moves once.
-    once = signed.where("node IS NOT NULL").groupBy("node").agg(F.first("keys").alias("keys"), F.min("id").alias("id"))
+    # The keys take more room than anything else here, so those of all texts aren't kept.
+    once = signatures(docs, with_keys=True).where("node IS NOT NULL").groupBy("node").agg(F.first("keys").alias("keys"))
     keyed = once.select("node", F.explode("keys").alias("key")).withColumn("rows", F.count("node").over(Window.partitionBy("key")))
     members = keyed.where("rows > 1").distinct().checkpoint()
 
@@ -185,7 +195,8 @@ def similar_links(docs: DataFrame, signed: DataFrame) -> DataFrame:
     star = star.where("a <> b").distinct()
 
     # One text for each set that has a partner.
-    wanted = once.select("node", "id").join(weight.select("node"), "node", "left_semi").checkpoint()
+    smallest = signed.where("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("id"))
+    wanted = smallest.join(weight.select("node"), "node", "left_semi").checkpoint()
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
     sets = full_sets(docs.join(wanted, "id").select("node", "text")).dropDuplicates(["node"]).checkpoint()
@@ -239,7 +250,7 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     classes = classes.withColumn("component", F.coalesce("component", "node"))
     named = classes.groupBy("component").agg(F.min("smallest").alias("component_id"))
     of_node = classes.where("node IS NOT NULL").join(named, "component").select("node", "component_id")
-    return signed.drop("keys").join(of_node, "node", "left").select(
+    return signed.join(of_node, "node", "left").select(
         F.col("id").alias("doc_id"), "n_shingles", F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id")
     )
 
