@@ -9,6 +9,7 @@ from farebox.operators import reports
 from farebox.operators.quality import CleaningRules, DEFAULT_RULES, clean
 from farebox.operators.zones import join_zones
 from farebox.schemas import CANONICAL_COLUMNS
+from farebox.sources.sinks import sink_parquet
 
 
 def _trigger(writer, available_now: bool):
@@ -55,7 +56,7 @@ def stream_dedupe_trips(
 
 def _snapshot_writer(output_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+        sink_parquet(batch, output_path)
 
     return write
 
