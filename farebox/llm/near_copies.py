@@ -1,12 +1,12 @@
-"""Exact join of near copies: sets of word shingles with a Jaccard similarity of 0.9 or more.
+"""Exact join of near copies: sets of word shingles with a given Jaccard similarity or more.
 
 Sets that similar differ in few shingles. The universe of shingles is cut into
 more segments than that, so at least one segment is equal in both sets, and a
 hash of each segment serves as join key. How many segments there are depends
 on a size band; the larger set of a pair names the band. Small segments would
-match by chance; each set leaves out a few of them, which extra segments make
-up for. Sets of up to 18 shingles differ in one at most: their keys are the
-whole set and the set without each one of its shingles.
+match by chance; each set leaves out its smallest ones, which extra segments
+make up for. The smallest sets differ in one shingle at most: their keys are
+the whole set and the set without each one of its shingles.
 
 Sets that share a key aren't paired with each other. Each is compared with one
 centre, the set of the key's group that shares most keys with others. Two sets
@@ -17,6 +17,9 @@ on these differences. Every comparison is made on the full sets.
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -26,40 +29,57 @@ from farebox.llm.components import connected_components
 from farebox.llm.text_arrays import SPACE, SpanHasher, mix, runs, slices, text_bytes
 from farebox.sources.scratch import ensure_checkpoint_dir
 
-SHINGLE_WORDS = 3
 BITS = 52
-SHORT = 18
-SMALL_SEGMENT = 3
 BROADCAST_IDS = 1_000_000
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
-#: First set size of each band; sizes up to ``SHORT`` lie below the first.
-BANDS = [SHORT + 1]
-while BANDS[-1] < 1 << 40:
-    BANDS.append(BANDS[-1] * 3 // 2)
-BANDS = np.array(BANDS, dtype=np.int64)
-
 
-def most_differences(size: np.ndarray) -> np.ndarray:
-    """Shingles in which two similar sets of at most ``size`` can differ."""
-    return 2 * size // 19
+class Likeness:
+    """Which sets count as similar, and how far such sets can differ.
 
+    ``similarity`` lies between 0.5 and 1, both excluded, and has up to four decimals.
+    """
 
-def shingle_sets(column: pa.Array, hasher: SpanHasher) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes of all texts, in order within each text, and where each text's begin and end."""
+    def __init__(self, shingle_words: int, similarity: float):
+        share = Fraction(str(similarity))
+        if shingle_words < 1 or not Fraction(1, 2) < share < 1 or share.denominator > 10_000:
+            raise ValueError(f"no shingles of {shingle_words} words with a similarity of {similarity}")
+        self.shingle_words = shingle_words
+        self.part, self.whole = share.numerator, share.denominator
+        #: Sets of up to ``short`` shingles differ in one at most, and only if both have ``least`` or more.
+        self.short = math.ceil((1 + share) / (1 - share)) - 1
+        self.least = math.ceil(share / (1 - share))
+        #: First set size of each band; sizes up to ``short`` lie below the first.
+        bands = [self.short + 1]
+        while bands[-1] < 1 << 40:
+            bands.append(bands[-1] * 3 // 2)
+        self.bands = np.array(bands, dtype=np.int64)
+
+    def most_differences(self, size: np.ndarray) -> np.ndarray:
+        """Shingles in which two similar sets of at most ``size`` can differ."""
+        return 2 * size * (self.whole - self.part) // (self.whole + self.part)
+
+
+def shingle_sets(column: pa.Array, hasher: SpanHasher, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes of all texts' shingles of ``length`` words, in order within each text, and where each text's begin and end."""
     data, starts, ends = text_bytes(column)
     first, last, row = runs(~SPACE[data], starts)
     words = hasher.spans(hasher.prefixes(LOWER[data]), first, last)
     n_words = np.bincount(row, minlength=len(starts))
-    whole = np.flatnonzero(row[:-2] == row[2:])
-    codes = mix(words[whole] * np.uint64(3) + words[whole + 1] * np.uint64(5) + words[whole + 2] * np.uint64(7))
-    short = np.flatnonzero((n_words == 1) | (n_words == 2))
+    whole = np.flatnonzero(row[: max(len(row) - length + 1, 0)] == row[length - 1 :])
+    codes = np.zeros(len(whole), dtype=np.uint64)
+    for k in range(length):
+        codes += words[whole + k] * np.uint64(2 * k + 3)
+    # A shorter text is one shingle.
+    short = np.flatnonzero((n_words > 0) & (n_words < length))
     at = np.searchsorted(row, short)
-    second = np.where(n_words[short] == 2, words[np.minimum(at + 1, max(len(words) - 1, 0))] * np.uint64(11), np.uint64(1)) if len(words) else at
-    alone = mix(words[at] * np.uint64(13) + second) if len(words) else np.zeros(0, dtype=np.uint64)
+    alone = n_words[short].astype(np.uint64)
+    for k in range(length - 1):
+        longer = n_words[short] > k
+        alone[longer] += words[at[longer] + k] * np.uint64(2 * (length + k) + 3)
     rows = np.concatenate([row[whole], short]).astype(np.uint64)
-    tagged = np.unique((rows << np.uint64(BITS)) | (np.concatenate([codes, alone]) >> np.uint64(64 - BITS)))
+    tagged = np.unique((rows << np.uint64(BITS)) | (mix(np.concatenate([codes, alone])) >> np.uint64(64 - BITS)))
     bounds = np.searchsorted(tagged >> np.uint64(BITS), np.arange(len(starts) + 1, dtype=np.uint64))
     return tagged & np.uint64((1 << BITS) - 1), bounds
 
@@ -71,10 +91,10 @@ def running(values: np.ndarray) -> np.ndarray:
     return sums
 
 
-def band_keys(shingles: np.ndarray, bounds: np.ndarray, rows: np.ndarray, bands: np.ndarray):
+def band_keys(shingles: np.ndarray, bounds: np.ndarray, rows: np.ndarray, bands: np.ndarray, likeness: Likeness):
     """Segment keys of the given texts in the given bands: keys and their texts."""
-    differences = most_differences(BANDS[bands + 1] - 1)
-    spare = 1 + differences // 16
+    differences = likeness.most_differences(likeness.bands[bands + 1] - 1)
+    spare = 1 + differences // 3
     segments = differences + 1 + spare
     sizes = bounds[rows + 1] - bounds[rows]
     owner = np.repeat(np.arange(len(rows)), sizes)
@@ -87,16 +107,19 @@ def band_keys(shingles: np.ndarray, bounds: np.ndarray, rows: np.ndarray, bands:
     sums = running(mix(values))
     content = sums[end] - sums[new]
     of, number = owner[new], segment[new]
-    large = end - new > SMALL_SEGMENT
-    lacking = segments - np.bincount(of[large], minlength=len(rows)) > spare
-    emit = large | lacking[of]
-    keys, texts = [content[emit]], [of[emit]]
-    numbers = [number[emit]]
-    for i in np.flatnonzero(lacking):  # their empty segments count too
-        empty = np.setdiff1d(np.arange(segments[i]), number[of == i])
-        keys.append(np.zeros(len(empty), dtype=np.uint64))
-        texts.append(np.full(len(empty), i))
-        numbers.append(empty)
+    # Similar sets have more than ``spare`` equal segments. Both order these alike, by size and
+    # number, so the last of them is never among the first ``spare`` segments that a set leaves out.
+    filled = np.bincount(of, minlength=len(rows))
+    empty = segments - filled
+    order = np.lexsort((number, end - new, of))
+    place = np.arange(len(of)) - np.repeat(np.cumsum(filled) - filled, filled) + empty[of]
+    emit = order[place >= spare[of]]
+    keys, texts, numbers = [content[emit]], [of[emit]], [number[emit]]
+    for i in np.flatnonzero(empty > spare):
+        none = np.setdiff1d(np.arange(segments[i]), number[of == i])[spare[i] :]
+        keys.append(np.zeros(len(none), dtype=np.uint64))
+        texts.append(np.full(len(none), i))
+        numbers.append(none)
     texts, numbers = np.concatenate(texts), np.concatenate(numbers)
     place = (numbers.astype(np.uint64) << np.uint64(8)) | (bands[texts] + 1).astype(np.uint64)
     return mix(np.concatenate(keys) + mix(place)), rows[texts]
@@ -108,37 +131,37 @@ def contents(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums[bounds[1:]] - sums[bounds[:-1]]
 
 
-def join_keys(shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def join_keys(shingles: np.ndarray, bounds: np.ndarray, likeness: Likeness) -> tuple[np.ndarray, np.ndarray]:
     """Keys of all sets with the text of each, ordered by text."""
     sizes = np.diff(bounds)
     content = contents(shingles, bounds)
     found = []
-    short = np.flatnonzero((sizes >= 9) & (sizes <= SHORT))
+    short = np.flatnonzero((sizes >= likeness.least) & (sizes <= likeness.short))
     if len(short):
         owner = np.repeat(short, sizes[short])
         at = np.concatenate([np.arange(bounds[i], bounds[i + 1]) for i in short])
         found += [(mix(content[short]), short), (mix(content[owner] - mix(shingles[at])), owner)]
-    band = np.searchsorted(BANDS, sizes, side="right") - 1
-    own = np.flatnonzero(band >= 0)
-    # The larger set of a pair may lie in the next band.
-    next_too = np.flatnonzero((sizes >= 9) & (10 * sizes >= 9 * BANDS[band + 1]))
-    for rows, bands in ((own, band[own]), (next_too, band[next_too] + 1)):
+    band = np.searchsorted(likeness.bands, sizes, side="right") - 1
+    # The larger set of a pair may lie in a later band.
+    last = np.searchsorted(likeness.bands, sizes * likeness.whole // likeness.part, side="right") - 1
+    for further in range(int((last - band).max(initial=0)) + 1):
+        rows = np.flatnonzero((band + further >= 0) & (band + further <= last))
         if len(rows):
-            found.append(band_keys(shingles, bounds, rows, bands))
+            found.append(band_keys(shingles, bounds, rows, band[rows] + further, likeness))
     keys = np.concatenate([k for k, _ in found]) if found else np.zeros(0, dtype=np.uint64)
     texts = np.concatenate([t for _, t in found]) if found else np.zeros(0, dtype=np.int64)
     order = np.argsort(texts, kind="stable")
     return keys[order], texts[order]
 
 
-def signatures(docs: DataFrame, with_keys: bool = False) -> DataFrame:
+def signatures(docs: DataFrame, likeness: Likeness, with_keys: bool = False) -> DataFrame:
     """(id, text) -> id, n_shingles, node (identity of the set; null if empty) and, if asked for, its join keys."""
 
     def sign(batches):
         hasher = SpanHasher()
         for batch in batches:
             for part in slices(batch, "text"):
-                shingles, bounds = shingle_sets(part.column("text"), hasher)
+                shingles, bounds = shingle_sets(part.column("text"), hasher, likeness.shingle_words)
                 sizes = np.diff(bounds)
                 node = mix(contents(shingles, bounds) + sizes.astype(np.uint64))
                 columns = [
@@ -147,7 +170,7 @@ def signatures(docs: DataFrame, with_keys: bool = False) -> DataFrame:
                     pa.array(node.view(np.int64), mask=sizes == 0),
                 ]
                 if with_keys:
-                    keys, texts = join_keys(shingles, bounds)
+                    keys, texts = join_keys(shingles, bounds, likeness)
                     offsets = np.searchsorted(texts, np.arange(len(bounds))).astype(np.int32)
                     columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.view(np.int64))))
                 yield pa.RecordBatch.from_arrays(columns, names)
@@ -158,34 +181,34 @@ def signatures(docs: DataFrame, with_keys: bool = False) -> DataFrame:
     return docs.mapInArrow(sign, ", ".join(f"{name} {kind}" for name, kind in zip(names, types)))
 
 
-def full_sets(docs: DataFrame) -> DataFrame:
+def full_sets(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """(node, text) -> node and its shingles."""
 
     def collect(batches):
         hasher = SpanHasher()
         for batch in batches:
             for part in slices(batch, "text"):
-                shingles, bounds = shingle_sets(part.column("text"), hasher)
+                shingles, bounds = shingle_sets(part.column("text"), hasher, likeness.shingle_words)
                 lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(shingles.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([part.column("node"), lists], ["node", "shingles"])
 
     return docs.mapInArrow(collect, "node bigint, shingles array<bigint>")
 
 
-def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def compared(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
     """``pairs`` (a, b) with their sets and whether they are similar."""
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     two = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
-    both = pairs.join(one, "a").join(two, "b").withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
+    both = pairs.join(one, "a").join(two, "b").withColumn("common", F.size(F.array_intersect("of_a", "of_b")).cast("long"))
     union = F.size("of_a") + F.size("of_b") - F.col("common")
-    return both.withColumn("similar", 100 * F.col("common") >= 90 * union).drop("common")
+    return both.withColumn("similar", likeness.whole * F.col("common") >= likeness.part * union).drop("common")
 
 
-def similar_links(docs: DataFrame, signed: DataFrame) -> DataFrame:
+def similar_links(docs: DataFrame, signed: DataFrame, likeness: Likeness) -> DataFrame:
     """Links (a, b) between distinct sets that connect every group of similar ones."""
     # Equal sets count once, so only different ones meet at a key, and each key moves once.
     # The keys take more room than anything else here, so those of all texts aren't kept.
-    once = signatures(docs, with_keys=True).where("node IS NOT NULL").groupBy("node").agg(F.first("keys").alias("keys"))
+    once = signatures(docs, likeness, with_keys=True).where("node IS NOT NULL").groupBy("node").agg(F.first("keys").alias("keys"))
     keyed = once.select("node", F.explode("keys").alias("key")).withColumn("rows", F.count("node").over(Window.partitionBy("key")))
     members = keyed.where("rows > 1").distinct().checkpoint()
 
@@ -199,13 +222,13 @@ def similar_links(docs: DataFrame, signed: DataFrame) -> DataFrame:
     wanted = smallest.join(weight.select("node"), "node", "left_semi").checkpoint()
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
-    sets = full_sets(docs.join(wanted, "id").select("node", "text")).dropDuplicates(["node"]).checkpoint()
+    sets = full_sets(docs.join(wanted, "id").select("node", "text"), likeness).dropDuplicates(["node"]).checkpoint()
 
-    to_centre = compared(star, sets).select(
+    to_centre = compared(star, sets, likeness).select(
         "a",
         F.col("b").alias("centre"),
         "similar",
-        (F.size("of_a") / 9).cast("int").alias("most"),
+        F.floor(F.size("of_a").cast("long") * (likeness.whole - likeness.part) / likeness.part).cast("int").alias("most"),
         F.array_sort(F.array_except("of_a", "of_b")).alias("new"),
         F.array_sort(F.array_except("of_b", "of_a")).alias("lost"),
     )
@@ -229,23 +252,28 @@ def similar_links(docs: DataFrame, signed: DataFrame) -> DataFrame:
         .distinct()
     )
     return to_centre.where("similar").select("a", F.col("centre").alias("b")).union(
-        compared(rest, sets).where("similar").select("a", "b")
+        compared(rest, sets, likeness).where("similar").select("a", "b")
     )
 
 
-def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def near_copy_groups(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 3, similarity: float = 0.9
+) -> DataFrame:
     """One row per input row: doc_id, n_shingles, component_id.
 
     The component is the smallest identifier that can be reached over links
-    between similar texts. Texts without words, null ones included, are linked
-    with nothing; texts of one or two words count as one shingle. Rows without
+    between similar texts, whose shingles of ``shingle_words`` words have a
+    Jaccard similarity of ``similarity`` or more. Texts without words, null
+    ones included, are linked with nothing; texts of fewer words than a
+    shingle count as one shingle. Rows without
     an identifier link others but never name a component. Sets are told apart
     by 64-bit hashes of their content.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    signed = signatures(docs).checkpoint()
-    groups = connected_components(similar_links(docs.where("id IS NOT NULL"), signed.where("id IS NOT NULL")))
+    likeness = Likeness(shingle_words, similarity)
+    signed = signatures(docs, likeness).checkpoint()
+    groups = connected_components(similar_links(docs.where("id IS NOT NULL"), signed.where("id IS NOT NULL"), likeness))
     classes = signed.groupBy("node").agg(F.min("id").alias("smallest")).join(groups, "node", "left")
     classes = classes.withColumn("component", F.coalesce("component", "node"))
     named = classes.groupBy("component").agg(F.min("smallest").alias("component_id"))
@@ -255,11 +283,13 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     )
 
 
-def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def drop_near_copies(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 3, similarity: float = 0.9
+) -> DataFrame:
     """``docs`` without all but the smallest identifier of each group of near copies.
 
     Rows without an identifier stay.
     """
-    groups = near_copy_groups(docs, id_column, text_column)
+    groups = near_copy_groups(docs, id_column, text_column, shingle_words, similarity)
     dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped")).distinct()
     return docs.join(dropped, docs[id_column] == F.col("_dropped"), "left_anti")

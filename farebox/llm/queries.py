@@ -47,7 +47,7 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that are linked by near-equal word shingles."""
-    return near_copies.near_copy_groups(_table(spark, tables_dir, "documents"))
+    return near_copies.near_copy_groups(_table(spark, tables_dir, "documents"), shingle_words=3, similarity=0.9)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
