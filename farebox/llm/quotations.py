@@ -1,14 +1,14 @@
 """Chat messages without their quotes, linked into threads by what they quote.
 
 Lines that start with ``>`` quote earlier messages, one level for each mark.
-Every line is hashed without its marks, case and extra space. A quoted line is
-joined to the message that first wrote it as its own, so each quoted line finds
-at most one message however often a conversation repeats it.
+Every line is hashed without its marks, case and extra space. For each quoted
+line one window finds the first and the latest earlier message that wrote it as
+its own, however often a conversation repeats it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.sources.scratch import ensure_checkpoint_dir
@@ -40,20 +40,21 @@ def quotation_links(messages: DataFrame) -> DataFrame:
 
     The least nested lines whose writer is found decide, so a reply to a
     message that is missing is linked to the one which that message answered.
-    Among several writers at that level the latest is taken.
+    Of the messages that can have written all lines of that level the latest is
+    taken; lines of several messages link to the latest of these.
     """
     lines = messages.select(*MESSAGE, F.explode(lines_of("text")).alias("line")).where(F.col("line").rlike(r"[^>\s]"))
     passage = F.lower(F.trim(F.regexp_replace(F.regexp_replace("line", MARKS, ""), r"\s+", " ")))
-    ensure_checkpoint_dir(messages.sparkSession)
-    # Both sides of the join read the lines; the checkpoint holds four numbers for each, no text.
-    lines = lines.select(
+    lines = lines.where("conv_id IS NOT NULL AND turn IS NOT NULL").select(
         *MESSAGE, quote_level(F.col("line")).alias("level"), F.xxhash64(passage).alias("passage")
-    ).checkpoint()
-    written = lines.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("origin"))
-    quoted = lines.where("level > 0").groupBy(*MESSAGE, "passage").agg(F.min("level").alias("level"))
-    found = quoted.join(written, ["conv_id", "passage"]).where("origin < turn")
-    nearest = F.min(F.struct("level", (-F.col("origin")).alias("back")))
-    return found.groupBy(*MESSAGE).agg((-nearest["back"]).alias("reply_to"))
+    )
+    earlier = Window.partitionBy("conv_id", "passage").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    writer = F.when(F.col("level") == 0, F.col("turn"))
+    found = lines.select("*", F.min(writer).over(earlier).alias("first"), F.max(writer).over(earlier).alias("latest"))
+    # No message after the earliest "latest" wrote all lines, and none before the last "first".
+    first = F.max(F.struct((-F.col("level")).alias("near"), "first"))["first"]
+    latest = F.min(F.struct("level", "latest"))["latest"]
+    return found.where("level > 0 AND latest IS NOT NULL").groupBy(*MESSAGE).agg(F.greatest(first, latest).alias("reply_to"))
 
 
 def threads(links: DataFrame) -> DataFrame:

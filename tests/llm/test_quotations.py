@@ -36,6 +36,20 @@ def test_reply_to_a_missing_message_joins_its_ancestor(spark):
     assert linked(spark, rows) == [(1, 0, 0, 0, None, "First"), (1, 2, 0, 1, 0, "Third")]
 
 
+def test_repeated_lines_link_to_their_latest_writer(spark):
+    # Made-up chat turns.
+    rows = [
+        (1, 0, "a", "Yes"),
+        (1, 3, "b", "Report is ready\nThanks"),
+        (1, 4, "a", "Yes"),
+        (1, 5, "b", "> Yes\nGood"),
+        (1, 6, "a", "Thanks"),
+        (1, 7, "c", "> Report is ready\n> Thanks\nSeen"),
+        (1, 8, "c", "> Report is ready\n> Good\nBoth"),
+    ]
+    assert {r[1]: r[4] for r in linked(spark, rows)} == {0: None, 3: None, 4: None, 5: 4, 6: None, 7: 3, 8: 5}
+
+
 def test_long_chain_has_one_thread(spark):
     # Made-up chat turns.
     rows = [(7, n, "a", f"> line {n - 1}\nline {n}") for n in range(40)]
