@@ -29,26 +29,45 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd la
 #: Elements that never have an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements around a page's content, and elements beside it.
-CONTENT, BESIDE = frozenset(("article", "main")), frozenset("nav header footer aside form menu dialog".split())
+CONTENT, BESIDE = frozenset(("article", "main")), frozenset("nav header footer aside menu dialog".split())
 #: Words in class, id or role that mark something beside the content.
 BESIDE_WORDS = frozenset(
     "ad ads advert advertisement sponsored promo banner cookie consent notice nav navigation menu breadcrumb breadcrumbs "
     "header footer sidebar side aside widget related recommended share social comment comments reply replies disqus "
     "newsletter subscribe signup login popup modal pagination complementary contentinfo search".split()
 )
+#: First words of class names that tell what a page has, not what an element is.
+TRAITS = frozenset("has with no without".split())
+#: Elements that can stand in a page's head; any other ends a head that was left open.
+IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes style script template head".split())
 
 SMOOTHNESS = 1.0
 
 
+def stands_beside(name: str, attributes: str | None) -> bool:
+    """Do an element's class, id or role mark it as something beside the content?"""
+    if not attributes or name in ("html", "body", "main"):
+        return False
+    for m in NAMES.finditer(attributes):
+        for word in (m[1] or m[2] or m[3] or "").lower().split():
+            parts = re.split("[_-]+", word)
+            # Articles also carry the names of their topics, such as "category-social".
+            if parts[0] not in TRAITS and not BESIDE_WORDS.isdisjoint(parts[:1] if name == "article" else parts):
+                return True
+    return False
+
+
 def page_blocks(html: str) -> list[tuple[str, float, tuple]]:
     """A page's blocks in order: text, score (positive: content) and path in the tree.
 
     Unclosed and stray end tags are tolerated: an end tag closes the nearest
-    open element of its name, if there is one.
+    open element of its name, if there is one. Forms and elements with a name
+    that marks them as boilerplate are none if they hold an article or main.
     """
     blocks, pieces, linked = [], [], 0
     path: list[tuple[str, int, bool, bool, bool]] = []  # name, number, unseen, beside, content
     position, number = 0, 0
+    marked: set[int] = set()  # elements that are boilerplate unless they hold an article
 
     def state():
         return path[-1][2:] if path else (False, False, False)
@@ -65,6 +84,8 @@ def page_blocks(html: str) -> list[tuple[str, float, tuple]]:
 
     def take(text):
         nonlocal linked
+        if path and path[-1][0] == "head" and text.strip():
+            path.pop()
         if text and not state()[0]:
             pieces.append(text)
             if any(p[0] == "a" for p in path[-3:]):
@@ -89,22 +110,27 @@ def page_blocks(html: str) -> list[tuple[str, float, tuple]]:
             continue
         if name == "p" and path and path[-1][0] == "p":
             path.pop()
+        if name not in IN_HEAD:
+            heads = [depth for depth, p in enumerate(path) if p[0] == "head"] if name == "body" else []
+            if heads:
+                del path[heads[0] :]
+            elif path and path[-1][0] == "head":
+                path.pop()
         if name in VOID:
             continue
         number += 1
         unseen, beside, content = state()
-        words = set()
-        for m in NAMES.finditer(attributes) if attributes else ():
-            words.update(re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower()))
-        path.append(
-            (name, number, unseen or name in UNSEEN, beside or name in BESIDE or bool(words & BESIDE_WORDS), content or name in CONTENT)
-        )
+        if name == "form" or stands_beside(name, attributes):
+            marked.add(number)
+        elif name in CONTENT and not unseen and not beside:
+            marked.difference_update(p[1] for p in path)
+        path.append((name, number, unseen or name in UNSEEN, beside or name in BESIDE, content or name in CONTENT))
         if name in ("script", "style", "textarea", "title"):
             finish = re.compile(rf"</{name}\s*>", re.I).search(html, position)
             position = finish.end() if finish else len(html)
             path.pop()
     close_block()
-    return blocks
+    return [(text, score if marked.isdisjoint(place) else -8.0, place) for text, score, place in blocks]
 
 
 def tie(a: tuple, b: tuple) -> float:

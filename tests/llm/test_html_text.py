@@ -32,6 +32,24 @@ def test_pages():
     assert main_text("<script>x") == main_text(None) == main_text("") == ""
 
 
+def test_articles_in_marked_elements_are_content():
+    article = f"<article class='post category-social'><p>{LONG}</article>"
+    text = LONG.strip()
+    assert main_text(f"<body class='home has-sidebar sidebar'>{article}</body>") == text
+    assert main_text(f"<div class='content with-ads'><p>{LONG * 2}</div>") == (LONG * 2).strip()
+    assert main_text(f"<div id=search-page><p>Before.</p>{article}</div><div class=sidebar>{LONG}</div>").endswith(text)
+    assert main_text(f"<form>{article}</form>") == text
+    assert main_text(f"{article}<div id=comments><article class=comment-body>{LONG}</article></div>") == text
+    assert main_text(f"{article}<aside><article>{LONG}</article></aside>") == text
+
+
+def test_head_may_be_left_open():
+    article = f"<article>{LONG}</article>"
+    for page in (f"<head><title>T</title><meta a=b><body>{article}", f"<head><noscript><link a=b><body>{article}", f"<head><style>p</style>{article}"):
+        assert main_text(page) == LONG.strip()
+    assert main_text("<head><title>T</title></head><article>a</article>") == "a"
+
+
 def test_all_pages_come_back(spark):
     # Made-up pages: null, empty, repeated and very long ones, and a column that the result replaces.
     rows = [(1, None, "x"), (2, "", "x"), (None, f"<main>{'<p>a b' * 40_000}</main>", None), (4, "<main>a</main>", "x"), (4, "<main>a</main>", "x")]
