@@ -28,8 +28,16 @@ FORMATS = {
 }
 #: A cheap test for texts that can hold each kind.
 HINTS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
-#: Other identifiers have at least four digits.
-IDENTIFIER = r"(?<![A-Za-z0-9._@+-])(?:[A-Za-z._@+-]*+[0-9]){4}[A-Za-z0-9._@+-]*+"
+#: What joins two groups of digits: a space or dash, brackets, or both.
+JOINT = r"(?:\)?[\x20-]\(?|\)\(?|\()"
+#: Other identifiers are words with an @, groups of digits, or words with digits, the last two with at least four digits.
+#: A group of seven digits or more is complete: no other follows it. The number of groups is bounded to keep matching linear.
+IDENTIFIER = (
+    r"(?<![A-Za-z0-9._@+-])(?:"
+    r"[A-Za-z0-9._+-]*+@[A-Za-z0-9_-]++(?:\.[A-Za-z0-9_-]++)*+"
+    rf"|\(?(?=[0-9](?:{JOINT}?[0-9]){{3}})(?:[0-9]{{1,6}}+{JOINT}(?=[0-9])){{1,18}}+[0-9]++(?![A-Za-z0-9_@+]|[.-][A-Za-z0-9])"
+    r"|(?:[A-Za-z._@+-]*+[0-9]){4}[A-Za-z0-9._@+-]*+)"
+)
 PIECE = 200
 CONTEXT_CHARS = 60
 ROUNDS = 3
@@ -114,7 +122,7 @@ def scan(docs: DataFrame) -> DataFrame:
         rows = rows.withColumn(kind, matches(F.when(hint, text).otherwise(""), FORMATS[kind]))
         rows = rows.withColumn(kind, valid_spans(kind, order))
     rows = rows.withColumn("base", F.array_sort(F.concat(*FORMATS))).drop(*FORMATS)
-    rows = rows.withColumn("others", matches(F.when(text.rlike("[0-9]"), text).otherwise(""), IDENTIFIER))
+    rows = rows.withColumn("others", matches(F.when(text.rlike("[0-9@]"), text).otherwise(""), IDENTIFIER))
     new = F.filter(
         "others",
         lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])),

@@ -57,3 +57,17 @@ def test_patterns_find_unseen_identifiers(spark):
     assert found[101].spans == [] and len(found[-1].spans) == 1 and found[0].spans is not None
     assert all(found[i].spans == found[i].base for i in range(60))
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_patterns_find_usual_written_forms(spark):
+    rng = random.Random(3)
+    rows = [(i, f"Please call +1 555 010 {rng.randint(1000, 9999)} today or write to user{i}@mail.example now.") for i in range(60)]
+    forms = ["555 010 4242", "(555) 010-4242", "(555)010 4242", "555-010-4242", "5550104242", "01 55 50 10 42"]
+    rows += [(100 + i, f"Now please call {form} soon.") for i, form in enumerate(forms)]
+    rows += [(200, "Just write to jane.doe@intranet."), (201, "please call 5550104242 24 times"), (202, "please call 12 people")]
+    rows += [(300, "1 " * 30_000 + "a"), (301, "12 34-" * 10_000 + "a"), (302, "a." * 30_000), (303, "@" * 30_000)]
+    texts = dict(rows)
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id BETWEEN 100 AND 299").collect()
+    marked = {r.doc_id: [(s.kind, texts[r.doc_id][s.start : s.end]) for s in r.spans] for r in found}
+    expected = {100 + i: [("phone", form)] for i, form in enumerate(forms)}
+    assert marked == expected | {200: [("email", "jane.doe@intranet")], 201: [("phone", "5550104242")], 202: []}
