@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from farebox.llm import (
     bpe,
+    byte_bpe,
+    centroid_clusters,
+    collocations,
     exact_dedup,
     html_text,
     language_id,
@@ -105,3 +108,30 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each web page."""
     pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
     return html_text.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, tables_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Token counts and digests of each document's byte-level ids and decoded bytes.
+
+    The rank file defaults to ``byte_bpe_multi_50k.tiktoken`` in ``TOKENIZER_DIR``.
+    """
+    rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    encoded = byte_bpe.encode_texts(_table(spark, tables_dir, "documents"), rank_file)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words keep company most."""
+    return collocations.mine_collocations(_table(spark, tables_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of each embedding vector, with the clusters' inertia and a digest of the centroid."""
+    found = centroid_clusters.cluster_vectors(_table(spark, tables_dir, "embeddings"))
+    written = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.withColumn("centroid_sha256", F.sha2(written, 256)).drop("centroid")
