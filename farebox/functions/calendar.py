@@ -52,3 +52,20 @@ def rounded_ratio(numerator: Column | str, denominator: Column | str, scale: int
     """numerator / denominator as a double, rounded half away from zero;
     null instead of an error when the denominator is 0 or null."""
     return F.round(F.try_divide(_col(numerator).cast("double"), _col(denominator)), scale)
+
+
+def wall_micros(moment: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock time, whatever the session's time zone."""
+    elapsed = _col(moment) - F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    return (elapsed.cast("interval second").cast("decimal(18,6)") * 1_000_000).cast("bigint")
+
+
+def wall_time(micros: Column | str) -> Column:
+    """The wall-clock time of :func:`wall_micros`."""
+    seconds = _col(micros).cast("decimal(18,0)") / F.lit(1_000_000).cast("decimal(7,0)")
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+
+
+def cut_down(number: Column | str, step: int) -> Column:
+    """The greatest multiple of ``step`` that isn't above ``number``, also below zero."""
+    return _col(number) - F.pmod(_col(number), F.lit(step).cast("bigint"))
