@@ -119,7 +119,9 @@ def demand_change_points(
             "first": starts, "last": [e - 1 for e in ends], "trips": [int(counts[a:b].sum()) for a, b in zip(starts, ends)],
         })
 
-    stretches = daily.groupBy("pickup_location_id").applyInPandas(divide, "pickup_location_id smallint, first int, last int, trips bigint")
+    # Few counts would otherwise meet in one task, though dividing a series takes a while.
+    spread = daily.repartition(4 * daily.sparkSession.sparkContext.defaultParallelism, "pickup_location_id")
+    stretches = spread.groupBy("pickup_location_id").applyInPandas(divide, "pickup_location_id smallint, first int, last int, trips bigint")
     return stretches.select(
         "pickup_location_id", F.date_add(F.lit(first_day), F.col("first")).alias("start_date"),
         F.date_add(F.lit(first_day), F.col("last")).alias("end_date"), "trips",

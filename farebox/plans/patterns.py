@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators import series, traffic
+from farebox.operators import forecast, series, traffic
 from farebox.plans.inputs import WITH_CLEANED, cleaned_trips
 
 
@@ -86,3 +86,8 @@ FROM largest"""
 def demand_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dates at which each pickup zone's daily demand shifted lastingly, and its level between them."""
     return series.demand_change_points(cleaned_trips(spark, tables_dir))
+
+
+def zone_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per pickup zone and hour of December 2022 as forecast from all earlier trips."""
+    return forecast.zone_demand_forecast(cleaned_trips(spark, tables_dir))
