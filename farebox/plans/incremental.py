@@ -22,7 +22,7 @@ from farebox.schemas import CLEANED_SCHEMA, PERIOD
 from farebox.sources.files import period_folders
 from farebox.sources.paths import check_output_path
 from farebox.sources.readers import scan_partitioned, scan_zone_csv
-from farebox.sources.sinks import sink_periods
+from farebox.sources.sinks import sink_parquet, sink_periods
 
 COUNTS_SCHEMA = (
     "hour tinyint, is_weekend boolean, year int, month tinyint, zoned boolean, pickup_borough string, trips bigint"
@@ -53,3 +53,13 @@ def reports_from_counts(spark: SparkSession, counts_root: str) -> DataFrame:
     """The four reports, stacked as the report job writes them, from the counts table."""
     counts = scan_partitioned(spark, counts_root, T.StructType.fromDDL(COUNTS_SCHEMA))
     return reports.stacked_reports({name: df for name, (df, _) in reports.reports_from_counts(counts).items()})
+
+
+def write_reports(spark: SparkSession, counts_root: str, output_path: str) -> dict[str, str]:
+    """Write each report, sorted by its keys, from the counts table to ``output_path/<report>``."""
+    check_output_path(output_path, [counts_root])
+    counts = scan_partitioned(spark, counts_root, T.StructType.fromDDL(COUNTS_SCHEMA))
+    written = {}
+    for name, (df, keys) in reports.reports_from_counts(counts).items():
+        written[name] = sink_parquet(reports.sort_report(df, keys), f"{output_path.rstrip('/')}/{name}", [counts_root])
+    return written

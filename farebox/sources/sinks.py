@@ -1,7 +1,7 @@
 """Parquet sinks: a whole-folder overwrite and a per-period overwrite.
 
-A new table is complete before the old one is touched, so a run that fails
-leaves the old table, and a rerun replaces what an earlier run left.
+A new table is complete before it takes the old one's place, so a run that
+fails leaves the old table, and a rerun replaces what an earlier run left.
 """
 
 from __future__ import annotations
@@ -33,28 +33,55 @@ def _folder_name(key: str) -> str:
     return re.sub(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", key)
 
 
+def _beside(path: str, role: str) -> str:
+    """The folder next to ``path`` that holds another version of its table; Spark's readers skip it."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}_{role}-{name}"
+
+
+def _move(spark, source: str, target: str) -> None:
+    fs, path = _file_system(spark, source)
+    if not fs.rename(path, _file_system(spark, target)[1]):
+        raise RuntimeError(f"could not move {source} to {target}")
+
+
+def finish_replacement(spark, path: str) -> None:
+    """Make the table at ``path`` readable again if a replacement was killed while it changed places.
+
+    Between its two moves a killed run leaves no folder under the table's
+    name. The old table is put back then; its next replacement does this too.
+    """
+    fs, table = _file_system(spark, path)
+    if fs.exists(_file_system(spark, _beside(path, "replaced"))[1]):
+        _move(spark, _beside(path, "replaced"), _beside(path, "previous") if fs.exists(table) else path)
+
+
 def sink_parquet(df: DataFrame, output_path: str, inputs=()) -> str:
     """Overwrite ``output_path`` with ``df`` as Parquet.
 
     An empty path, or one overlapping any of ``inputs``, is refused before
-    anything is written. Where a table exists, the rows are first computed
-    into a folder beside it and then copied over it: a computation that fails
-    leaves the old table whole, and a copy that fails leaves the new rows in
-    that folder, which the error names.
+    anything is written. Where a table exists, the new rows are written once,
+    to the folder ``_previous-<name>`` beside it. Then the two folders change
+    places, so that folder keeps the replaced table until the next
+    replacement. A run that fails before or between the moves leaves the old
+    table (see :func:`finish_replacement` for killed ones).
     """
     check_output_path(output_path, inputs)
     spark = df.sparkSession
+    finish_replacement(spark, output_path)
     fs, target = _file_system(spark, output_path)
     if not fs.exists(target):
         df.write.mode("overwrite").parquet(output_path)
         return output_path
-    staged = _hidden_sibling(output_path)
-    df.write.parquet(staged)
+    previous, replaced = _beside(output_path, "previous"), _beside(output_path, "replaced")
+    df.write.mode("overwrite").parquet(previous)
+    _move(spark, output_path, replaced)
     try:
-        spark.read.schema(df.schema).parquet(staged).write.mode("overwrite").parquet(output_path)
-    except Exception as error:
-        raise RuntimeError(f"could not replace {output_path}; its new rows are complete in {staged}") from error
-    fs.delete(_file_system(spark, staged)[1], True)
+        _move(spark, previous, output_path)
+    except Exception:
+        _move(spark, replaced, output_path)
+        raise
+    _move(spark, replaced, previous)
     return output_path
 
 

@@ -18,7 +18,7 @@ from farebox.schemas import CANONICAL_SCHEMA
 from farebox.sources.files import file_schemas, list_source_files
 from farebox.sources.paths import scanned_file_name
 from farebox.sources.readers import scan_canonical_tree, scan_partitioned, scan_zone_csv
-from farebox.sources.sinks import sink_parquet
+from farebox.sources.sinks import finish_replacement, sink_parquet
 
 T0 = dt.datetime(2021, 1, 3, 8, 0, 0)
 
@@ -181,6 +181,23 @@ def test_failed_overwrite_leaves_the_old_table(spark, work_dir):
     assert spark.read.parquet(target).count() == 7
 
 
+def test_replacing_keeps_one_previous_table_and_survives_a_kill(spark, work_dir):
+    target = f"{work_dir}/table"
+    for rows in (5, 6, 7):
+        sink_parquet(spark.range(rows), target)
+    assert sorted(os.listdir(work_dir)) == ["_previous-table", "table"]
+    assert spark.read.parquet(f"{work_dir}/_previous-table").count() == 6
+    # Killed after the first move: the old table is aside and nothing stands under its name.
+    os.rename(target, f"{work_dir}/_replaced-table")
+    finish_replacement(spark, target)
+    assert spark.read.parquet(target).count() == 7
+    # Killed after the second move.
+    os.rename(f"{work_dir}/_previous-table", f"{work_dir}/_replaced-table")
+    sink_parquet(spark.range(8), target)
+    assert spark.read.parquet(target).count() == 8
+    assert sorted(os.listdir(work_dir)) == ["_previous-table", "table"]
+
+
 def test_processed_period_without_rows_is_emptied(spark, work_dir):
     from farebox.sources.sinks import sink_periods
 
