@@ -11,8 +11,10 @@ the whole set and the set without each one of its shingles.
 Sets that share a key aren't paired with each other. Each is compared with one
 centre, the set of the key's group that shares most keys with others. Two sets
 that are similar to each other but not to their centre must share some of the
-shingles in which they differ from it; those pairs are found by a second join
-on these differences. Every comparison is made on the full sets.
+shingles in which they differ from it. So the shingles in which sets differ
+from a centre are the keys of new groups, which get centres of their own, until
+every group is linked or split up. The work grows with the number of sets in a
+group, not with its pairs. Every comparison is made on the full sets.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ from farebox.sources.scratch import ensure_checkpoint_dir
 
 BITS = 52
 BROADCAST_IDS = 1_000_000
+# Groups that the first comparison leaves open are small or mixed; several centres at once settle them sooner.
+LATER_CENTRES = 8
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -212,48 +216,73 @@ def similar_links(docs: DataFrame, signed: DataFrame, likeness: Likeness) -> Dat
     keyed = once.select("node", F.explode("keys").alias("key")).withColumn("rows", F.count("node").over(Window.partitionBy("key")))
     members = keyed.where("rows > 1").distinct().checkpoint()
 
-    weight = members.groupBy("node").agg(F.sum("rows").alias("weight"))
-    centres = members.join(weight, "node").groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("centre"))
-    star = members.join(centres, "key").select(F.col("node").alias("a"), F.col("centre").alias("b"))
-    star = star.where("a <> b").distinct()
-
     # One text for each set that has a partner.
     smallest = signed.where("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("id"))
-    wanted = smallest.join(weight.select("node"), "node", "left_semi").checkpoint()
+    wanted = smallest.join(members.select("node").distinct(), "node", "left_semi").checkpoint()
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
     sets = full_sets(docs.join(wanted, "id").select("node", "text"), likeness).dropDuplicates(["node"]).checkpoint()
 
-    to_centre = compared(star, sets, likeness).select(
-        "a",
-        F.col("b").alias("centre"),
-        "similar",
-        F.floor(F.size("of_a").cast("long") * (likeness.whole - likeness.part) / likeness.part).cast("int").alias("most"),
-        F.array_sort(F.array_except("of_a", "of_b")).alias("new"),
-        F.array_sort(F.array_except("of_b", "of_a")).alias("lost"),
+    members, centres = members.withColumn("component", F.col("node")), 1
+    links = sets.select(F.col("node").alias("a"), F.col("node").alias("b"))
+    while not members.isEmpty():
+        to_centre = compared_to_centres(members, sets, likeness, centres).checkpoint()
+        groups = connected_components(links.union(to_centre.where("similar").select("a", F.col("centre").alias("b")))).checkpoint()
+        links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        members, centres = members_apart(to_centre, groups).checkpoint(), LATER_CENTRES
+    return links
+
+
+def compared_to_centres(members: DataFrame, sets: DataFrame, likeness: Likeness, centres: int) -> DataFrame:
+    """Members (key, node, component, rows) of each key's group next to its up to ``centres`` centres: are they similar?
+
+    A group whose members are all centres is done with. Otherwise
+    ``differences`` holds the shingles in which a member differs from the
+    main centre: the first ones, one more than similar sets can differ in.
+    """
+    weight = members.groupBy("node").agg(F.sum("rows").alias("weight"))
+    chosen = (
+        members.join(weight, "node")
+        .groupBy("key", F.pmod(F.hash("node"), F.lit(centres)).alias("slot"))
+        .agg(F.max(F.struct("weight", "node", "component")).alias("centre"))
+        .groupBy("key")
+        .agg(F.collect_list("centre").alias("centres"))
     )
-    # New shingles come before lost ones: few sets share them.
-    marked = lambda side, is_new: F.transform(side, lambda s: F.struct(s.alias("shingle"), F.lit(is_new).alias("is_new")))
-    listed = F.concat(marked("new", True), marked("lost", False))
-    to_centre = to_centre.select(
-        "a", "centre", "similar", "most", F.size("new").alias("new"), F.size("lost").alias("lost"),
-        F.slice(listed, F.lit(1), F.col("most") + 1).alias("differences"),
-    ).checkpoint()
-    marks = to_centre.select("a", "centre", "similar", "most", "new", "lost", F.explode("differences").alias("at"))
-    far = marks.where("NOT similar").drop("similar")
-    others = marks.select("centre", "at", F.col("a").alias("b"), F.col("similar").alias("near"), F.col("new").alias("new_b"), F.col("lost").alias("lost_b"))
-    # Sets that meet at a lost shingle and at no new one differ in all of their new ones.
-    apart = F.when(F.col("at.is_new"), F.abs(F.col("new") - F.col("new_b"))).otherwise(F.col("new") + F.col("new_b"))
-    rest = (
-        far.join(others, ["centre", "at"])
-        .where("a <> b AND (near OR a < b)")
-        .where(apart + F.abs(F.col("lost") - F.col("lost_b")) <= F.col("most"))
-        .select("a", "b")
-        .distinct()
+    open_group = F.col("rows") > F.size("centres")
+    beside = members.join(chosen, "key").select(
+        F.col("node").alias("a"), "component", open_group.alias("open"), F.array_max("centres")["node"].alias("main"), F.explode("centres").alias("centre")
+    )
+    splits = F.col("open") & (F.col("centre.node") == F.col("main"))
+    pairs = (
+        beside.where(F.col("a") != F.col("centre.node"))
+        .where(splits | (F.col("component") != F.col("centre.component")) & (F.col("open") | (F.col("a") < F.col("centre.node"))))
+        .groupBy("a", F.col("centre.node").alias("b"))
+        .agg(F.max(splits).alias("splits"))
     )
-    return to_centre.where("similar").select("a", F.col("centre").alias("b")).union(
-        compared(rest, sets, likeness).where("similar").select("a", "b")
+    # New shingles come before lost ones: few sets share them.
+    marked = lambda side, is_new: F.transform(side, lambda s: F.struct(F.lit(is_new).alias("is_new"), s.alias("shingle")))
+    new, lost = F.array_sort(F.array_except("of_a", "of_b")), F.array_sort(F.array_except("of_b", "of_a"))
+    most = F.floor(F.size("of_a").cast("long") * (likeness.whole - likeness.part) / likeness.part).cast("int")
+    differences = F.slice(F.concat(marked(new, True), marked(lost, False)), F.lit(1), most + 1)
+    return compared(pairs, sets, likeness).select("a", F.col("b").alias("centre"), "similar", F.when(F.col("splits"), differences).alias("differences"))
+
+
+def members_apart(to_centre: DataFrame, groups: DataFrame) -> DataFrame:
+    """New groups (key, node, component, rows) of sets that may be similar but aren't linked so far.
+
+    A key is a centre and one shingle in which sets differ from it. Groups
+    that links connect already are left out. No group holds its old centre,
+    so repeating this comes to an end.
+    """
+    marks = to_centre.select(F.col("a").alias("node"), F.explode("differences").alias("at"), "centre")
+    keyed = marks.select("node", F.xxhash64("centre", "at").alias("key")).join(groups, "node")
+    apart = keyed.groupBy("key").agg(
+        F.count("node").alias("rows"), F.min("component").alias("first"), F.max("component").alias("last"),
+        F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("content"),
     )
+    # Copies often share several changed words, which gives equal groups; one of them is enough.
+    apart = apart.where("first <> last").groupBy("content", "rows").agg(F.min("key").alias("key"))
+    return keyed.join(apart.select("key", "rows"), "key").select("key", "node", "component", "rows")
 
 
 def near_copy_groups(
