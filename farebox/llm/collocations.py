@@ -27,7 +27,7 @@ SAMPLE_COUNT = 2
 # proposed one are counted too, so a crowded table saves less work but changes no result.
 TABLE_BITS = 27
 SLICE_BYTES = 2 << 20
-COUNTS_SCHEMA = "lang string, n_words int, phrase string, key long, known boolean, n long"
+COUNTS_SCHEMA = "lang string, n_words int, phrase string, n long"
 
 _BREAKS = byte_flags(b".,;:!?\n\x0b\x0c\r")
 _GAPS = _BREAKS | byte_flags(b" \t")
@@ -50,59 +50,69 @@ def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
     return spans.take(pa.array(np.arange(0, 2 * len(starts), 2)))
 
 
-def _phrase_counts(part: pa.RecordBatch, hasher: SpanHasher, longest: int, before, now):
-    """Counted phrases of one slice of texts, by length, as (lang, length, phrase, key, known, count) columns.
+class _Words:
+    """The words of one slice of texts, lower-cased: their places, languages and hashes, and which continue a phrase."""
+
+    def __init__(self, part: pa.RecordBatch, hasher: SpanHasher):
+        data, starts, _ = text_bytes(part.column("text"))
+        data = _LOWER[data]
+        self.first, last, self.rows = runs(~_GAPS[data], starts)
+        langs = part.column("lang").dictionary_encode()
+        self.langs, self.lang = langs.dictionary, langs.indices.to_numpy()[self.rows]
+        seeds = np.array([hash_text(name) for name in self.langs.to_pylist()], dtype=np.uint64)
+        self.keys = mix(hasher.spans(hasher.prefixes(data), self.first, last) ^ seeds[self.lang])
+        cut = count_in(_BREAKS[data], last[:-1], self.first[1:]) > 0
+        self.follows = np.append((self.rows[1:] == self.rows[:-1]) & ~cut, False)
+        self.strings = _strings(data, self.first, last) if len(self.first) else pa.array([], pa.large_string())
+
+
+def _longer(keys: np.ndarray, word_keys: np.ndarray) -> np.ndarray:
+    """The keys of phrases with one more word."""
+    return mix(keys * _STEP + word_keys)
+
+
+def _phrase_counts(words: _Words, longest: int, before, now):
+    """Counted phrases of one slice of texts, by length, as (lang, length, phrase, count) columns.
 
     Without ``now`` every phrase counts. Otherwise a phrase of several words
     counts if ``now`` holds both its parts with one word less and ``before``
     doesn't, and words count only on the first pass, without ``before``.
     """
-    data, starts, _ = text_bytes(part.column("text"))
-    data = _LOWER[data]
-    first, last, rows = runs(~_GAPS[data], starts)
-    if len(first) == 0:
+    size = len(words.first)
+    if size == 0:
         return
-    langs = part.column("lang").dictionary_encode()
-    lang = langs.indices.to_numpy()[rows]
-    seeds = np.array([hash_text(name) for name in langs.dictionary.to_pylist()], dtype=np.uint64)
-    present, totals = np.unique(lang, return_counts=True)
-    yield langs.dictionary.take(pa.array(present)), 0, None, None, None, totals
-
-    words = _strings(data, first, last)
-    coded = words.dictionary_encode()
-    word_keys = mix(hasher.spans(hasher.prefixes(data), first, last) ^ seeds[lang])
-    follows = np.append((rows[1:] == rows[:-1]) & (count_in(_BREAKS[data], last[:-1], first[1:]) == 0), False)
+    if before is None:
+        present, totals = np.unique(words.lang, return_counts=True)
+        yield words.langs.take(pa.array(present)), 0, pa.array([""] * len(present)), totals
 
     # Exact codes number the phrases of each length: first the words, then pairs of (shorter phrase, next word).
-    at = np.arange(len(first))
-    both = lang.astype(np.int64) * len(coded.dictionary) + coded.indices.to_numpy()
+    coded = words.strings.dictionary_encode()
+    both = words.lang.astype(np.int64) * len(coded.dictionary) + coded.indices.to_numpy()
     _, index, word_codes, counts = np.unique(both, return_index=True, return_inverse=True, return_counts=True)
-    codes, keys = word_codes, word_keys
+    at, codes, keys = np.arange(size), word_codes, words.keys
     for n in range(1, longest + 1):
         if n > 1:
-            # at: starts of the shorter phrases; keep those that another word follows.
-            goes_on = follows[at + n - 2]
-            shorter_now, shorter_before = np.zeros((2, len(first)), dtype=bool)
-            shorter_now[at] = _in_table(now, keys) if now is not None else True
-            shorter_before[at] = _in_table(before, keys)
-            known_start = at[goes_on]
-            wanted = shorter_now[known_start] & shorter_now[np.minimum(known_start + 1, len(first) - 1)]
-            all_codes = np.zeros(len(first), dtype=np.int64)
+            # The parts of a phrase start at its own first word and at the next one.
+            held_now, held_before, all_codes = np.zeros(size, bool), np.zeros(size, bool), np.zeros(size, np.int64)
+            held_now[at] = True if now is None else _in_table(now, keys)
+            held_before[at] = _in_table(before, keys)
             all_codes[at] = codes
-            keys = mix(keys[goes_on] * _STEP + word_keys[known_start + n - 1])
-            at = known_start
-            pairs = all_codes[at] * (int(word_codes.max()) + 1) + word_codes[at + n - 1]
-            counted = wanted & ~(shorter_before[at] & shorter_before[np.minimum(at + 1, len(first) - 1)])
-            _, codes = np.unique(pairs, return_inverse=True) if n < longest else (None, pairs)
+            goes_on = words.follows[at + n - 2]
+            at, keys = at[goes_on], keys[goes_on]
+            keys = _longer(keys, words.keys[at + n - 1])
+            counted = held_now[at] & held_now[at + 1] & ~(held_before[at] & held_before[at + 1])
+            codes = all_codes[at] * (int(word_codes.max()) + 1) + word_codes[at + n - 1]
+            if n < longest:
+                _, codes = np.unique(codes, return_inverse=True)
             _, index, counts = np.unique(codes[counted], return_index=True, return_counts=True)
             index = np.flatnonzero(counted)[index]
         elif before is not None:
             continue
         begin = at[index]
-        phrase = words.take(pa.array(begin))
+        phrase = words.strings.take(pa.array(begin))
         for k in range(1, n):
-            phrase = pc.binary_join_element_wise(phrase, words.take(pa.array(begin + k)), pa.scalar(" ", pa.large_string()))
-        yield langs.dictionary.take(pa.array(lang[begin])), n, phrase, keys[index], _in_table(now, keys[index]), counts
+            phrase = pc.binary_join_element_wise(phrase, words.strings.take(pa.array(begin + k)), pa.scalar(" ", pa.large_string()))
+        yield words.langs.take(pa.array(words.lang[begin])), n, phrase, counts
 
 
 def hash_text(text: str) -> int:
@@ -121,35 +131,43 @@ def _count_phrases(docs: DataFrame, longest: int, before=None, now=None) -> Data
         tables = [None if t is None else np.frombuffer(t.value, dtype=np.uint8) for t in (before, now)]
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
-                for lang, n_words, phrase, key, known, n in _phrase_counts(part, hasher, longest, *tables):
-                    size = len(n)
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            lang.cast(pa.string()),
-                            pa.array(np.full(size, n_words, dtype=np.int32)),
-                            pa.array([""] * size) if phrase is None else phrase.cast(pa.string()),
-                            pa.array(np.zeros(size, np.int64) if key is None else key.view(np.int64)),
-                            pa.array(np.zeros(size, bool) if known is None else known),
-                            pa.array(n.astype(np.int64)),
-                        ],
-                        ["lang", "n_words", "phrase", "key", "known", "n"],
-                    )
-
-    found = docs.mapInArrow(count, COUNTS_SCHEMA)
-    return found.groupBy("lang", "n_words", "phrase", "key", "known").agg(F.sum("n").alias("n"))
-
-
-def _hash_table(phrases: DataFrame, add_to: np.ndarray | None = None) -> np.ndarray:
-    """The bits of the phrases' keys in a table of fixed size, with those of ``add_to``."""
+                for lang, n_words, phrase, n in _phrase_counts(_Words(part, hasher), longest, *tables):
+                    lengths = pa.array(np.full(len(n), n_words, dtype=np.int32))
+                    columns = [lang.cast(pa.string()), lengths, phrase.cast(pa.string()), pa.array(n.astype(np.int64))]
+                    yield pa.RecordBatch.from_arrays(columns, ["lang", "n_words", "phrase", "n"])
+
+    return docs.mapInArrow(count, COUNTS_SCHEMA).groupBy("lang", "n_words", "phrase").agg(F.sum("n").alias("n"))
+
+
+def _keys(phrases: DataFrame) -> DataFrame:
+    """The ``key`` of each phrase (lang, phrase) under which it stands in a hash table."""
+
+    def run(batches):
+        hasher = SpanHasher()
+        for batch in batches:
+            for part in slices(batch, "text"):
+                words = _Words(part, hasher)
+                begin = np.flatnonzero(np.diff(words.rows, prepend=-1))
+                keys, lengths = words.keys[begin], np.diff(np.append(begin, len(words.rows)))
+                for k in range(1, int(lengths.max(initial=1))):
+                    more = lengths > k
+                    keys[more] = _longer(keys[more], words.keys[begin[more] + k])
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["key"])
+
+    return phrases.select("lang", F.col("phrase").alias("text")).mapInArrow(run, "key long")
+
+
+def _hash_table(phrases: DataFrame) -> np.ndarray:
+    """The bits of the phrases' keys in a table of fixed size."""
     position = F.shiftrightunsigned("key", 64 - TABLE_BITS)
     blocks = (
-        phrases.select(F.shiftright(position, 15).alias("block"), position.bitwiseAND(32767).alias("bit"))
+        _keys(phrases).select(F.shiftright(position, 15).alias("block"), position.bitwiseAND(32767).alias("bit"))
         .groupBy("block")
         .agg(F.bitmap_construct_agg("bit").alias("bits"))
     )
-    table = np.zeros(1 << (TABLE_BITS - 3), dtype=np.uint8) if add_to is None else add_to.copy()
+    table = np.zeros(1 << (TABLE_BITS - 3), dtype=np.uint8)
     for block, bits in blocks.collect():
-        table[block * 4096 : (block + 1) * 4096] |= np.frombuffer(bits, dtype=np.uint8)
+        table[block * 4096 : (block + 1) * 4096] = np.frombuffer(bits, dtype=np.uint8)
     return table
 
 
@@ -168,14 +186,13 @@ def frequent_phrases(docs: DataFrame, min_count: int, longest: int) -> DataFrame
     while True:
         shared = [None if t is None else spark.sparkContext.broadcast(t.tobytes()) for t in (before, now)]
         counts = _count_phrases(docs, longest, *shared).where(f"n >= {min_count} OR n_words = 0")
-        if passes:
-            counts = counts.where("n_words > 0")
         counts.write.parquet(f"{folder}/{passes}")
-        missed = spark.read.parquet(f"{folder}/{passes}").where(f"NOT known AND n_words BETWEEN 1 AND {longest - 1}")
+        frequent = spark.read.parquet(f"{folder}/{passes}").where(f"n_words BETWEEN 1 AND {longest - 1}")
         passes += 1
-        if missed.isEmpty():
+        found = now | _hash_table(frequent)
+        if (found == now).all():
             break
-        before, now = now, _hash_table(missed, now)
+        before, now = now, found
     return spark.read.parquet(*(f"{folder}/{k}" for k in range(passes))).select("lang", "n_words", "phrase", "n")
 
 

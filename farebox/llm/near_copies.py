@@ -34,7 +34,7 @@ from farebox.sources.scratch import ensure_checkpoint_dir
 BITS = 52
 BROADCAST_IDS = 1_000_000
 # Groups that the first comparison leaves open are small or mixed; several centres at once settle them sooner.
-LATER_CENTRES = 8
+LATER_CENTRES = 32
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -223,12 +223,14 @@ def similar_links(docs: DataFrame, signed: DataFrame, likeness: Likeness) -> Dat
         wanted = F.broadcast(wanted)
     sets = full_sets(docs.join(wanted, "id").select("node", "text"), likeness).dropDuplicates(["node"]).checkpoint()
 
-    members, centres = members.withColumn("component", F.col("node")), 1
+    members, centres, groups = members.withColumn("component", F.col("node")), 1, None
     links = sets.select(F.col("node").alias("a"), F.col("node").alias("b"))
     while not members.isEmpty():
         to_centre = compared_to_centres(members, sets, likeness, centres).checkpoint()
-        groups = connected_components(links.union(to_centre.where("similar").select("a", F.col("centre").alias("b")))).checkpoint()
-        links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        found = to_centre.where("similar").select("a", F.col("centre").alias("b"))
+        if groups is None or not found.isEmpty():
+            groups = connected_components(links.union(found)).checkpoint()
+            links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
         members, centres = members_apart(to_centre, groups).checkpoint(), LATER_CENTRES
     return links
 
