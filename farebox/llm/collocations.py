@@ -26,7 +26,7 @@ SAMPLE_COUNT = 2
 # Proposed phrases are looked up in a table of hash bits of this fixed size. Phrases that share a bit with a
 # proposed one are counted too, so a crowded table saves less work but changes no result.
 TABLE_BITS = 27
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 COUNTS_SCHEMA = "lang string, n_words int, phrase string, n long"
 
 _BREAKS = byte_flags(b".,;:!?\n\x0b\x0c\r")

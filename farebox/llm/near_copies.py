@@ -227,10 +227,10 @@ def similar_links(docs: DataFrame, signed: DataFrame, likeness: Likeness) -> Dat
     links = sets.select(F.col("node").alias("a"), F.col("node").alias("b"))
     while not members.isEmpty():
         to_centre = compared_to_centres(members, sets, likeness, centres).checkpoint()
-        found = to_centre.where("similar").select("a", F.col("centre").alias("b"))
-        if groups is None or not found.isEmpty():
-            groups = connected_components(links.union(found)).checkpoint()
-            links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        links = links.union(to_centre.where("similar").select("a", F.col("centre").alias("b")))
+        if groups is None:
+            # The first comparison links most copies. Later ones add too little to group the sets anew each time.
+            groups = connected_components(links).checkpoint()
         members, centres = members_apart(to_centre, groups).checkpoint(), LATER_CENTRES
     return links
 
@@ -273,7 +273,7 @@ def members_apart(to_centre: DataFrame, groups: DataFrame) -> DataFrame:
     """New groups (key, node, component, rows) of sets that may be similar but aren't linked so far.
 
     A key is a centre and one shingle in which sets differ from it. Groups
-    that links connect already are left out. No group holds its old centre,
+    that the first links connect are left out. No group holds its old centre,
     so repeating this comes to an end.
     """
     marks = to_centre.select(F.col("a").alias("node"), F.explode("differences").alias("at"), "centre")
