@@ -238,14 +238,15 @@ def similar_links(docs: DataFrame, signed: DataFrame, likeness: Likeness) -> Dat
 def compared_to_centres(members: DataFrame, sets: DataFrame, likeness: Likeness, centres: int) -> DataFrame:
     """Members (key, node, component, rows) of each key's group next to its up to ``centres`` centres: are they similar?
 
-    A group whose members are all centres is done with. Otherwise
-    ``differences`` holds the shingles in which a member differs from the
+    In a group of up to ``centres`` members all are centres, and the group is
+    done with. A larger one has a centre for each hash slot, and its
+    ``differences`` hold the shingles in which a member differs from the
     main centre: the first ones, one more than similar sets can differ in.
     """
     weight = members.groupBy("node").agg(F.sum("rows").alias("weight"))
     chosen = (
         members.join(weight, "node")
-        .groupBy("key", F.pmod(F.hash("node"), F.lit(centres)).alias("slot"))
+        .groupBy("key", F.when(F.col("rows") <= centres, F.col("node")).otherwise(F.pmod(F.hash("node"), F.lit(centres))).alias("slot"))
         .agg(F.max(F.struct("weight", "node", "component")).alias("centre"))
         .groupBy("key")
         .agg(F.collect_list("centre").alias("centres"))
