@@ -34,7 +34,7 @@ from farebox.sources.scratch import ensure_checkpoint_dir
 BITS = 52
 BROADCAST_IDS = 1_000_000
 # Groups that the first comparison leaves open are small or mixed; several centres at once settle them sooner.
-LATER_CENTRES = 32
+LATER_CENTRES = 8
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -251,17 +251,12 @@ def compared_to_centres(members: DataFrame, sets: DataFrame, likeness: Likeness,
         .groupBy("key")
         .agg(F.collect_list("centre").alias("centres"))
     )
-    open_group = F.col("rows") > F.size("centres")
-    beside = members.join(chosen, "key").select(
-        F.col("node").alias("a"), "component", open_group.alias("open"), F.array_max("centres")["node"].alias("main"), F.explode("centres").alias("centre")
-    )
-    splits = F.col("open") & (F.col("centre.node") == F.col("main"))
-    pairs = (
-        beside.where(F.col("a") != F.col("centre.node"))
-        .where(splits | (F.col("component") != F.col("centre.component")) & (F.col("open") | (F.col("a") < F.col("centre.node"))))
-        .groupBy("a", F.col("centre.node").alias("b"))
-        .agg(F.max(splits).alias("splits"))
-    )
+    is_open = F.col("rows") > F.size("centres")
+    splits = lambda centre: is_open & (centre["node"] == F.array_max("centres")["node"])
+    unlinked = lambda centre: (F.col("component") != centre["component"]) & (is_open | (F.col("node") < centre["node"]))
+    wanted = F.filter("centres", lambda c: (c["node"] != F.col("node")) & (splits(c) | unlinked(c)))
+    beside = F.transform(wanted, lambda c: F.struct(c["node"].alias("b"), splits(c).alias("splits")))
+    pairs = members.join(chosen, "key").select(F.col("node").alias("a"), F.inline(beside)).groupBy("a", "b").agg(F.max("splits").alias("splits"))
     # New shingles come before lost ones: few sets share them.
     marked = lambda side, is_new: F.transform(side, lambda s: F.struct(F.lit(is_new).alias("is_new"), s.alias("shingle")))
     new, lost = F.array_sort(F.array_except("of_a", "of_b")), F.array_sort(F.array_except("of_b", "of_a"))
