@@ -34,7 +34,7 @@ from farebox.sources.scratch import ensure_checkpoint_dir
 BITS = 52
 BROADCAST_IDS = 1_000_000
 # Groups that the first comparison leaves open are small or mixed; several centres at once settle them sooner.
-LATER_CENTRES = 8
+LATER_CENTRES = 32
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
