@@ -12,7 +12,8 @@ Sets that share a key aren't paired with each other. Each is compared with one
 centre, the set of the key's group that shares most keys with others. Two sets
 that are similar to each other but not to their centre must share some of the
 shingles in which they differ from it; those pairs are found by a second join
-on these differences. Every comparison is made on the full sets.
+on these differences, which leaves out pairs that differ too much by the place
+of the first difference they share. Every comparison is made on the full sets.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.components import connected_components
+from farebox.llm.steps import finished_shuffles_removed
 from farebox.llm.text_arrays import SPACE, SpanHasher, mix, runs, slices, text_bytes
 from farebox.sources.scratch import ensure_checkpoint_dir
 
@@ -228,6 +230,7 @@ def similar_links(docs: DataFrame, signed: DataFrame, likeness: Likeness) -> Dat
         "a",
         F.col("b").alias("centre"),
         "similar",
+        F.size("of_a").cast("long").alias("size"),
         F.floor(F.size("of_a").cast("long") * (likeness.whole - likeness.part) / likeness.part).cast("int").alias("most"),
         F.array_sort(F.array_except("of_a", "of_b")).alias("new"),
         F.array_sort(F.array_except("of_b", "of_a")).alias("lost"),
@@ -236,19 +239,24 @@ def similar_links(docs: DataFrame, signed: DataFrame, likeness: Likeness) -> Dat
     marked = lambda side, is_new: F.transform(side, lambda s: F.struct(s.alias("shingle"), F.lit(is_new).alias("is_new")))
     listed = F.concat(marked("new", True), marked("lost", False))
     to_centre = to_centre.select(
-        "a", "centre", "similar", "most", F.size("new").alias("new"), F.size("lost").alias("lost"),
+        "a", "centre", "similar", "size", F.size("new").alias("new"), F.size("lost").alias("lost"),
         F.slice(listed, F.lit(1), F.col("most") + 1).alias("differences"),
     ).checkpoint()
-    marks = to_centre.select("a", "centre", "similar", "most", "new", "lost", F.explode("differences").alias("at"))
+    marks = to_centre.select("a", "centre", "similar", "size", "new", "lost", F.posexplode("differences").alias("place", "at"))
     far = marks.where("NOT similar").drop("similar")
-    others = marks.select("centre", "at", F.col("a").alias("b"), F.col("similar").alias("near"), F.col("new").alias("new_b"), F.col("lost").alias("lost_b"))
-    # Sets that meet at a lost shingle and at no new one differ in all of their new ones.
-    apart = F.when(F.col("at.is_new"), F.abs(F.col("new") - F.col("new_b"))).otherwise(F.col("new") + F.col("new_b"))
+    others = marks.select("centre", "at", *(F.col(c).alias(f"{c}_b") for c in ("a", "similar", "size", "new", "lost", "place")))
+    # At the first difference that two sets share, all earlier ones of both are theirs alone, and of
+    # the later ones at least as many as one has more than the other.
+    later = lambda kind: F.abs(F.col(kind) - F.col("place") - F.col(f"{kind}_b") + F.col("place_b"))
+    alone = F.col("place") + F.col("place_b") + F.when(
+        F.col("at.is_new"), later("new") + F.abs(F.col("lost") - F.col("lost_b"))
+    ).otherwise(F.abs(F.col("new") + F.col("lost") - F.col("place") - F.col("new_b") - F.col("lost_b") + F.col("place_b")))
+    most = (F.col("size") + F.col("size_b")) * (likeness.whole - likeness.part)
     rest = (
         far.join(others, ["centre", "at"])
-        .where("a <> b AND (near OR a < b)")
-        .where(apart + F.abs(F.col("lost") - F.col("lost_b")) <= F.col("most"))
-        .select("a", "b")
+        .where("a <> a_b AND (similar_b OR a < a_b)")
+        .where(alone * (likeness.whole + likeness.part) <= most)
+        .select("a", F.col("a_b").alias("b"))
         .distinct()
     )
     return to_centre.where("similar").select("a", F.col("centre").alias("b")).union(
@@ -272,8 +280,10 @@ def near_copy_groups(
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     likeness = Likeness(shingle_words, similarity)
-    signed = signatures(docs, likeness).checkpoint()
-    groups = connected_components(similar_links(docs.where("id IS NOT NULL"), signed.where("id IS NOT NULL"), likeness))
+    with finished_shuffles_removed(docs.sparkSession):
+        signed = signatures(docs, likeness).checkpoint()
+        links = similar_links(docs.where("id IS NOT NULL"), signed.where("id IS NOT NULL"), likeness).checkpoint()
+        groups = connected_components(links)
     classes = signed.groupBy("node").agg(F.min("id").alias("smallest")).join(groups, "node", "left")
     classes = classes.withColumn("component", F.coalesce("component", "node"))
     named = classes.groupBy("component").agg(F.min("smallest").alias("component_id"))
