@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from farebox.plans.jobs import PeriodCollision, read_reconciled
-from farebox.schemas import CANONICAL_SCHEMA
+from farebox.schemas import CANONICAL_SCHEMA, PERIOD
 from farebox.sources.files import describe_listing, schema_fingerprints
 from farebox.sources.sinks import make_folder, sink_parquet_once, sink_periods
 
@@ -100,29 +101,35 @@ def stage_canonical_batches(
     checkpoint: str,
     files_per_trigger: int = 1,
     available_now: bool = True,
+    with_period: bool = False,
 ) -> StreamingQuery:
     """Append the canonical rows of arriving files as one folder per micro-batch.
 
     The folder of a batch is written once: a replayed batch finds it
     committed and writes nothing, so a stream reading ``staged_root`` sees
-    every row exactly once.
+    every row exactly once. ``with_period`` keeps the month of each row's file.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        trips = reconcile_arrivals(batch, raw_root, f"{checkpoint.rstrip('/')}/arrived", batch_id).drop("period")
+        trips = reconcile_arrivals(batch, raw_root, f"{checkpoint.rstrip('/')}/arrived", batch_id)
+        trips = trips if with_period else trips.drop("period")
         sink_parquet_once(trips, f"{staged_root.rstrip('/')}/batch={batch_id}")
 
     return _start(file_arrivals(spark, raw_root, files_per_trigger), handle, checkpoint, available_now,
                   f"stage-{abs(hash(staged_root)) % 10**6}")
 
 
-def canonical_stream(spark: SparkSession, staged_root: str, files_per_trigger: int | None = None) -> DataFrame:
+def canonical_stream(
+    spark: SparkSession, staged_root: str, files_per_trigger: int | None = None, with_period: bool = False
+) -> DataFrame:
     """Canonical trips as a stream over the staged batch folders.
 
-    The folder is created if the first batch hasn't arrived yet.
+    The folder is created if the first batch hasn't arrived yet. ``with_period``
+    reads the month of each row's file too, if it was staged.
     """
     make_folder(spark, staged_root)
-    reader = spark.readStream.schema(CANONICAL_SCHEMA).option("recursiveFileLookup", "true")
+    schema = StructType([*CANONICAL_SCHEMA.fields, StructField(PERIOD, StringType())]) if with_period else CANONICAL_SCHEMA
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(staged_root)

@@ -7,6 +7,8 @@ Files are slices of the sf0.001 tables written here (test input only).
 from __future__ import annotations
 
 import os
+from collections import Counter
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from farebox.operators.quality import clean
 from farebox.plans.inputs import canonical_trips, table_path
 from farebox.schemas import CANONICAL_COLUMNS, CANONICAL_SCHEMA, CLEANED_SCHEMA
 from farebox.sources.readers import scan_partitioned
-from farebox.streaming import arrivals, continuous
+from farebox.streaming import arrivals, continuous, hourly
 from tests.compare import rows_equal
 from tests.test_file_jobs import _write_file
 
@@ -126,3 +128,40 @@ def test_second_file_of_a_period_is_refused(spark, small_tables, work_dir, files
     with pytest.raises(Exception, match="several arriving files"):
         ingest()
     assert first > 0 and spark.read.parquet(out).count() == first
+
+
+def test_hours_are_final_once_written(spark, work_dir):
+    # Made-up trips: (month of the file, pickup).
+    files = [
+        ("2021-01", ["2020-12-31 00:00:00", "2021-01-05 10:59:59", "2021-01-05 10:00:00", "2021-02-01 23:59:59", "2021-02-02 00:00:00", "2009-01-01 00:10:00"]),
+        ("2021-02", ["2021-01-31 00:00:00", "2021-02-01 23:00:00", "2021-01-30 23:59:59", "2021-02-14 08:00:00", "2098-06-01 00:00:00"]),
+        ("2021-03", ["2021-03-03 08:30:00", "2021-02-28 01:00:00", "2009-01-01 00:50:00"]),
+    ]
+    staged, out, ckpt = f"{work_dir}/staged", f"{work_dir}/demand", f"{work_dir}/ckpt"
+    expected, seen = Counter(), []
+
+    def count():
+        trips = arrivals.canonical_stream(spark, staged, with_period=True)
+        for query in hourly.count_hours(trips, out, ckpt):
+            query.awaitTermination()
+        return {(r.pickup_location_id, r.pickup_hour, r.misdated): r.trips for r in hourly.read_hours(spark, out).collect()}
+
+    for number, (period, pickups) in enumerate(files):
+        first = datetime.strptime(period, "%Y-%m")
+        following = (first + timedelta(days=31)).replace(day=1)
+        rows = []
+        for place, text in enumerate(pickups):
+            pickup, zone = datetime.fromisoformat(text), None if place == 1 else 7
+            misdated = not first - timedelta(days=1) <= pickup < following + timedelta(days=1)
+            expected[zone, pickup.replace(minute=0, second=0), misdated] += 1
+            values = {"tpep_pickup_datetime": pickup, "tpep_dropoff_datetime": pickup, "passenger_count": 1, "trip_distance": 2.0, "pickup_location_id": zone}
+            rows.append([values.get(c) for c in CANONICAL_COLUMNS])
+        spark.createDataFrame(rows, CANONICAL_SCHEMA).withColumn("period", F.lit(period)).write.parquet(f"{staged}/batch={number}")
+        seen.append(count())
+    hourly.end_stream(spark, staged)
+    last = count()
+    assert last == dict(expected)
+    # What was written of well-dated trips never changed, and hours were written before the end.
+    for before in seen:
+        assert all(last[key] == trips for key, trips in before.items() if not key[2])
+    assert any(not key[2] for key in seen[1])
