@@ -73,8 +73,9 @@ def drop_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     as_key = lambda column: F.coalesce(F.col(column).cast("string"), F.lit(""))
     keep = equal_text_groups(docs, id_column, text_column).select(
-        as_key("keep_id").alias("_key"), F.col("text_sha256").alias("_digest")
+        as_key("keep_id").alias("key"), F.col("text_sha256").alias("digest")
     )
-    rows = docs.withColumn("_key", as_key(id_column)).withColumn("_digest", F.sha2(normalised(text_column), 256))
+    # The document stays in one column, so that its columns may have any names.
+    rows = docs.select(F.struct("*").alias("doc"), as_key(id_column).alias("key"), F.sha2(normalised(text_column), 256).alias("digest"))
     # Joining and dropping on the same two columns moves each text once.
-    return rows.join(keep, ["_key", "_digest"], "left_semi").dropDuplicates(["_key", "_digest"]).select(docs.columns)
+    return rows.join(keep, ["key", "digest"], "left_semi").dropDuplicates(["key", "digest"]).select("doc.*")

@@ -164,10 +164,12 @@ def mixed_documents(docs: DataFrame, id_column: str = "doc_id", source_column: s
     as_key = lambda column: F.coalesce(F.col(column).cast("string"), F.lit(""))
     drawn = (
         mix_sources(docs, *keys)
-        .groupBy(as_key("doc_id").alias("_id"), F.col("size").alias("_size"))
-        .agg(F.sum("copies").alias("_copies"), F.count(F.lit(1)).alias("_rows"))
+        .groupBy(as_key("doc_id").alias("id"), "size")
+        .agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("rows"))
     )
-    rows = docs.withColumn("_id", as_key(id_column)).withColumn("_size", word_count(text_column)).join(drawn, ["_id", "_size"])
-    place = F.row_number().over(Window.partitionBy("_id", "_size").orderBy(F.lit(0)))
-    times = F.floor((F.col("_copies") + F.col("_rows") - place) / F.col("_rows")).cast("int")
-    return rows.withColumn("_times", times).where("_times > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
+    # The document stays in one column, so that its columns may have any names.
+    rows = docs.select(F.struct("*").alias("doc"), as_key(id_column).alias("id"), word_count(text_column).alias("size")).join(drawn, ["id", "size"])
+    place = F.row_number().over(Window.partitionBy("id", "size").orderBy(F.lit(0)))
+    times = F.floor((F.col("copies") + F.col("rows") - place) / F.col("rows")).cast("int")
+    taken = rows.withColumn("times", times).where("times > 0")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), "times"))).select("doc.*")

@@ -274,7 +274,7 @@ def near_copy_groups(
     Jaccard similarity of ``similarity`` or more. Texts without words, null
     ones included, are linked with nothing; texts of fewer words than a
     shingle count as one shingle. Rows without
-    an identifier link others but never name a component. Sets are told apart
+    an identifier have the component of an equal text, but link no near copies. Sets are told apart
     by 64-bit hashes of their content.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -302,4 +302,4 @@ def drop_near_copies(
     """
     groups = near_copy_groups(docs, id_column, text_column, shingle_words, similarity)
     dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs[id_column] == F.col("_dropped"), "left_anti")
+    return docs.join(dropped, docs[id_column] == dropped["_dropped"], "left_anti")
