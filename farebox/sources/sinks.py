@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -16,6 +17,22 @@ from farebox.schemas import PERIOD
 from farebox.sources.paths import check_output_path
 
 
+#: Files that one task may write at a time; with rows of more periods, it sorts the rest.
+OPEN_FILES = 100
+
+
+@contextmanager
+def _unsorted_writes(spark):
+    """Let a task write to several folders at once instead of sorting its rows by folder in memory."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _file_system(spark, path: str):
     location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
@@ -97,13 +114,14 @@ def sink_periods(df: DataFrame, output_path: str, inputs=(), partition: str = PE
     """
     check_output_path(output_path, inputs)
     seen = Observation()
-    (
-        df.observe(seen, F.collect_set(partition).alias("keys"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(output_path)
-    )
+    with _unsorted_writes(df.sparkSession):
+        (
+            df.observe(seen, F.collect_set(partition).alias("keys"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition)
+            .parquet(output_path)
+        )
     if processed:
         # Dynamic overwrite leaves the folder of a period that has no rows now as it was.
         for key in sorted(set(processed) - set(seen.get["keys"])):

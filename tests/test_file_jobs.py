@@ -11,6 +11,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from farebox.plans import jobs
@@ -18,7 +19,7 @@ from farebox.schemas import CANONICAL_SCHEMA
 from farebox.sources.files import file_schemas, list_source_files
 from farebox.sources.paths import scanned_file_name
 from farebox.sources.readers import scan_canonical_tree, scan_partitioned, scan_zone_csv
-from farebox.sources.sinks import finish_replacement, sink_parquet
+from farebox.sources.sinks import finish_replacement, sink_parquet, sink_periods
 
 T0 = dt.datetime(2021, 1, 3, 8, 0, 0)
 
@@ -108,6 +109,22 @@ def test_sink_overwrites(spark, work_dir):
         sink_parquet(df, target, inputs=[work_dir])
 
 
+def test_periods_are_written_without_sorting(spark, work_dir, monkeypatch):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before, during, write = spark.conf.get(name), [], DataFrameWriter.parquet
+
+    def noted(writer, *args, **options):
+        during.append(int(spark.conf.get(name)))
+        return write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    # More periods than a task may write at a time.
+    rows = spark.range(0, 1200, 1, 1).select("id", F.concat(F.lit("p"), F.col("id") % 120).alias("period"))
+    sink_periods(rows, f"{work_dir}/periods")
+    assert during[0] > 1 and spark.conf.get(name) == before
+    assert sorted(map(tuple, spark.read.parquet(f"{work_dir}/periods").collect())) == sorted(map(tuple, rows.collect()))
+
+
 def test_zone_csv_keeps_text(spark, work_dir):
     path = f"{work_dir}/zones.csv"
     with open(path, "w", encoding="utf-8") as f:
