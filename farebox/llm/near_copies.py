@@ -8,22 +8,27 @@ match by chance; each set leaves out its smallest ones, which extra segments
 make up for. The smallest sets differ in one shingle at most: their keys are
 the whole set and the set without each one of its shingles.
 
-Sets that share a key aren't paired with each other. Each is compared with one
-centre, the set of the key's group that shares most keys with others. Two sets
-that are similar to each other but not to their centre must share some of the
-shingles in which they differ from it; those pairs are found by a second join
-on these differences, which leaves out pairs that differ too much by the place
-of the first difference they share. Every comparison is made on the full sets.
+Where few sets share a key, they are paired. A larger group isn't: each of its
+sets is compared with a reference, the shingles that most of the group has.
+Of the pairs that don't share a difference from the reference, all similar
+ones are similar to the set that fits it best, so links to that set stand for
+them. The other pairs are found by a join on these differences.
+
+Each set has a sketch, a few bits that show a least number of shingles in
+which two sets differ. It rules out most pairs before full sets are fetched.
+Every other pair is compared in full.
 """
 
 from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.components import connected_components
@@ -33,6 +38,12 @@ from farebox.sources.scratch import ensure_checkpoint_dir
 
 BITS = 52
 BROADCAST_IDS = 1_000_000
+#: Sets that share a key are paired up to this number.
+PAIRED = 8
+#: 64-bit words of a sketch, and of the shorter one that a set's differences carry.
+SKETCH_WORDS, SHORT_WORDS = 16, 4
+#: So many sets of a group make up its reference. It decides how many pairs are compared, not which links are found.
+REFERENCE_SETS = 8
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -156,8 +167,24 @@ def join_keys(shingles: np.ndarray, bounds: np.ndarray, likeness: Likeness) -> t
     return keys[order], texts[order]
 
 
+def sketches(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each text, whether an odd number of its shingles falls on each bit.
+
+    Every shingle in which two sets differ changes one bit, so they differ in at least as many shingles as bits.
+    """
+    bits = 64 * SKETCH_WORDS
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    odd = np.bincount(owner * bits + (shingles % np.uint64(bits)).astype(np.int64), minlength=(len(bounds) - 1) * bits) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def changed_bits(one: str, two: str, words: int) -> Column:
+    """How many bits of two sketch columns differ."""
+    return reduce(add, (F.bit_count(F.get(one, F.lit(i)).bitwiseXOR(F.get(two, F.lit(i)))) for i in range(words)))
+
+
 def signatures(docs: DataFrame, likeness: Likeness, with_keys: bool = False) -> DataFrame:
-    """(id, text) -> id, n_shingles, node (identity of the set; null if empty) and, if asked for, its join keys."""
+    """(id, text) -> id, n_shingles, node (identity of the set; null if empty) and its sketch or, if asked for, its join keys."""
 
     def sign(batches):
         hasher = SpanHasher()
@@ -175,10 +202,13 @@ def signatures(docs: DataFrame, likeness: Likeness, with_keys: bool = False) ->
                     keys, texts = join_keys(shingles, bounds, likeness)
                     offsets = np.searchsorted(texts, np.arange(len(bounds))).astype(np.int32)
                     columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.view(np.int64))))
+                else:
+                    offsets = np.arange(len(bounds), dtype=np.int32) * SKETCH_WORDS
+                    columns.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(sketches(shingles, bounds))))
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     id_type = docs.schema["id"].dataType.simpleString()
-    names = ["id", "n_shingles", "node"] + ["keys"] * with_keys
+    names = ["id", "n_shingles", "node", "keys" if with_keys else "sketch"]
     types = [id_type, "bigint", "bigint", "array<bigint>"]
     return docs.mapInArrow(sign, ", ".join(f"{name} {kind}" for name, kind in zip(names, types)))
 
@@ -197,71 +227,121 @@ def full_sets(docs: DataFrame, likeness: Likeness) -> DataFrame:
     return docs.mapInArrow(collect, "node bigint, shingles array<bigint>")
 
 
-def compared(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """``pairs`` (a, b) with their sets and whether they are similar."""
+def similar_pairs(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose full sets are similar."""
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     two = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     both = pairs.join(one, "a").join(two, "b").withColumn("common", F.size(F.array_intersect("of_a", "of_b")).cast("long"))
     union = F.size("of_a") + F.size("of_b") - F.col("common")
-    return both.withColumn("similar", likeness.whole * F.col("common") >= likeness.part * union).drop("common")
+    return both.where(likeness.whole * F.col("common") >= likeness.part * union).select("a", "b")
 
 
-def similar_links(docs: DataFrame, signed: DataFrame, likeness: Likeness) -> DataFrame:
-    """Links (a, b) between distinct sets that connect every group of similar ones."""
-    # Equal sets count once, so only different ones meet at a key, and each key moves once.
-    # The keys take more room than anything else here, so those of all texts aren't kept.
-    once = signatures(docs, likeness, with_keys=True).where("node IS NOT NULL").groupBy("node").agg(F.first("keys").alias("keys"))
-    keyed = once.select("node", F.explode("keys").alias("key")).withColumn("rows", F.count("node").over(Window.partitionBy("key")))
-    members = keyed.where("rows > 1").distinct().checkpoint()
+def pairs_of_small_groups(members: DataFrame, known: DataFrame, likeness: Likeness) -> DataFrame:
+    """Pairs (a, b) of sets that share a key with few others, without those that their sketches rule out."""
+    after = lambda a, i: F.transform(F.slice("nodes", i + 2, F.size("nodes")), lambda b: F.struct(a.alias("a"), b.alias("b")))
+    groups = members.where(F.col("rows") <= PAIRED).groupBy("key").agg(F.sort_array(F.collect_set("node")).alias("nodes"))
+    pairs = groups.select(F.explode(F.flatten(F.transform("nodes", after))).alias("pair")).select("pair.*").distinct()
+    side = lambda name: known.select(F.col("node").alias(name), F.col("n_shingles").alias(f"size_{name}"), F.col("sketch").alias(f"sketch_{name}"))
+    least = changed_bits("sketch_a", "sketch_b", SKETCH_WORDS) * (likeness.whole + likeness.part)
+    most = (F.col("size_a") + F.col("size_b")) * (likeness.whole - likeness.part)
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(least <= most).select("a", "b")
 
-    weight = members.groupBy("node").agg(F.sum("rows").alias("weight"))
-    centres = members.join(weight, "node").groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("centre"))
-    star = members.join(centres, "key").select(F.col("node").alias("a"), F.col("centre").alias("b"))
-    star = star.where("a <> b").distinct()
 
-    # One text for each set that has a partner.
-    smallest = signed.where("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("id"))
-    wanted = smallest.join(weight.select("node"), "node", "left_semi").checkpoint()
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
-    sets = full_sets(docs.join(wanted, "id").select("node", "text"), likeness).dropDuplicates(["node"]).checkpoint()
+def links_of_pairs(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """Links (a, b), a < b, that connect the similar sets among ``pairs``.
 
-    to_centre = compared(star, sets, likeness).select(
-        "a",
-        F.col("b").alias("centre"),
-        "similar",
-        F.size("of_a").cast("long").alias("size"),
-        F.floor(F.size("of_a").cast("long") * (likeness.whole - likeness.part) / likeness.part).cast("int").alias("most"),
-        F.array_sort(F.array_except("of_a", "of_b")).alias("new"),
-        F.array_sort(F.array_except("of_b", "of_a")).alias("lost"),
+    Each set is compared with its smallest partner first. Two sets that are similar to the same one need no comparison.
+    """
+    first = similar_pairs(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), sets, likeness).checkpoint()
+    of = lambda name: first.select(F.col("b").alias(name), F.col("a").alias(f"first_{name}"))
+    rest = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
+    rest = rest.where("coalesce(first_a, a) <> coalesce(first_b, b)").select("a", "b")
+    return first.union(similar_pairs(rest, sets, likeness))
+
+
+def large_groups(members: DataFrame) -> DataFrame:
+    """(a, centre): sets that share a key with many others, in groups named by the set that shares most keys."""
+    members = members.where(F.col("rows") > PAIRED)
+    weight = members.groupBy("node").agg(F.sum("rows").alias("weight"))
+    centres = members.join(weight, "node").groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("centre"))
+    return members.join(centres, "key").select(F.col("node").alias("a"), "centre").distinct()
+
+
+def links_of_large_groups(grouped: DataFrame, sets: DataFrame, known: DataFrame, likeness: Likeness) -> DataFrame:
+    """Links (a, b) that connect the similar sets of each group of ``grouped`` (a, centre)."""
+    some = grouped.withColumn("number", F.row_number().over(Window.partitionBy("centre").orderBy("a"))).where(F.col("number") <= REFERENCE_SETS)
+    counted = some.join(sets.withColumnRenamed("node", "a"), "a").select("centre", F.explode("shingles").alias("shingle")).groupBy("centre", "shingle").count()
+    half = some.groupBy("centre").agg((F.count("a") / 2).alias("half"))
+    reference = counted.join(half, "centre").where("count > half").groupBy("centre").agg(F.collect_list("shingle").alias("reference")).checkpoint()
+
+    folded = F.array(*(reduce(Column.bitwiseXOR, (F.get("sketch", F.lit(j)) for j in range(i, SKETCH_WORDS, SHORT_WORDS))) for i in range(SHORT_WORDS)))
+    described = sets.join(known.select("node", folded.alias("short")), "node").withColumnRenamed("node", "a")
+    compared = grouped.join(described, "a").join(reference, "centre", "left").select(
+        "a", "centre", "short",
+        F.size("shingles").cast("long").alias("size"),
+        F.array_sort(F.array_except("shingles", F.coalesce("reference", F.array().cast("array<bigint>")))).alias("new"),
+        F.array_sort(F.coalesce(F.array_except("reference", "shingles"), F.array().cast("array<bigint>"))).alias("lost"),
     )
-    # New shingles come before lost ones: few sets share them.
+    # New shingles come before lost ones: few sets share them. Similar sets share one of the first ``most`` + 1 if any.
     marked = lambda side, is_new: F.transform(side, lambda s: F.struct(s.alias("shingle"), F.lit(is_new).alias("is_new")))
     listed = F.concat(marked("new", True), marked("lost", False))
-    to_centre = to_centre.select(
-        "a", "centre", "similar", "size", F.size("new").alias("new"), F.size("lost").alias("lost"),
-        F.slice(listed, F.lit(1), F.col("most") + 1).alias("differences"),
+    most = F.floor(F.col("size") * (likeness.whole - likeness.part) / likeness.part).cast("int")
+    # Sets that share no difference are similar if their excesses add up to 0 at most.
+    excess = (F.size("new") + F.size("lost")) * (likeness.whole + likeness.part) - F.col("size") * (likeness.whole - likeness.part)
+    compared = compared.select(
+        "a", "centre", "short", "size", excess.alias("excess"), F.size("new").alias("new"), F.size("lost").alias("lost"),
+        F.slice(listed, F.lit(1), most + 1).alias("differences"),
     ).checkpoint()
-    marks = to_centre.select("a", "centre", "similar", "size", "new", "lost", F.posexplode("differences").alias("place", "at"))
-    far = marks.where("NOT similar").drop("similar")
-    others = marks.select("centre", "at", *(F.col(c).alias(f"{c}_b") for c in ("a", "similar", "size", "new", "lost", "place")))
+    best = compared.groupBy("centre").agg(F.min(F.struct("excess", "a")).alias("best"), F.max("excess").alias("worst")).checkpoint()
+    if best.count() <= BROADCAST_IDS:
+        best = F.broadcast(best)
+    near = compared.join(best, "centre").where("a <> best.a AND excess + best.excess <= 0").select("a", F.col("best.a").alias("b"))
+    # Sets that fit well need no further comparison, unless another of their group fits too badly.
+    compared = compared.join(best.where("worst > 0").select("centre", "worst"), "centre").where("excess + worst > 0")
+
+    columns = ("a", "short", "size", "excess", "new", "lost", "place")
+    marks = compared.select("centre", *columns[:-1], F.posexplode("differences").alias("place", "at"))
+    others = marks.select("centre", "at", *(F.col(c).alias(f"{c}_b") for c in columns))
     # At the first difference that two sets share, all earlier ones of both are theirs alone, and of
     # the later ones at least as many as one has more than the other.
     later = lambda kind: F.abs(F.col(kind) - F.col("place") - F.col(f"{kind}_b") + F.col("place_b"))
     alone = F.col("place") + F.col("place_b") + F.when(
         F.col("at.is_new"), later("new") + F.abs(F.col("lost") - F.col("lost_b"))
     ).otherwise(F.abs(F.col("new") + F.col("lost") - F.col("place") - F.col("new_b") - F.col("lost_b") + F.col("place_b")))
-    most = (F.col("size") + F.col("size_b")) * (likeness.whole - likeness.part)
+    apart = F.greatest(alone, changed_bits("short", "short_b", SHORT_WORDS)) * (likeness.whole + likeness.part)
     rest = (
-        far.join(others, ["centre", "at"])
-        .where("a <> a_b AND (similar_b OR a < a_b)")
-        .where(alone * (likeness.whole + likeness.part) <= most)
+        marks.where("excess > 0").join(others, ["centre", "at"])
+        .where("a <> a_b AND excess + excess_b > 0 AND (excess_b <= 0 OR a < a_b)")
+        .where(apart <= (F.col("size") + F.col("size_b")) * (likeness.whole - likeness.part))
         .select("a", F.col("a_b").alias("b"))
         .distinct()
     )
-    return to_centre.where("similar").select("a", F.col("centre").alias("b")).union(
-        compared(rest, sets, likeness).where("similar").select("a", "b")
+    return near.union(similar_pairs(rest, sets, likeness))
+
+
+def similar_links(docs: DataFrame, signed: DataFrame, likeness: Likeness) -> DataFrame:
+    """Links (a, b) between distinct sets that connect every group of similar ones."""
+    # Equal sets count once, so only different ones meet at a key, and each key moves once.
+    # The keys take more room than anything else here, so those of all texts aren't kept.
+    once = signatures(docs, likeness, with_keys=True).where("node IS NOT NULL").groupBy("node").agg(F.first("keys").alias("keys"))
+    keyed = once.select("node", F.explode("keys").alias("key")).withColumn("rows", F.count("node").over(Window.partitionBy("key")))
+    members = keyed.where("rows > 1").distinct().checkpoint()
+
+    known = signed.where("node IS NOT NULL").groupBy("node").agg(
+        F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
     )
+    known = known.join(members.select("node").distinct(), "node", "left_semi").checkpoint()
+    pairs = pairs_of_small_groups(members, known, likeness).checkpoint()
+    grouped = large_groups(members).checkpoint()
+
+    # One text for each set that is compared in full.
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(grouped.select("a")).distinct()
+    wanted = known.select("node", "id").join(compared, "node", "left_semi").checkpoint()
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    sets = full_sets(docs.join(wanted, "id").select("node", "text"), likeness).dropDuplicates(["node"]).checkpoint()
+    paired = links_of_pairs(pairs, sets, likeness).checkpoint()
+    return paired.union(links_of_large_groups(grouped, sets, known, likeness))
 
 
 def near_copy_groups(
