@@ -6,7 +6,8 @@ a document with a smaller identifier. Each such string holds an anchor, the
 anchors and only text around anchors that several documents share has to be
 sorted. Neighbouring strings with the same anchor form one stretch of text.
 Equal stretches count as one with its smallest identifier. Where an anchor
-has several stretches, a merge of sorted suffixes finds the strings they share.
+has several stretches, their texts are compared too: a merge of sorted suffixes
+finds the strings they share.
 """
 
 from __future__ import annotations
@@ -16,25 +17,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.llm.steps import finished_shuffles_removed
 from farebox.llm.suffix_merge import repeated_windows
-from farebox.llm.text_arrays import SpanHasher, slices, text_bytes
+from farebox.llm.text_arrays import SpanHasher, mix, repeated, slices, text_bytes
 from farebox.sources.scratch import ensure_checkpoint_dir
 
 WINDOW = 50
 ANCHOR = 24
 PLACE_BITS = 36
-#: Shared anchors are marked in a fixed table of 2^27 bits. A mark set by chance costs work, not correctness.
-BLOCK_BITS, BIT_BITS = 12, 15
+#: Length of the strings around anchors that are compared before texts are merged.
+CORE = 48
+#: Texts are hashed in parts of this many bytes, which takes about a hundred times as much memory.
+PART_BYTES = 512 << 10
+#: Anchors are marked in tables of 2^27 bits for each GB of text, 2^29 at most. A mark set by chance costs work, not correctness.
+BLOCK_BITS, BIT_BITS, MOST_BIT_BITS = 12, 15, 17
 BROADCAST_SPANS = 1_000_000
 
 
 def stretches(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hasher: SpanHasher):
-    """Neighbouring windows with one anchor: first byte, end, anchor hash and text of each stretch."""
+    """Neighbouring windows with one anchor: first byte, end, anchor's place, anchor hash and text of each stretch."""
     if len(data) < WINDOW:
-        return (np.zeros(0, dtype=np.int64),) * 2 + (np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64), None)
+        return (np.zeros(0, dtype=np.int64),) * 3 + (np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64), np.zeros(1, dtype=np.uint64))
     prefixes = hasher.prefixes(data)
-    at = np.arange(len(data) - ANCHOR + 1)
-    hashes = hasher.spans(prefixes, at, at + ANCHOR)
+    hashes = hasher.rolling(prefixes, ANCHOR)
+    at = np.arange(len(hashes))
     least = (hashes >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS)) | at.astype(np.uint64)
     width, wanted = 1, WINDOW - ANCHOR + 1
     while 2 * width <= wanted:
@@ -51,62 +57,85 @@ def stretches(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hasher: Sp
     new = np.flatnonzero((np.diff(window, prepend=-2) != 1) | (np.diff(anchor[window], prepend=-1) != 0))
     first = window[new]
     last = window[np.append(new[1:], len(window)) - 1] if len(new) else first
-    return first, last + WINDOW, hashes[anchor[first]], np.searchsorted(starts, first, side="right") - 1, prefixes
+    # Least hashes crowd at the low end of their range; mixed, they spread over all of it.
+    return first, last + WINDOW, anchor[first], mix(hashes[anchor[first]]), np.searchsorted(starts, first, side="right") - 1, prefixes
 
 
-def shared_anchors(docs: DataFrame) -> np.ndarray:
-    """The table of anchors that more than one row of ``docs`` (id, text) holds."""
+def bit_bits(text_bytes: int) -> int:
+    """Bits (as a power of two) in each block of the tables of marks for this much text."""
+    return min(BIT_BITS + (text_bytes >> 30).bit_length(), MOST_BIT_BITS)
+
+
+def anchor_tables(docs: DataFrame) -> np.ndarray:
+    """Two tables of marks for the rows of ``docs`` (id, text): shared anchors, and anchors with several stretches."""
+    bits = bit_bits(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
 
     def anchors(batches):
         hasher = SpanHasher()
         for batch in batches:
-            for part in slices(batch, "text"):
-                _, _, found, text, _ = stretches(*text_bytes(part.column("text")), hasher)
-                order = np.argsort(found, kind="stable")
-                found, text = found[order], text[order]
-                once = (np.diff(found.view(np.int64), prepend=0) != 0) | (np.diff(text, prepend=-1) != 0)
-                found = found[once]
-                # Two of a kind are enough to tell that an anchor is shared.
-                found = found[np.append([True, True], found[2:] != found[:-2])[: len(found)]]
+            for part in slices(batch, "text", PART_BYTES):
+                first, end, _, found, _, prefixes = stretches(*text_bytes(part.column("text")), hasher)
+                stretch = hasher.spans(prefixes, first, end)
+                if not len(found):
+                    continue
+                order = np.argsort(found)
+                found, stretch = found[order], stretch[order]
+                # An anchor's least and greatest stretch tell whether it is shared and whether it has several.
+                new = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+                more = np.diff(np.append(new, len(found))) > 1
+                least, greatest = np.minimum.reduceat(stretch, new), np.maximum.reduceat(stretch, new)
+                found, stretch = np.append(found[new], found[new[more]]), np.append(least, greatest[more])
                 block = (found >> np.uint64(64 - BLOCK_BITS)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(block), pa.array(found.view(np.int64))], ["block", "anchor"])
+                columns = [pa.array(block), pa.array(found.view(np.int64)), pa.array(stretch.view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["block", "anchor", "stretch"])
 
     def mark(batches):
-        found = [b.column("anchor").to_numpy().view(np.uint64) for b in batches]
-        found = np.sort(np.concatenate(found)) if found else np.zeros(0, dtype=np.uint64)
-        twice = found[1:][found[1:] == found[:-1]]
-        blocks = (twice >> np.uint64(64 - BLOCK_BITS)).astype(np.int32)
-        for block in np.unique(blocks):
-            bits = np.zeros(1 << BIT_BITS, dtype=bool)
-            own = twice[blocks == block] << np.uint64(BLOCK_BITS) >> np.uint64(64 - BIT_BITS)
-            bits[own.astype(np.int64)] = True
-            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([np.packbits(bits).tobytes()], pa.binary())], ["block", "bits"])
-
-    rows = docs.mapInArrow(anchors, "block int, anchor bigint").repartition("block").mapInArrow(mark, "block int, bits binary")
-    table = np.zeros((1 << BLOCK_BITS, 1 << BIT_BITS >> 3), dtype=np.uint8)
-    for row in rows.toLocalIterator():
-        table[row.block] |= np.frombuffer(row.bits, dtype=np.uint8)
-    return table.reshape(-1)
+        rows = [(b.column("anchor").to_numpy().view(np.uint64), b.column("stretch").to_numpy()) for b in batches]
+        if not rows:
+            return
+        found, stretch = (np.concatenate(c) for c in zip(*rows))
+        order = np.argsort(found)
+        found, stretch = found[order], stretch[order]
+        same = found[1:] == found[:-1]
+        twice, several = found[1:][same], found[1:][same & (stretch[1:] != stretch[:-1])]
+        for block in np.unique(twice >> np.uint64(64 - BLOCK_BITS)):
+            tables = []
+            for marked in (twice, several):
+                flags = np.zeros(1 << bits, dtype=bool)
+                own = marked[marked >> np.uint64(64 - BLOCK_BITS) == block] << np.uint64(BLOCK_BITS) >> np.uint64(64 - bits)
+                flags[own.astype(np.int64)] = True
+                tables.append(pa.array([np.packbits(flags).tobytes()], pa.binary()))
+            yield pa.RecordBatch.from_arrays([pa.array([int(block)], pa.int32()), *tables], ["block", "shared", "several"])
+
+    rows = docs.mapInArrow(anchors, "block int, anchor bigint, stretch bigint").repartition("block")
+    tables = np.zeros((2, 1 << BLOCK_BITS, 1 << bits >> 3), dtype=np.uint8)
+    for row in rows.mapInArrow(mark, "block int, shared binary, several binary").checkpoint().toLocalIterator():
+        tables[0, row.block] = np.frombuffer(row.shared, dtype=np.uint8)
+        tables[1, row.block] = np.frombuffer(row.several, dtype=np.uint8)
+    return tables.reshape(2, -1)
 
 
 def is_marked(table: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    bit = (anchors >> np.uint64(64 - BLOCK_BITS - BIT_BITS)).astype(np.int64)
+    bit = (anchors >> np.uint64(64 - (8 * len(table)).bit_length() + 1)).astype(np.int64)
     return (table[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1).astype(bool)
 
 
-def shared_stretches(docs: DataFrame, table, distinct: bool) -> DataFrame:
-    """Stretches with a marked anchor: each one's place, or each slice's distinct ones with their text."""
+def shared_stretches(docs: DataFrame, tables, distinct: bool) -> DataFrame:
+    """Stretches with a shared anchor: each one's place, or each slice's distinct ones.
+
+    Distinct ones come with their text if their anchor has several stretches.
+    """
 
     def find(batches):
         hasher = SpanHasher()
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", PART_BYTES):
                 data, starts, ends = text_bytes(part.column("text"))
-                first, end, anchors, text, prefixes = stretches(data, starts, ends, hasher)
-                keep = is_marked(table.value, anchors)
+                first, end, at, anchors, text, prefixes = stretches(data, starts, ends, hasher)
+                keep = is_marked(tables.value[0], anchors)
                 if not keep.any():
                     continue
-                first, end, anchors, text = first[keep], end[keep], anchors[keep], text[keep]
+                first, end, at, anchors, text = first[keep], end[keep], at[keep], anchors[keep], text[keep]
                 ids = part.column("id").to_numpy()[text]
                 stretch = hasher.spans(prefixes, first, end)
                 if not distinct:
@@ -117,12 +146,33 @@ def shared_stretches(docs: DataFrame, table, distinct: bool) -> DataFrame:
                 new = np.flatnonzero(np.diff(stretch[order].view(np.int64), prepend=~stretch[order[:1]].view(np.int64)) != 0)
                 top = ids[order[np.append(new[1:], len(order)) - 1]]
                 order = order[new]
-                content = [data[a:b].tobytes() for a, b in zip(first[order], end[order])]
-                columns = [pa.array(anchors[order].view(np.int64)), pa.array(stretch[order].view(np.int64)), pa.array(content, pa.binary()), pa.array(ids[order]), pa.array(top)]
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "stretch", "content", "low", "high"])
+                several = is_marked(tables.value[1], anchors[order])
+                content = [data[a:b].tobytes() if s else None for a, b, s in zip(first[order], end[order], several)]
+                columns = [anchors[order].view(np.int64), stretch[order].view(np.int64), ids[order], top]
+                columns += [(end - first)[order].astype(np.int32), (at - first)[order].astype(np.int32)]
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(c) for c in columns), pa.array(content, pa.binary())],
+                    ["anchor", "stretch", "low", "high", "size", "at", "content"],
+                )
+
+    schema = "anchor bigint, stretch bigint, low bigint, high bigint, size int, at int, content binary"
+    return docs.mapInArrow(find, schema if distinct else "stretch bigint, id bigint, place bigint")
 
-    schema = "anchor bigint, stretch bigint, content binary, low bigint, high bigint" if distinct else "stretch bigint, id bigint, place bigint"
-    return docs.mapInArrow(find, schema)
+
+def may_share(data: np.ndarray, begin: np.ndarray, end: np.ndarray, at: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """Which distinct stretches have ``CORE`` bytes around their anchor in common with another one.
+
+    The anchor stands at one place in equal windows. Whatever that place is, a
+    window holds one of the strings compared here.
+    """
+    hasher, found = SpanHasher(), np.zeros(len(begin), dtype=bool)
+    prefixes = hasher.prefixes(data)
+    for before in range(0, CORE - ANCHOR + 1, WINDOW - CORE + 1):
+        start = begin + at - before
+        whole = np.flatnonzero((start >= begin) & (start + CORE <= end))
+        keys = mix(hasher.spans(prefixes, start[whole], start[whole] + CORE) ^ anchor[whole].view(np.uint64))
+        found[whole[repeated(keys)[0]]] = True
+    return found
 
 
 def earliest_documents(found: DataFrame) -> DataFrame:
@@ -136,27 +186,31 @@ def earliest_documents(found: DataFrame) -> DataFrame:
         batches = list(batches)
         if not batches:
             return
-        rows = pa.Table.from_batches(batches).combine_chunks()
+        rows = pa.Table.from_batches(batches)
         anchor, stretch, low, high = (rows.column(c).to_numpy() for c in ("anchor", "stretch", "low", "high"))
         order = np.lexsort((stretch, anchor))
         new = np.flatnonzero(np.diff(stretch[order], prepend=~stretch[order[:1]]) != 0)
         low, high = np.minimum.reduceat(low[order], new), np.maximum.reduceat(high[order], new)
         order = order[new]
         anchor, stretch = anchor[order], stretch[order]
-        content = rows.column("content").take(pa.array(order)).combine_chunks().cast(pa.large_binary())
-        offsets = np.frombuffer(content.buffers()[1], dtype=np.int64)[content.offset : content.offset + len(content) + 1]
-        windows = np.diff(offsets) - WINDOW + 1
+        windows = rows.column("size").to_numpy()[order].astype(np.int64) - WINDOW + 1
         changed = np.diff(anchor, prepend=~anchor[:1]) != 0
-        alone = changed & np.append(changed[1:], True)
-        whole = np.flatnonzero(alone & (low < high))
+        apart = changed & np.append(changed[1:], True)
+        several = np.flatnonzero(~apart)
+        if len(several):
+            content = rows.column("content").take(pa.array(order[several])).combine_chunks().cast(pa.large_binary())
+            offsets = np.frombuffer(content.buffers()[1], dtype=np.int64)[content.offset : content.offset + len(content) + 1]
+            data = np.frombuffer(content.buffers()[2], dtype=np.uint8)
+            begin, end = offsets[:-1], offsets[1:]
+            near = may_share(data, begin, end, rows.column("at").to_numpy()[order[several]], anchor[several])
+            apart[several[~near]] = True
+            several, begin, end = several[near], begin[near], end[near]
+        whole = np.flatnonzero(apart & (low < high))
         out = [(stretch[whole], low[whole], np.zeros(len(whole), dtype=np.int64), windows[whole] - 1)]
 
-        several = np.flatnonzero(~alone)
         if len(several):
-            data = np.frombuffer(content.buffers()[2], dtype=np.uint8)
-            begin, end = offsets[several], offsets[several + 1]
             half = len(several) // 2
-            places, group = repeated_windows([(data, begin[:half], end[:half]), (data, begin[half:], end[half:])], WINDOW)
+            places, group = repeated_windows([(data, begin[:half], end[:half]), (data, begin[half:], end[half:])], WINDOW, complete=False)
             sizes = end - begin + 1
             heads = np.cumsum(sizes) - sizes
             of = np.searchsorted(heads, places, side="right") - 1
@@ -186,14 +240,19 @@ def joined_spans(marks: DataFrame) -> DataFrame:
 
     def join(batches):
         for batch in batches:
-            rows = []
-            for spans in batch.column("spans"):
-                found = np.array([(s["start"], s["end"]) for s in spans.as_py()])
-                reach = np.maximum.accumulate(found[:, 1])
-                new = np.flatnonzero(np.append(True, found[1:, 0] > reach[:-1]))
-                rows.append([{"start": int(a), "end": int(b)} for a, b in zip(found[new, 0], reach[np.append(new[1:], len(found)) - 1])])
-            spans = pa.array(rows, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), spans], ["id", "spans"])
+            spans = batch.column("spans")
+            if not len(spans):
+                continue
+            start, end = (c.to_numpy() for c in spans.flatten().flatten())
+            row = np.repeat(np.arange(len(spans)), spans.value_lengths().to_numpy())
+            # With each row moved behind the one before, all rows are joined at once.
+            shift = row * (end.max() + 1)
+            reach = np.maximum.accumulate(end + shift)
+            new = np.flatnonzero(np.append(True, (start + shift)[1:] > reach[:-1]))
+            final = np.append(new[1:], len(row)) - 1
+            joined = pa.StructArray.from_arrays([pa.array(start[new]), pa.array((reach - shift)[final])], ["start", "end"])
+            offsets = np.searchsorted(row[new], np.arange(len(spans) + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(pa.array(offsets), joined)], ["id", "spans"])
 
     grouped = marks.groupBy("id").agg(F.array_sort(F.collect_set("span")).alias("spans"))
     return grouped.mapInArrow(join, "id bigint, spans array<struct<start: bigint, end: bigint>>")
@@ -201,9 +260,9 @@ def joined_spans(marks: DataFrame) -> DataFrame:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(id, text) -> id and its spans (in bytes) that documents with smaller identifiers have."""
-    table = docs.sparkSession.sparkContext.broadcast(shared_anchors(docs))
-    earliest = earliest_documents(shared_stretches(docs, table, distinct=True))
-    marks = shared_stretches(docs, table, distinct=False).join(earliest, "stretch").where("low < id")
+    tables = docs.sparkSession.sparkContext.broadcast(anchor_tables(docs))
+    earliest = earliest_documents(shared_stretches(docs, tables, distinct=True))
+    marks = shared_stretches(docs, tables, distinct=False).join(earliest, "stretch").where("low < id")
     start = F.col("place") + F.col("first")
     end = F.col("place") + F.col("last") + WINDOW
     return joined_spans(marks.select("id", F.struct(start.alias("start"), end.alias("end")).alias("span")))
@@ -219,7 +278,8 @@ def remove_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    spans = repeated_spans(docs.where("id IS NOT NULL AND text IS NOT NULL")).checkpoint()
+    with finished_shuffles_removed(docs.sparkSession):
+        spans = repeated_spans(docs.where("id IS NOT NULL AND text IS NOT NULL")).checkpoint()
     spans = spans.withColumnRenamed("id", "doc")
     if (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= BROADCAST_SPANS:
         spans = F.broadcast(spans)

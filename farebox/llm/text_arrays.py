@@ -112,6 +112,10 @@ class SpanHasher:
         np.cumsum(self.values[data] * self.powers[: len(data)], out=sums[1:])
         return sums
 
+    def rolling(self, prefixes: np.ndarray, size: int) -> np.ndarray:
+        """A hash of each span of ``size`` bytes, not scrambled: only its upper bits are random."""
+        return (prefixes[size:] - prefixes[:-size]) * self.inverses[: len(prefixes) - size]
+
     def spans(self, prefixes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((prefixes[ends] - prefixes[starts]) * self.inverses[starts] + (ends - starts).astype(np.uint64))
 

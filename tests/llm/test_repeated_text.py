@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from farebox.llm.repeated_text import WINDOW, remove_repeated_text
+from farebox.llm.repeated_text import WINDOW, anchor_tables, remove_repeated_text, shared_stretches
 from farebox.llm.suffix_merge import repeated_windows
 
 
@@ -63,3 +63,20 @@ def test_odd_rows(spark):
     found = {(r.doc_id, len(r.kept)) for r in remove_repeated_text(docs).collect()}
     assert found == {(2, len(text)), (None, len(text)), (3, 0)}
     assert remove_repeated_text(docs.limit(0)).count() == 0
+
+
+def test_texts_are_moved_only_where_surroundings_differ(spark):
+    # Made-up words: one text twice, one passage in two different texts, and many texts that share nothing.
+    rng = random.Random(8)
+    words = lambda n: " ".join("".join(rng.choice("abcdefghijklmnop") for _ in range(6)) for _ in range(n))
+    copied, passage = words(60), words(12)
+    texts = [copied, copied, f"{words(20)} {passage} {words(20)}", f"{words(20)} {passage} {words(20)}", *(words(100) for _ in range(200))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    tables = spark.sparkContext.broadcast(anchor_tables(docs))
+    found = shared_stretches(docs, tables, distinct=True).collect()
+    assert {r.low for r in found} <= {0, 1, 2, 3}
+    assert all(r.content is None for r in found if r.low < 2)
+    assert any(r.content is not None for r in found if r.low >= 2)
+    # Marks are spread over the whole table.
+    marked = np.flatnonzero(tables.value[0])
+    assert marked.min() < len(tables.value[0]) / 4 and marked.max() > len(tables.value[0]) * 3 / 4
