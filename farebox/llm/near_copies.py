@@ -259,12 +259,24 @@ def links_of_pairs(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> Dat
     return first.union(similar_pairs(rest, sets, likeness))
 
 
-def large_groups(members: DataFrame) -> DataFrame:
-    """(a, centre): sets that share a key with many others, in groups named by the set that shares most keys."""
+def large_groups(members: DataFrame, known: DataFrame) -> DataFrame:
+    """(a, centre): sets that share a key with many others, in groups named by the set that shares most keys.
+
+    Many keys of one large family lack its most frequent set and have centres of their own. Such a
+    group takes the name of a larger one that its centre belongs to, if the two centres look alike.
+    Otherwise each set would stand in more groups the more copies it has.
+    """
     members = members.where(F.col("rows") > PAIRED)
     weight = members.groupBy("node").agg(F.sum("rows").alias("weight"))
-    centres = members.join(weight, "node").groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("centre"))
-    return members.join(centres, "key").select(F.col("node").alias("a"), "centre").distinct()
+    centres = members.join(weight, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).alias("centre"))
+    grouped = members.join(centres, "key").select(F.col("node").alias("a"), "centre").distinct().checkpoint()
+
+    side = lambda name: known.select(F.col("node").alias(name), F.col("n_shingles").alias(f"size_{name}"), F.col("sketch").alias(f"sketch_{name}"))
+    own = grouped.select(F.col("centre.node").alias("a")).distinct()
+    pairs = grouped.join(own, "a").select("a", "centre", F.col("centre.node").alias("b")).join(side("a"), "a").join(side("b"), "b")
+    alike = changed_bits("sketch_a", "sketch_b", SKETCH_WORDS) <= F.least((F.col("size_a") + F.col("size_b")) / 4, F.lit(24 * SKETCH_WORDS))
+    names = pairs.where(alike).groupBy(F.col("a").alias("old")).agg(F.max("centre")["node"].alias("centre"))
+    return grouped.select("a", F.col("centre.node").alias("old")).join(names, "old").select("a", "centre").distinct()
 
 
 def links_of_large_groups(grouped: DataFrame, sets: DataFrame, known: DataFrame, likeness: Likeness) -> DataFrame:
@@ -332,7 +344,7 @@ def similar_links(docs: DataFrame, signed: DataFrame, likeness: Likeness) -> Dat
     )
     known = known.join(members.select("node").distinct(), "node", "left_semi").checkpoint()
     pairs = pairs_of_small_groups(members, known, likeness).checkpoint()
-    grouped = large_groups(members).checkpoint()
+    grouped = large_groups(members, known).checkpoint()
 
     # One text for each set that is compared in full.
     compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(grouped.select("a")).distinct()
