@@ -28,6 +28,8 @@ SYMBOLS = byte_flags(b"#*$%&|<>")
 STATS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+#: Texts are measured in slices of so many bytes; the arrays of a slice take up to fifty times as much, and workers keep them.
+SLICE_BYTES = 1 << 19
 
 #: Each measure (higher is worse) and its usual limit. Strata with other habits get higher cutoffs.
 MEASURES = {
@@ -76,7 +78,7 @@ def with_text_stats(docs: DataFrame, text_column: str = "text") -> DataFrame:
     def measure(batches):
         hasher = SpanHasher()
         for batch in batches:
-            for part in slices(batch, text_column):
+            for part in slices(batch, text_column, SLICE_BYTES):
                 stats = text_stats(part.column(text_column), hasher)
                 columns = part.columns + [pa.array(s.astype(np.int64)) for s in stats]
                 yield pa.RecordBatch.from_arrays(columns, part.schema.names + list(STATS))

@@ -1,10 +1,13 @@
 """Text measures against plain Python, and the guarantee of the cutoffs."""
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from farebox.llm import text_quality as tq
 
@@ -60,3 +63,27 @@ def test_bad_documents_go_and_good_ones_stay(spark):
     assert shares[True] == 0 and shares[False] > 0.98
     assert tq.judge_quality(docs.limit(0), labels).count() == 0
     assert tq.judge_quality(docs, labels.limit(0)).where("kept").count() == 8000
+
+
+def test_measuring_takes_little_memory():
+    # Made-up texts of 8 MB in all, as one batch of a Python worker.
+    text = " ".join(f"w{i % 700}" for i in range(2000))
+    batch = pa.RecordBatch.from_pydict({"text": [text] * (8 * 2**20 // len(text))})
+
+    class Docs:
+        schema = StructType([StructField("text", StringType())])
+
+        def drop(self, *names):
+            return self
+
+        def mapInArrow(self, measure, schema):
+            return measure([batch])
+
+    tracemalloc.start()
+    try:
+        rows = sum(part.num_rows for part in tq.with_text_stats(Docs()))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == batch.num_rows
+    assert peak < 48 * 2**20
