@@ -22,7 +22,7 @@ OPEN_FILES = 100
 
 
 @contextmanager
-def _unsorted_writes(spark):
+def unsorted_writes(spark):
     """Let a task write to several folders at once instead of sorting its rows by folder in memory."""
     name = "spark.sql.maxConcurrentOutputFileWriters"
     before = spark.conf.get(name)
@@ -114,7 +114,7 @@ def sink_periods(df: DataFrame, output_path: str, inputs=(), partition: str = PE
     """
     check_output_path(output_path, inputs)
     seen = Observation()
-    with _unsorted_writes(df.sparkSession):
+    with unsorted_writes(df.sparkSession):
         (
             df.observe(seen, F.collect_set(partition).alias("keys"))
             .write.mode("overwrite")
