@@ -13,8 +13,9 @@ def file_period_key(path: Column | str) -> Column:
     Only the base name is used, so directories never leak into the key.
     """
     p = F.col(path) if isinstance(path, str) else path
-    base = F.substring_index(p, "/", -1)
-    return F.regexp_replace(F.substring_index(base, "_", -1), r"\.parquet$", "")
+    key = F.substring_index(F.substring_index(p, "/", -1), "_", -1)
+    # Scans compute this for every row, and a regular expression would take longer than the rest of it.
+    return F.when(key.endswith(".parquet"), F.substring(key, F.lit(1), F.length(key) - len(".parquet"))).otherwise(key)
 
 
 def period_month_index(period: Column | str) -> Column:

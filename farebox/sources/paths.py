@@ -57,5 +57,7 @@ def relative_to(path: Column, root: str) -> Column:
 
 def scanned_file_name() -> Column:
     """The base name of the file a row was read from, without the percent-encoding that scans give it."""
-    # Decoding would turn a plus sign into a space; scans leave it as it is.
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    name = F.col("_metadata.file_name")
+    # Decoding would turn a plus sign into a space; scans leave it as it is. It takes longer than reading
+    # a row, so only names that need it are decoded.
+    return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)

@@ -27,9 +27,9 @@ LAST_PERIOD = datetime(9998, 1, 1)
 
 def is_misdated(pickup: str = "tpep_pickup_datetime", period: str = PERIOD):
     """Whether a pickup lies a day or more outside the month (``YYYY-MM``) of its file."""
-    month = F.to_timestamp_ntz(F.concat(F.col(period), F.lit("-01 00:00:00")), F.lit("yyyy-MM-dd HH:mm:ss"))
-    day = F.expr("INTERVAL 1 DAY")
-    return (F.col(pickup) < month - day) | (F.col(pickup) >= month + F.expr("INTERVAL 1 MONTH") + day)
+    # Whole days decide, and dates take far less time for each trip than parsed timestamps.
+    month, day = F.concat(F.col(period), F.lit("-01")).cast("date"), F.to_date(pickup)
+    return (day < F.date_sub(month, 1)) | (day > F.add_months(month, 1))
 
 
 def count_hours(

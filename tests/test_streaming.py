@@ -165,3 +165,13 @@ def test_hours_are_final_once_written(spark, work_dir):
     for before in seen:
         assert all(last[key] == trips for key, trips in before.items() if not key[2])
     assert any(not key[2] for key in seen[1])
+
+
+def test_misdated_trips_are_told_by_their_day(spark):
+    # Made-up pickups around both limits of a file of January.
+    pickups = {"2020-12-30 23:59:59": True, "2020-12-31 00:00:00": False, "2021-02-01 23:59:59": False, "2021-02-02 00:00:00": True}
+    rows = spark.createDataFrame([(p, "2021-01") for p in pickups], "at string, period string").repartition(2)
+    told = rows.select("at", hourly.is_misdated(F.col("at").cast("timestamp_ntz")).alias("misdated"))
+    assert dict(map(tuple, told.collect())) == pickups
+    # Parsing a timestamp by a pattern for each trip takes longer than all other steps of the count.
+    assert "gettimestamp" not in told._jdf.queryExecution().toString()
