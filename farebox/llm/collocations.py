@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from farebox.llm.steps import small_batches
 from farebox.llm.text_arrays import SpanHasher, byte_flags, count_in, mix, runs, slices, text_bytes
 from farebox.sources.scratch import scratch_dir
 
@@ -180,19 +181,20 @@ def frequent_phrases(docs: DataFrame, min_count: int, longest: int) -> DataFrame
     """
     spark = docs.sparkSession
     folder = scratch_dir(spark, "phrases")
-    sample = _count_phrases(docs.sample(SAMPLE_SHARE, seed=1), longest - 1)
-    before, now = None, _hash_table(sample.where(f"n_words > 0 AND n >= {SAMPLE_COUNT}"))
-    passes = 0
-    while True:
-        shared = [None if t is None else spark.sparkContext.broadcast(t.tobytes()) for t in (before, now)]
-        counts = _count_phrases(docs, longest, *shared).where(f"n >= {min_count} OR n_words = 0")
-        counts.write.parquet(f"{folder}/{passes}")
-        frequent = spark.read.parquet(f"{folder}/{passes}").where(f"n_words BETWEEN 1 AND {longest - 1}")
-        passes += 1
-        found = now | _hash_table(frequent)
-        if (found == now).all():
-            break
-        before, now = now, found
+    with small_batches(spark):
+        sample = _count_phrases(docs.sample(SAMPLE_SHARE, seed=1), longest - 1)
+        before, now = None, _hash_table(sample.where(f"n_words > 0 AND n >= {SAMPLE_COUNT}"))
+        passes = 0
+        while True:
+            shared = [None if t is None else spark.sparkContext.broadcast(t.tobytes()) for t in (before, now)]
+            counts = _count_phrases(docs, longest, *shared).where(f"n >= {min_count} OR n_words = 0")
+            counts.write.parquet(f"{folder}/{passes}")
+            frequent = spark.read.parquet(f"{folder}/{passes}").where(f"n_words BETWEEN 1 AND {longest - 1}")
+            passes += 1
+            found = now | _hash_table(frequent)
+            if (found == now).all():
+                break
+            before, now = now, found
     return spark.read.parquet(*(f"{folder}/{k}" for k in range(passes))).select("lang", "n_words", "phrase", "n")
 
 

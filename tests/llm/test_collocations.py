@@ -67,3 +67,18 @@ def test_longer_phrases(spark):
 
 def test_empty_table(spark):
     assert collocations.mine_collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_texts_are_counted_in_small_batches(spark, monkeypatch):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, during = spark.conf.get(name), []
+    count = collocations._count_phrases
+
+    def noted(*args):
+        during.append(spark.conf.get(name))
+        return count(*args)
+
+    monkeypatch.setattr(collocations, "_count_phrases", noted)
+    docs = spark.createDataFrame(list(made_up_texts()), "lang string, text string")
+    assert collocations.mine_collocations(docs).count() > 0
+    assert set(during) == {"4m"} and spark.conf.get(name) == before
