@@ -167,9 +167,10 @@ def judge_quality(
     # Measuring every text a second time costs less than shuffling the texts to their labels.
     measured = with_text_stats(docs.select(F.col(id_column).alias("_id"), F.col(stratum), F.col(text_column)), text_column)
     cutoffs = calibrated_cutoffs(measured.drop(text_column).join(good, "_id", "left_semi"), stratum)
-    cutoffs = cutoffs.select(F.col("stratum").alias("_stratum"), F.col("cutoff").alias("_cutoff"))
+    # Each cutoff rests on many labelled documents, so there are few. Broadcasting them keeps the texts from being shuffled by stratum.
+    cutoffs = cutoffs.where("cutoff IS NOT NULL").select(F.col("stratum").alias("_stratum"), F.col("cutoff").alias("_cutoff"))
     judged = with_text_stats(docs.drop("base_failed", "failed_measures", "kept"), text_column).join(
-        cutoffs, F.col(stratum).cast("string").eqNullSafe(F.col("_stratum")), "left"
+        F.broadcast(cutoffs), F.col(stratum).cast("string").eqNullSafe(F.col("_stratum")), "left"
     )
     failed = F.array_compact(
         F.array(*(F.when(badness(name) > F.col("_cutoff"), F.lit(name)) for name in MEASURES))

@@ -87,3 +87,21 @@ def test_measuring_takes_little_memory():
         tracemalloc.stop()
     assert rows == batch.num_rows
     assert peak < 48 * 2**20
+
+
+def test_texts_stay_in_their_tasks(spark):
+    # Made-up documents in two languages; a shuffle by language would leave most of the tasks without rows.
+    docs = spark.range(0, 2000, numPartitions=20).selectExpr("id AS doc_id", "if(id % 2 = 0, 'en', 'de') AS lang", "repeat(concat('word', id, ' '), 60) AS text")
+    labels = docs.selectExpr("doc_id", "1 AS quality")
+    # Spark can't know beforehand that there are few cutoffs, except in tables as small as these.
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        judged = tq.judge_quality(docs, labels)
+        rows = judged.groupBy(F.spark_partition_id()).agg(F.count("text").alias("n")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert [r.n for r in rows] == [100] * 20
